@@ -69,3 +69,18 @@ def parse_value(text: str | Column = "value") -> Column:
 def truncate_to_int(c: str | Column) -> Column:
     """Cast a count to int, truncating toward zero (2.9 gives 2); null stays null."""
     return _col(c).cast("int")
+
+
+# Reference statements in DuckDB's dialect, used by the tests to check the
+# jobs against an independent engine. Each reads views named after the
+# input tables. This one states the parsing rules over ``sensor_readings``.
+PARSED_LINES_SQL = r"""
+SELECT file_path, landed_at, date AS raw_date, series, value AS raw_value,
+       substr(file_path, length(file_path) - 9, 6) AS aircraftid,
+       CASE WHEN regexp_full_match(date, '(?s)[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?')
+            THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END AS timeid,
+       CASE WHEN regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(value AS DOUBLE) END AS value
+FROM sensor_readings
+WHERE suffix(file_path, 'csv')
+"""

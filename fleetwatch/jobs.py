@@ -19,6 +19,7 @@ from fleetwatch.functions.keys import split_side
 from fleetwatch.operators import analytics, features, labels, model, quality, scoring, sketches
 from fleetwatch.operators.ranking import binary_auc
 from fleetwatch.plans import chain
+from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.plans.prepare import build_training_set as _build
 from fleetwatch.plans.storage import is_complete, write_table
 from fleetwatch.plans.train import train_and_validate as _train
@@ -413,3 +414,31 @@ def prepare_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.requests(spark, data_dir),
         work_dir(spark, data_dir, "chain"),
     )
+
+
+# Reference statement (DuckDB) of the single-feature AUCs, grouping tied
+# scores and walking from the highest score down.
+SINGLE_FEATURE_AUC_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL}),
+s AS (
+  SELECT 'flighthours' AS feature, CAST(flighthours AS DOUBLE) AS score, label FROM t
+  UNION ALL SELECT 'flightcycles', CAST(flightcycles AS DOUBLE), label FROM t
+  UNION ALL SELECT 'delays', CAST(delays AS DOUBLE), label FROM t
+  UNION ALL SELECT 'avg_sensor_val', avg_sensor_val, label FROM t),
+g AS (
+  SELECT feature, score, CAST(count(*) FILTER (WHERE label = 'Maintenance') AS DOUBLE) AS pos,
+         CAST(count(*) FILTER (WHERE label IS DISTINCT FROM 'Maintenance') AS DOUBLE) AS neg
+  FROM s WHERE score IS NOT NULL GROUP BY feature, score),
+c AS (
+  SELECT *, sum(pos) OVER (PARTITION BY feature ORDER BY score DESC) AS tp,
+            sum(neg) OVER (PARTITION BY feature ORDER BY score DESC) AS fp
+  FROM g),
+r AS (
+  SELECT *, tp / (tp + fp) AS prec,
+         lag(tp / (tp + fp)) OVER (PARTITION BY feature ORDER BY score DESC) AS prev
+  FROM c)
+SELECT feature, CAST(sum(pos + neg) AS BIGINT) AS rows,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(neg * (tp - pos / 2)) / (sum(pos) * sum(neg)) END AS auc_roc,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (prec + coalesce(prev, prec)) / 2) / sum(pos) END AS auc_pr
+FROM r GROUP BY feature
+"""

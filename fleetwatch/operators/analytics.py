@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 from fleetwatch.config import FEATURES, KEY, NEGATIVE_LABEL, POSITIVE_LABEL, LabelRule
 from fleetwatch.functions.keys import month_text
 from fleetwatch.functions.parsing import truncate_to_int
-from fleetwatch.operators.features import sensor_projection
-from fleetwatch.operators.labels import label_encode, qualifying_events
+from fleetwatch.functions.parsing import PARSED_LINES_SQL
+from fleetwatch.operators.features import (
+    AIRCRAFT_DAY_FEATURES_SQL,
+    DAILY_SENSOR_AVG_SQL,
+    sensor_projection,
+)
+from fleetwatch.operators.labels import QUALIFYING_EVENTS_SQL, label_encode, qualifying_events
+from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.sources.sensors import accepted_lines, parse_sensor_lines
 
-_positive = F.col("label") == F.lit(POSITIVE_LABEL)
+def _positive():
+    return F.col("label") == F.lit(POSITIVE_LABEL)
 
 
 def _rate(num: str, den: str):
@@ -31,7 +38,7 @@ def label_rate_by_aircraft(training: DataFrame) -> DataFrame:
     """Rows, positives and positive share per aircraft."""
     return (
         training.groupBy("aircraftid")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(_positive).alias("positives"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(_positive()).alias("positives"))
         .withColumn("positive_rate", _rate("positives", "rows"))
     )
 
@@ -42,7 +49,7 @@ def label_rate_by_month(training: DataFrame) -> DataFrame:
         training.groupBy(month_text("timeid").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(_positive).alias("positives"),
+            F.count_if(_positive()).alias("positives"),
             F.count_distinct("aircraftid").alias("aircraft"),
         )
         .select("month", "rows", "positives", _rate("positives", "rows").alias("positive_rate"), "aircraft")
@@ -151,7 +158,7 @@ def censored_label_days(training: DataFrame, interruptions: DataFrame, horizon:
     """
     log_end = interruptions.select(F.max(F.to_date("starttime"))).scalar()
     flagged = training.select(
-        (F.date_add(F.col("timeid"), horizon) > log_end).alias("censored"), _positive.alias("positive")
+        (F.date_add(F.col("timeid"), horizon) > log_end).alias("censored"), _positive().alias("positive")
     )
     counts = flagged.groupBy("censored").agg(F.count(F.lit(1)).alias("rows"), F.count_if("positive").alias("positives"))
     both = flagged.sparkSession.createDataFrame([(True,), (False,)], "censored boolean")
@@ -183,7 +190,7 @@ def interruption_episodes(interruptions: DataFrame, gap_days: int = 7, rule: Lab
 
 def positive_runs(training: DataFrame) -> DataFrame:
     """Runs of consecutive calendar days labelled Maintenance, per aircraft (gaps and islands)."""
-    days = training.where(_positive).select(*KEY).distinct()
+    days = training.where(_positive()).select(*KEY).distinct()
     by_day = Window.partitionBy("aircraftid").orderBy("timeid")
     island = F.unix_date("timeid") - F.row_number().over(by_day)
     return (
@@ -416,3 +423,189 @@ def sensor_day_readings(lines: DataFrame, day_text: str) -> DataFrame:
         .select("aircraftid", "timeid", "series", "value")
     )
 
+
+
+# Reference statements (DuckDB) of the reports.
+_TRAINING = f"({TRAINING_SET_SQL})"
+_QUALIFYING = f"({QUALIFYING_EVENTS_SQL})"
+
+LABEL_RATE_BY_AIRCRAFT_SQL = f"""
+SELECT aircraftid, count(*) AS rows, count(*) FILTER (WHERE label = 'Maintenance') AS positives,
+       count(*) FILTER (WHERE label = 'Maintenance') / count(*) AS positive_rate
+FROM {_TRAINING} GROUP BY aircraftid
+"""
+
+LABEL_RATE_BY_MONTH_SQL = f"""
+SELECT strftime(timeid, '%Y-%m') AS month, count(*) AS rows,
+       count(*) FILTER (WHERE label = 'Maintenance') AS positives,
+       count(*) FILTER (WHERE label = 'Maintenance') / count(*) AS positive_rate,
+       count(DISTINCT aircraftid) AS aircraft
+FROM {_TRAINING} GROUP BY 1
+"""
+
+INTERRUPTION_COUNTS_SQL = """
+SELECT subsystem, kind, strftime(starttime, '%Y-%m') AS month, count(*) AS events,
+       CAST(sum(delay_minutes) AS BIGINT) AS delay_minutes,
+       coalesce(subsystem = '3453' AND kind IN ('Safety', 'Delay', 'AircraftOnGround'), false) AS qualifying
+FROM interruptions GROUP BY 1, 2, 3
+"""
+
+TOP_INTERRUPTION_AIRCRAFT_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, aircraftid ASC) AS INTEGER) AS rank,
+         aircraftid, count(*) AS events
+  FROM {_QUALIFYING} WHERE aircraftid IS NOT NULL GROUP BY aircraftid)
+WHERE rank <= 10
+"""
+
+HORIZON_SENSITIVITY_SQL = f"""
+SELECT CAST(h AS INTEGER) AS horizon_days, count(*) AS rows,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM {_QUALIFYING} q
+         WHERE q.aircraftid = f.aircraftid AND q.timeid BETWEEN f.timeid AND f.timeid + CAST(h AS INTEGER))) AS positives
+FROM ({AIRCRAFT_DAY_FEATURES_SQL}) f, range(0, 15) AS r(h)
+GROUP BY h
+"""
+
+DAYS_TO_NEXT_INTERRUPTION_SQL = f"""
+SELECT t.aircraftid, t.timeid, t.label,
+       CAST((SELECT min(q.timeid) FROM {_QUALIFYING} q
+             WHERE q.aircraftid = t.aircraftid AND q.timeid >= t.timeid) - t.timeid AS INTEGER) AS days_to_event
+FROM {_TRAINING} t
+"""
+
+CENSORED_LABEL_DAYS_SQL = f"""
+WITH e AS (SELECT max(CAST(starttime AS DATE)) AS log_end FROM interruptions),
+c AS (SELECT t.timeid + 7 > e.log_end AS censored, t.label FROM {_TRAINING} t, e),
+g AS (SELECT censored, count(*) AS rows, count(*) FILTER (WHERE label = 'Maintenance') AS positives
+      FROM c GROUP BY censored)
+SELECT v.censored, coalesce(g.rows, 0) AS rows, coalesce(g.positives, 0) AS positives,
+       CASE WHEN g.rows > 0 THEN g.positives / g.rows END AS positive_rate
+FROM (VALUES (true), (false)) AS v(censored) LEFT JOIN g ON g.censored = v.censored
+"""
+
+INTERRUPTION_EPISODES_SQL = f"""
+WITH q AS (SELECT aircraftid, timeid FROM {_QUALIFYING} WHERE aircraftid IS NOT NULL),
+s AS (SELECT *, CASE WHEN timeid - lag(timeid) OVER (PARTITION BY aircraftid ORDER BY timeid) <= 7 THEN 0 ELSE 1 END AS new_ep
+      FROM q),
+n AS (SELECT *, sum(new_ep) OVER (PARTITION BY aircraftid ORDER BY timeid ROWS UNBOUNDED PRECEDING) AS ep FROM s)
+SELECT aircraftid, min(timeid) AS episode_start, max(timeid) AS episode_end, count(*) AS events
+FROM n GROUP BY aircraftid, ep
+"""
+
+POSITIVE_RUNS_SQL = f"""
+WITH d AS (SELECT DISTINCT aircraftid, timeid FROM {_TRAINING} WHERE label = 'Maintenance'),
+i AS (SELECT *, date_diff('day', DATE '1970-01-01', timeid)
+                 - row_number() OVER (PARTITION BY aircraftid ORDER BY timeid) AS island FROM d)
+SELECT aircraftid, min(timeid) AS run_start, max(timeid) AS run_end,
+       CAST(max(timeid) - min(timeid) + 1 AS INTEGER) AS days
+FROM i GROUP BY aircraftid, island
+"""
+
+MEAN_DAYS_BETWEEN_INTERRUPTIONS_SQL = f"""
+SELECT aircraftid, count(DISTINCT timeid) AS event_days,
+       (max(timeid) - min(timeid)) / (count(DISTINCT timeid) - 1) AS mean_gap_days
+FROM {_QUALIFYING} WHERE aircraftid IS NOT NULL
+GROUP BY aircraftid HAVING count(DISTINCT timeid) >= 2
+"""
+
+FLEET_DAILY_SUMMARY_SQL = """
+SELECT timeid, count(DISTINCT aircraftid) AS aircraft, sum(flighthours) AS flighthours,
+       CAST(sum(flightcycles) AS DECIMAL(20, 1)) AS flightcycles, CAST(sum(delays) AS DECIMAL(20, 1)) AS delays
+FROM utilization GROUP BY timeid
+"""
+
+AIRCRAFT_MONTHLY_UTILIZATION_SQL = """
+WITH g AS (
+  SELECT aircraftid, strftime(timeid, '%Y-%m') AS month, count(DISTINCT timeid) AS days,
+         sum(flighthours) AS flighthours,
+         sum(CAST(trunc(flightcycles) AS BIGINT)) AS flightcycles, sum(CAST(trunc(delays) AS BIGINT)) AS delays
+  FROM utilization GROUP BY 1, 2)
+SELECT *, CASE WHEN flightcycles <> 0 THEN flighthours / flightcycles END AS hours_per_cycle FROM g
+"""
+
+SENSOR_SERIES_DAILY_STATS_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL})
+SELECT aircraftid, timeid, series, count(*) AS lines, count(value) AS "values",
+       avg(value) AS mean, min(value) AS min, max(value) AS max
+FROM parsed WHERE timeid IS NOT NULL GROUP BY aircraftid, timeid, series
+"""
+
+SENSOR_ROLLING_MEAN_7D_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+d AS (SELECT aircraftid, timeid, count(value) AS n, sum(value) AS s FROM parsed
+      WHERE timeid IS NOT NULL GROUP BY 1, 2)
+SELECT a.aircraftid, a.timeid, sum(b.n) AS readings_7d,
+       CASE WHEN sum(b.n) > 0 THEN sum(b.s) / sum(b.n) END AS mean_7d
+FROM d a JOIN d b ON b.aircraftid = a.aircraftid AND b.timeid BETWEEN a.timeid - 6 AND a.timeid
+GROUP BY a.aircraftid, a.timeid
+"""
+
+KPI_ROLLING_SUMS_7D_SQL = """
+WITH k AS (SELECT DISTINCT aircraftid, timeid FROM utilization)
+SELECT k.aircraftid, k.timeid, sum(u.flighthours) AS hours_7d,
+       sum(CAST(trunc(u.flightcycles) AS BIGINT)) AS cycles_7d, sum(CAST(trunc(u.delays) AS BIGINT)) AS delays_7d
+FROM k JOIN utilization u ON u.aircraftid = k.aircraftid AND u.timeid BETWEEN k.timeid - 6 AND k.timeid
+GROUP BY k.aircraftid, k.timeid
+"""
+
+SENSOR_DAY_ZSCORE_ANOMALIES_SQL = f"""
+WITH d AS (SELECT * FROM ({DAILY_SENSOR_AVG_SQL}) WHERE timeid IS NOT NULL AND avg_sensor_val IS NOT NULL),
+l AS (SELECT aircraftid, avg(avg_sensor_val) AS mu, stddev_pop(avg_sensor_val) AS sigma FROM d GROUP BY aircraftid)
+SELECT d.aircraftid, d.timeid, d.avg_sensor_val, (d.avg_sensor_val - l.mu) / l.sigma AS z
+FROM d JOIN l USING (aircraftid)
+WHERE l.sigma > 0 AND abs(d.avg_sensor_val - l.mu) > 3 * l.sigma
+"""
+
+_LONG = f"""
+WITH t AS {_TRAINING}
+SELECT label, 'flighthours' AS feature, CAST(flighthours AS DOUBLE) AS x FROM t
+UNION ALL SELECT label, 'flightcycles', CAST(flightcycles AS DOUBLE) FROM t
+UNION ALL SELECT label, 'delays', CAST(delays AS DOUBLE) FROM t
+UNION ALL SELECT label, 'avg_sensor_val', avg_sensor_val FROM t
+"""
+
+FEATURE_SUMMARY_BY_LABEL_SQL = f"""
+SELECT label, feature, count(*) AS rows, avg(x) AS mean,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(x) END AS stddev
+FROM ({_LONG}) WHERE x IS NOT NULL GROUP BY label, feature
+"""
+
+FEATURE_LABEL_CORRELATION_SQL = f"""
+WITH l AS (SELECT feature, x, CASE WHEN label = 'Maintenance' THEN 1.0 ELSE 0.0 END AS y
+           FROM ({_LONG}) WHERE x IS NOT NULL)
+SELECT feature, count(*) AS rows,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM l GROUP BY feature
+"""
+
+LANDING_LAG_REPORT_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+l AS (SELECT CAST(landed_at AS DATE) AS landing_day,
+             date_diff('day', timeid, CAST(landed_at AS DATE)) AS lag FROM parsed WHERE timeid IS NOT NULL)
+SELECT landing_day,
+       CASE WHEN lag < 0 THEN 'negative' WHEN lag = 0 THEN '0' WHEN lag = 1 THEN '1'
+            WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' ELSE 'over_30' END AS bucket,
+       count(*) AS lines
+FROM l GROUP BY 1, 2
+"""
+
+LATE_LABEL_FLIPS_SQL = f"""
+WITH t AS {_TRAINING},
+e AS (
+  SELECT t.aircraftid, t.timeid, t.label,
+         CASE WHEN EXISTS (
+           SELECT 1 FROM interruptions i
+           WHERE i.aircraftregistration = t.aircraftid AND i.subsystem = '3453'
+             AND i.kind IN ('Safety', 'Delay', 'AircraftOnGround') AND i.starttime IS NOT NULL
+             AND CAST(i.starttime AS DATE) BETWEEN t.timeid AND t.timeid + 7
+             AND i.reported_at < CAST(t.timeid + 8 AS TIMESTAMP)
+         ) THEN 'Maintenance' ELSE 'NonMaintenance' END AS early_label
+  FROM t)
+SELECT * FROM e WHERE label <> early_label
+"""
+
+SENSOR_DAY_READINGS_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL})
+SELECT aircraftid, timeid, series, value FROM parsed WHERE timeid = DATE '2024-06-14'
+"""

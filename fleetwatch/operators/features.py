@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import KEY
-from fleetwatch.functions.parsing import truncate_to_int
+from fleetwatch.functions.parsing import PARSED_LINES_SQL, truncate_to_int
 from fleetwatch.sources.sensors import accepted_lines, parse_sensor_lines
 
 
@@ -91,3 +91,30 @@ def aircraft_day_features(lines: DataFrame, utilization: DataFrame) -> DataFrame
 def sensor_days(lines: DataFrame) -> DataFrame:
     """Distinct aircraft-days with at least one accepted line with a readable day."""
     return sensor_projection(lines).where(F.col("timeid").isNotNull()).select(*KEY).distinct()
+
+
+# Reference statements (DuckDB) of the feature steps; see functions.parsing.
+
+KPIS_SQL = """
+SELECT aircraftid, timeid, CAST(flighthours AS DOUBLE) AS flighthours,
+       CAST(trunc(flightcycles) AS INTEGER) AS flightcycles,
+       CAST(trunc(delays) AS INTEGER) AS delays
+FROM utilization
+"""
+
+DAILY_SENSOR_AVG_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL})
+SELECT aircraftid, timeid, avg(value) AS avg_sensor_val FROM parsed GROUP BY aircraftid, timeid
+"""
+
+AIRCRAFT_DAY_FEATURES_SQL = f"""
+WITH kpis AS ({KPIS_SQL}), daily AS ({DAILY_SENSOR_AVG_SQL})
+SELECT k.aircraftid, k.timeid, k.flighthours, k.flightcycles, k.delays, d.avg_sensor_val
+FROM kpis k JOIN daily d ON d.aircraftid = k.aircraftid AND d.timeid = k.timeid
+"""
+
+UTILIZATION_KPIS_SQL = KPIS_SQL
+
+KPI_POINT_LOOKUP_SQL = f"""
+SELECT * FROM ({KPIS_SQL}) WHERE aircraftid = 'QH-TST' AND timeid = DATE '2024-06-14'
+"""

@@ -84,3 +84,18 @@ def label_assign(features: DataFrame, horizon: DataFrame) -> DataFrame:
 def label_encode(label: str = "label"):
     """1 for exactly 'Maintenance', else 0 (null or misspelt labels give 0)."""
     return F.when(F.col(label) == F.lit(POSITIVE_LABEL), F.lit(1)).otherwise(F.lit(0))
+
+
+# Reference statements (DuckDB) of the label steps, over ``interruptions``.
+QUALIFYING_EVENTS_SQL = """
+SELECT interruption_id, aircraftregistration AS aircraftid, CAST(starttime AS DATE) AS timeid, kind
+FROM interruptions
+WHERE starttime IS NOT NULL AND subsystem = '3453' AND kind IN ('Safety', 'Delay', 'AircraftOnGround')
+"""
+
+HORIZON_DAYS_SQL = f"""
+WITH q AS ({QUALIFYING_EVENTS_SQL})
+SELECT aircraftid, CAST(timeid - CAST(k AS INTEGER) AS DATE) AS timeid, count(*) AS events
+FROM q, range(0, 8) AS r(k)
+GROUP BY 1, 2
+"""

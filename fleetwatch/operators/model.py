@@ -20,6 +20,7 @@ from fleetwatch.config import FEATURES, KEY, SplitRule, TreeParams
 from fleetwatch.functions.keys import train_side
 from fleetwatch.operators.labels import label_encode
 from fleetwatch.operators.ranking import binary_auc
+from fleetwatch.plans.prepare import TRAINING_SET_SQL
 
 LABEL_COL = "num_label"
 
@@ -187,3 +188,22 @@ def evaluate(scored: DataFrame, label_col: str = LABEL_COL) -> DataFrame:
 def fold_of_key(folds: int) -> F.Column:
     """A fold number from a hash of the key, so all rows of one key share a fold."""
     return F.pmod(F.xxhash64(*KEY), F.lit(folds)).cast("int")
+
+
+# Reference statements (DuckDB) of the model input and the split.
+
+TRAIN_VALIDATION_SPLIT_SQL = f"""
+SELECT aircraftid, timeid, label,
+       CASE WHEN substr(md5(aircraftid || '|' || strftime(timeid, '%Y-%m-%d') || '|42'), 1, 4) < 'b333'
+            THEN 'train' ELSE 'validation' END AS side
+FROM ({TRAINING_SET_SQL})
+"""
+
+ML_FRAME_SQL = f"""
+SELECT aircraftid, timeid,
+       [CAST(flighthours AS DOUBLE), CAST(flightcycles AS DOUBLE), CAST(delays AS DOUBLE), avg_sensor_val] AS features,
+       CASE WHEN label = 'Maintenance' THEN 1 ELSE 0 END AS num_label
+FROM ({TRAINING_SET_SQL})
+WHERE flighthours IS NOT NULL AND NOT isnan(flighthours) AND flightcycles IS NOT NULL AND delays IS NOT NULL
+  AND avg_sensor_val IS NOT NULL AND NOT isnan(avg_sensor_val)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import KEY, LabelRule
 from fleetwatch.functions.parsing import (
+    PARSED_LINES_SQL,
     DAY_PATTERN,
     VALUE_PATTERN,
     aircraft_from_path,
@@ -195,3 +196,87 @@ def interruption_near_misses(interruptions: DataFrame, rule: LabelRule = LabelRu
     return interruptions.where(
         F.col("starttime").isNotNull() & ~F.coalesce(as_written, F.lit(False)) & F.coalesce(normalized, F.lit(False))
     ).select("interruption_id", "aircraftregistration", "subsystem", "kind", "starttime")
+
+
+# Reference statements (DuckDB) of the quality reports.
+SENSOR_FILE_INVENTORY_SQL = """
+SELECT file_path, string_split(file_path, '/')[-1] AS file_name,
+       substr(file_path, length(file_path) - 9, 6) AS aircraftid,
+       suffix(file_path, 'csv') AS accepted, count(*) AS lines, max(landed_at) AS landed_at
+FROM sensor_readings GROUP BY file_path
+"""
+
+SENSOR_LINE_QUARANTINE_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+r AS (
+  SELECT file_path, raw_date AS date, raw_value AS value,
+         CASE WHEN raw_date IS NULL THEN 'missing_date'
+              WHEN timeid IS NULL THEN 'bad_date'
+              WHEN raw_value IS NULL THEN 'missing_value'
+              WHEN value IS NULL THEN 'bad_value' END AS reason
+  FROM parsed)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+RESENT_SENSOR_FILES_SQL = """
+WITH files AS (
+  SELECT file_path, string_split(file_path, '/')[-1] AS file_name, max(landed_at) AS landed_at
+  FROM sensor_readings GROUP BY file_path),
+resent AS (
+  SELECT file_name, count(*) AS copies, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+  FROM files GROUP BY file_name HAVING count(*) >= 2),
+per_path AS (
+  SELECT string_split(file_path, '/')[-1] AS file_name, file_path, date, series, value, count(*) AS n
+  FROM sensor_readings GROUP BY ALL),
+per_line AS (
+  SELECT file_name, date, series, value, count(*) AS paths, min(n) AS n_min, max(n) AS n_max
+  FROM per_path GROUP BY file_name, date, series, value)
+SELECT r.file_name, r.copies, r.first_landed_at, r.last_landed_at,
+       bool_and(l.paths = r.copies AND l.n_min = l.n_max) AS identical
+FROM resent r JOIN per_line l ON l.file_name = r.file_name
+GROUP BY r.file_name, r.copies, r.first_landed_at, r.last_landed_at
+"""
+
+LATE_SENSOR_FILES_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+f AS (SELECT file_path, any_value(aircraftid) AS aircraftid, max(timeid) AS last_day, max(landed_at) AS landed_at
+      FROM parsed GROUP BY file_path)
+SELECT file_path, aircraftid, last_day, landed_at,
+       CAST(date_diff('day', last_day, CAST(landed_at AS DATE)) AS INTEGER) AS days_late
+FROM f WHERE last_day IS NOT NULL AND date_diff('day', last_day, CAST(landed_at AS DATE)) > 1
+"""
+
+UTILIZATION_QUARANTINE_SQL = """
+WITH r AS (
+  SELECT aircraftid, timeid, loaded_at,
+         CASE WHEN flighthours IS NULL THEN 'null_flighthours'
+              WHEN flightcycles IS NULL THEN 'null_flightcycles'
+              WHEN delays IS NULL THEN 'null_delays'
+              WHEN flightcycles <> floor(flightcycles) OR delays <> floor(delays) THEN 'fractional_count'
+              WHEN count(*) OVER (PARTITION BY aircraftid, timeid) > 1 THEN 'duplicate_key' END AS reason
+  FROM utilization)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_KPI_KEYS_SQL = """
+WITH g AS (
+  SELECT aircraftid, timeid, count(*) AS copies, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+  FROM utilization GROUP BY aircraftid, timeid HAVING count(*) >= 2),
+v AS (
+  SELECT aircraftid, timeid, count(*) AS versions FROM (
+    SELECT DISTINCT aircraftid, timeid, flighthours, flightcycles, delays, delayedminutes, cancellations
+    FROM utilization) GROUP BY aircraftid, timeid)
+SELECT g.aircraftid, g.timeid, g.copies, v.versions, g.first_loaded_at, g.last_loaded_at
+FROM g JOIN v USING (aircraftid, timeid)
+"""
+
+INTERRUPTION_NEAR_MISSES_SQL = """
+SELECT interruption_id, aircraftregistration, subsystem, kind, starttime
+FROM interruptions
+WHERE starttime IS NOT NULL
+  AND NOT coalesce(subsystem = '3453' AND kind IN ('Safety', 'Delay', 'AircraftOnGround')
+                   AND aircraftregistration = upper(trim(aircraftregistration)), false)
+  AND coalesce(upper(trim(aircraftregistration)) IS NOT NULL
+               AND upper(trim(subsystem)) = '3453'
+               AND lower(trim(kind)) IN ('safety', 'delay', 'aircraftonground'), false)
+"""

@@ -21,6 +21,7 @@ from fleetwatch.config import (
     VERDICT_NONE,
 )
 from fleetwatch.functions.keys import month_text
+from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.operators.features import daily_sensor_avg, kpi_point_lookup, kpi_projection, sensor_days
 from fleetwatch.operators.model import LABEL_COL, complete_features, predict
 from fleetwatch.sources.sensors import read_sensor_lines_for_aircraft
@@ -174,3 +175,16 @@ def monthly_backtest(scored: DataFrame, label_col: str = LABEL_COL) -> DataFrame
         F.count_if(p).alias("predicted_positives"),
         F.count_if(y & p).alias("true_positives"),
     )
+
+
+# Reference statement (DuckDB) of request coverage.
+REQUEST_COVERAGE_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL})
+SELECT r.request_id, r.aircraftid, r.timeid,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM parsed p WHERE p.aircraftid = r.aircraftid AND p.timeid = r.timeid)
+              THEN 'no_sensor_data'
+            WHEN NOT EXISTS (SELECT 1 FROM utilization u WHERE u.aircraftid = r.aircraftid AND u.timeid = r.timeid)
+              THEN 'no_utilization_data'
+            ELSE 'ok' END AS status
+FROM scoring_requests r
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetwatch.config import KEY, LabelRule
-from fleetwatch.operators.features import aircraft_day_features
+from fleetwatch.operators.features import AIRCRAFT_DAY_FEATURES_SQL, aircraft_day_features
 from fleetwatch.operators.labels import horizon_keys, label_assign
 from fleetwatch.sources.sensors import require_accepted_files
 from fleetwatch.sources.training_io import write_training_csv
@@ -48,3 +48,26 @@ def run_prepare(
     training = build_training_set(lines, utilization, interruptions, rule)
     write_training_csv(training, output_path, single_file=single_file)
     return training
+
+
+# Reference statements (DuckDB): the labelled set as an EXISTS over the
+# interruption log, independent of the expansion the job uses.
+TRAINING_SET_SQL = f"""
+WITH features AS ({AIRCRAFT_DAY_FEATURES_SQL})
+SELECT f.*,
+       CASE WHEN EXISTS (
+         SELECT 1 FROM interruptions i
+         WHERE i.aircraftregistration = f.aircraftid AND i.subsystem = '3453'
+           AND i.kind IN ('Safety', 'Delay', 'AircraftOnGround') AND i.starttime IS NOT NULL
+           AND CAST(i.starttime AS DATE) BETWEEN f.timeid AND f.timeid + 7
+       ) THEN 'Maintenance' ELSE 'NonMaintenance' END AS label
+FROM features f
+"""
+
+TRAINING_SET_SORTED_SQL = f"""
+SELECT * FROM ({TRAINING_SET_SQL}) ORDER BY aircraftid NULLS FIRST, timeid NULLS FIRST
+"""
+
+TRAINING_SET_CSV_ROUNDTRIP_SQL = f"""
+SELECT flighthours, flightcycles, delays, avg_sensor_val, label FROM ({TRAINING_SET_SQL})
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.parsing import (
+    PARSED_LINES_SQL,
     ACCEPTED_SUFFIX,
     aircraft_from_path,
     is_accepted_file,
@@ -103,3 +104,13 @@ def read_sensor_lines_for_aircraft(lines: DataFrame, aircraftid: str) -> DataFra
     landed lines it is a filter applied right at the scan.
     """
     return accepted_lines(lines).where(aircraft_from_path("file_path") == F.lit(aircraftid))
+
+
+# Reference statements (DuckDB) of the scans; see functions.parsing.
+SENSOR_FILE_SCAN_SQL = f"""
+SELECT file_path, aircraftid, timeid, series, value FROM ({PARSED_LINES_SQL})
+"""
+
+SENSOR_SCAN_FOR_AIRCRAFT_SQL = f"""
+SELECT file_path, aircraftid, timeid, series, value FROM ({PARSED_LINES_SQL}) WHERE aircraftid = 'QH-TST'
+"""

@@ -1,0 +1,71 @@
+"""Every job that a SQL statement can state agrees with DuckDB on the test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from fleetwatch import jobs
+from fleetwatch.operators import analytics, features, labels, model, quality, scoring
+from fleetwatch.plans import prepare
+from fleetwatch.sources import sensors
+from tests.conftest import data_dir
+from tests.frames import assert_same_rows
+
+CASES = {
+    "build_training_set": (jobs.training_rows, prepare.TRAINING_SET_SQL),
+    "training_set_csv_roundtrip": (jobs.training_set_csv_roundtrip, prepare.TRAINING_SET_CSV_ROUNDTRIP_SQL),
+    "daily_sensor_avg": (jobs.daily_sensor_avg, features.DAILY_SENSOR_AVG_SQL),
+    "aircraft_day_features": (jobs.aircraft_day_features, features.AIRCRAFT_DAY_FEATURES_SQL),
+    "utilization_kpis": (jobs.utilization_kpis, features.UTILIZATION_KPIS_SQL),
+    "kpi_point_lookup": (jobs.kpi_point_lookup, features.KPI_POINT_LOOKUP_SQL),
+    "horizon_days": (jobs.horizon_days, labels.HORIZON_DAYS_SQL),
+    "qualifying_interruptions": (jobs.qualifying_interruptions, labels.QUALIFYING_EVENTS_SQL),
+    "sensor_file_scan": (jobs.sensor_file_scan, sensors.SENSOR_FILE_SCAN_SQL),
+    "sensor_scan_for_aircraft": (jobs.sensor_scan_for_aircraft, sensors.SENSOR_SCAN_FOR_AIRCRAFT_SQL),
+    "sensor_day_readings": (jobs.sensor_day_readings, analytics.SENSOR_DAY_READINGS_SQL),
+    "request_coverage": (jobs.request_coverage, scoring.REQUEST_COVERAGE_SQL),
+    "train_validation_split": (jobs.train_validation_split, model.TRAIN_VALIDATION_SPLIT_SQL),
+    "ml_frame": (jobs.ml_frame, model.ML_FRAME_SQL),
+    "single_feature_auc": (jobs.single_feature_auc, jobs.SINGLE_FEATURE_AUC_SQL),
+    "sensor_file_inventory": (jobs.sensor_file_inventory, quality.SENSOR_FILE_INVENTORY_SQL),
+    "sensor_line_quarantine": (jobs.sensor_line_quarantine, quality.SENSOR_LINE_QUARANTINE_SQL),
+    "resent_sensor_files": (jobs.resent_sensor_files, quality.RESENT_SENSOR_FILES_SQL),
+    "late_sensor_files": (jobs.late_sensor_files, quality.LATE_SENSOR_FILES_SQL),
+    "utilization_quarantine": (jobs.utilization_quarantine, quality.UTILIZATION_QUARANTINE_SQL),
+    "duplicate_kpi_keys": (jobs.duplicate_kpi_keys, quality.DUPLICATE_KPI_KEYS_SQL),
+    "interruption_near_misses": (jobs.interruption_near_misses, quality.INTERRUPTION_NEAR_MISSES_SQL),
+    "label_rate_by_aircraft": (jobs.label_rate_by_aircraft, analytics.LABEL_RATE_BY_AIRCRAFT_SQL),
+    "label_rate_by_month": (jobs.label_rate_by_month, analytics.LABEL_RATE_BY_MONTH_SQL),
+    "interruption_counts": (jobs.interruption_counts, analytics.INTERRUPTION_COUNTS_SQL),
+    "top_interruption_aircraft": (jobs.top_interruption_aircraft, analytics.TOP_INTERRUPTION_AIRCRAFT_SQL),
+    "horizon_sensitivity": (jobs.horizon_sensitivity, analytics.HORIZON_SENSITIVITY_SQL),
+    "days_to_next_interruption": (jobs.days_to_next_interruption, analytics.DAYS_TO_NEXT_INTERRUPTION_SQL),
+    "censored_label_days": (jobs.censored_label_days, analytics.CENSORED_LABEL_DAYS_SQL),
+    "interruption_episodes": (jobs.interruption_episodes, analytics.INTERRUPTION_EPISODES_SQL),
+    "positive_runs": (jobs.positive_runs, analytics.POSITIVE_RUNS_SQL),
+    "mean_days_between_interruptions": (jobs.mean_days_between_interruptions, analytics.MEAN_DAYS_BETWEEN_INTERRUPTIONS_SQL),
+    "fleet_daily_summary": (jobs.fleet_daily_summary, analytics.FLEET_DAILY_SUMMARY_SQL),
+    "aircraft_monthly_utilization": (jobs.aircraft_monthly_utilization, analytics.AIRCRAFT_MONTHLY_UTILIZATION_SQL),
+    "sensor_series_daily_stats": (jobs.sensor_series_daily_stats, analytics.SENSOR_SERIES_DAILY_STATS_SQL),
+    "sensor_rolling_mean_7d": (jobs.sensor_rolling_mean_7d, analytics.SENSOR_ROLLING_MEAN_7D_SQL),
+    "kpi_rolling_sums_7d": (jobs.kpi_rolling_sums_7d, analytics.KPI_ROLLING_SUMS_7D_SQL),
+    "sensor_day_zscore_anomalies": (jobs.sensor_day_zscore_anomalies, analytics.SENSOR_DAY_ZSCORE_ANOMALIES_SQL),
+    "feature_summary_by_label": (jobs.feature_summary_by_label, analytics.FEATURE_SUMMARY_BY_LABEL_SQL),
+    "feature_label_correlation": (jobs.feature_label_correlation, analytics.FEATURE_LABEL_CORRELATION_SQL),
+    "landing_lag_report": (jobs.landing_lag_report, analytics.LANDING_LAG_REPORT_SQL),
+    "late_label_flips": (jobs.late_label_flips, analytics.LATE_LABEL_FLIPS_SQL),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, name, dataset):
+    job, sql = CASES[name]
+    d = data_dir(dataset)
+    assert_same_rows(job(spark, d), d, sql)
+
+
+def test_sorted_training_set_is_ordered(spark):
+    d = data_dir("sf0.01")
+    assert_same_rows(jobs.training_set_sorted(spark, d).select("aircraftid", "timeid"), d,
+                     f"SELECT aircraftid, timeid FROM ({prepare.TRAINING_SET_SORTED_SQL})", ordered=True)
