@@ -442,3 +442,38 @@ SELECT feature, CAST(sum(pos + neg) AS BIGINT) AS rows,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (prec + coalesce(prev, prec)) / 2) / sum(pos) END AS auc_pr
 FROM r GROUP BY feature
 """
+
+
+# ---- incremental -----------------------------------------------------------
+
+# The stored state starts from everything that arrived before this instant;
+# later arrivals are applied one calendar month at a time.
+INCREMENTAL_START = "2024-07-01T00:00:00"
+
+
+def refresh_training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from data arrived before July 2024, then merge each later month."""
+    import datetime as dt
+
+    from fleetwatch.plans import incremental
+
+    lines, util, intr = _lines(spark, data_dir), _util(spark, data_dir), _intr(spark, data_dir)
+    last = incremental.last_arrival((lines, "landed_at"), (util, "loaded_at"), (intr, "reported_at"))
+    windows = incremental.month_windows(dt.datetime.fromisoformat(INCREMENTAL_START), last)
+    root = work_dir(spark, data_dir, "incremental/training_set")
+    return incremental.refresh_training_set(spark, root, lines, util, intr, windows)
+
+
+def utilization_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the warehouse loads month by month of load time into one current row per key."""
+    from fleetwatch.plans import incremental
+
+    util = _util(spark, data_dir)
+    first = util.select(F.min("loaded_at")).first()[0]
+    last = util.select(F.max("loaded_at")).first()[0]
+    import datetime as dt
+
+    first_end = dt.datetime(first.year + (first.month == 12), first.month % 12 + 1, 1)
+    windows = incremental.month_windows(first_end, last)
+    root = work_dir(spark, data_dir, "incremental/utilization_latest")
+    return incremental.upsert_utilization(spark, root, util, windows)

@@ -26,19 +26,9 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        data = bytearray()
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            data.extend(bytes(buf)[:n])
-        return data.decode()
-    finally:
-        stream.close()
+    """The text of a small marker file."""
+    row = spark.read.text(path, wholetext=True).first()
+    return row[0] if row else ""
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -57,3 +47,57 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table or model at ``path`` was fully written."""
     return path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, f"{path}/metadata/_SUCCESS")
+
+
+class VersionedTables:
+    """A set of Parquet tables replaced together, one version per applied batch.
+
+    Each batch writes its tables under ``<root>/v<k>/<name>`` and then
+    replaces the state file ``<root>/state.json`` (written aside and
+    renamed into place), which records the current version and the ids of
+    the batches applied. A batch already listed is skipped, so rerunning it
+    changes nothing; a batch that stopped before updating the state is
+    simply redone into the same version folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _state_path(self) -> str:
+        return f"{self.root}/state.json"
+
+    def state(self) -> dict:
+        import json
+
+        if not path_exists(self.spark, self._state_path):
+            return {"version": 0, "applied": []}
+        return json.loads(read_marker(self.spark, self._state_path))
+
+    def applied(self, batch_id: str) -> bool:
+        return batch_id in self.state()["applied"]
+
+    def current_path(self, name: str) -> str | None:
+        version = self.state()["version"]
+        return f"{self.root}/v{version}/{name}" if version else None
+
+    def read(self, name: str) -> DataFrame | None:
+        path = self.current_path(name)
+        return self.spark.read.parquet(path) if path else None
+
+    def next_path(self, name: str) -> str:
+        return f"{self.root}/v{self.state()['version'] + 1}/{name}"
+
+    def commit(self, batch_id: str) -> None:
+        import json
+
+        state = self.state()
+        new = {"version": state["version"] + 1, "applied": [*state["applied"], batch_id]}
+        tmp = f"{self._state_path}.tmp"
+        write_marker(self.spark, tmp, json.dumps(new))
+        fs, src = _fs(self.spark, tmp)
+        _, dst = _fs(self.spark, self._state_path)
+        if fs.exists(dst):
+            fs.delete(dst, False)
+        fs.rename(src, dst)

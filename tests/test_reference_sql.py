@@ -6,7 +6,7 @@ import pytest
 
 from fleetwatch import jobs
 from fleetwatch.operators import analytics, features, labels, model, quality, scoring
-from fleetwatch.plans import prepare
+from fleetwatch.plans import incremental, prepare
 from fleetwatch.sources import sensors
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
@@ -54,6 +54,8 @@ CASES = {
     "feature_label_correlation": (jobs.feature_label_correlation, analytics.FEATURE_LABEL_CORRELATION_SQL),
     "landing_lag_report": (jobs.landing_lag_report, analytics.LANDING_LAG_REPORT_SQL),
     "late_label_flips": (jobs.late_label_flips, analytics.LATE_LABEL_FLIPS_SQL),
+    "refresh_training_set_incremental": (jobs.refresh_training_set_incremental, prepare.TRAINING_SET_SQL),
+    "utilization_upsert_latest": (jobs.utilization_upsert_latest, incremental.UTILIZATION_UPSERT_LATEST_SQL),
 }
 
 
