@@ -68,12 +68,19 @@ def score_requests(model: PipelineModel, requests: DataFrame, lines: DataFrame,
 
     Status, tested in order: ``no_sensor_data`` (no daily mean group),
     ``no_utilization_data``, ``invalid_features`` (a null or NaN feature),
-    ``ok``. Only ``ok`` rows carry a prediction and verdict. The tree runs
-    over all rows in one pass (invalid rows masked), and its output is
-    nulled where the status is not ``ok``.
+    ``ok``. Only ``ok`` rows carry a prediction and verdict.
     """
-    daily = daily_sensor_avg(lines).withColumn("_sensed", F.lit(True))
-    kpis = kpi_projection(utilization).withColumn("_kpi", F.lit(True))
+    return score_requests_against(model, requests, daily_sensor_avg(lines), kpi_projection(utilization))
+
+
+def score_requests_against(model: PipelineModel, requests: DataFrame, daily: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Score requests against given daily means and KPI rows (``requests`` may be a stream).
+
+    The tree runs over all rows in one pass (invalid rows masked), and its
+    output is nulled where the status is not ``ok``.
+    """
+    daily = daily.select(*KEY, "avg_sensor_val").withColumn("_sensed", F.lit(True))
+    kpis = kpis.select(*KEY, "flighthours", "flightcycles", "delays").withColumn("_kpi", F.lit(True))
     joined = requests.select("request_id", *KEY).join(daily, list(KEY), "left").join(kpis, list(KEY), "left")
     status = (
         F.when(F.col("_sensed").isNull(), F.lit(STATUS_NO_SENSOR))
