@@ -52,9 +52,11 @@ def parse_day(text: str | Column = "date") -> Column:
 
     Valid ``YYYY-MM-DD`` in the first ten characters, alone or followed by a
     blank and more; ``DD/MM/YYYY``, impossible dates and nulls give null.
+    The pattern fixes the shape, so a plain cast (much cheaper than a
+    format-driven parse) reads the date and rejects impossible ones.
     """
     c = _col(text)
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    return F.when(c.rlike(DAY_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
 def parse_value(text: str | Column = "value") -> Column:

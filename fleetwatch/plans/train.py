@@ -43,7 +43,7 @@ def train_and_validate(
     train, validation = split_sides(rows, split)
     model = fit_tree(train, params)
     save_model(model, model_path)
-    aucs = evaluate(predict(model, validation), LABEL_COL)
+    auc = evaluate(predict(model, validation), LABEL_COL).first()
     side, ok = train_side(split), complete_features()
     metrics = training.agg(
         F.count_if(ok & side).alias("train_rows"),
@@ -53,8 +53,8 @@ def train_and_validate(
         "train_rows",
         "validation_rows",
         "skipped_rows",
-        aucs.select("auc_roc").scalar().alias("auc_roc"),
-        aucs.select("auc_pr").scalar().alias("auc_pr"),
+        F.lit(auc["auc_roc"]).cast("double").alias("auc_roc"),
+        F.lit(auc["auc_pr"]).cast("double").alias("auc_pr"),
     )
     return model, metrics
 
