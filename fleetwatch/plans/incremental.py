@@ -1,23 +1,23 @@
 """Keeping stored tables current as late data arrives, without rebuilding them.
 
 Both jobs apply inputs in batches selected by arrival time (``landed_at``,
-``loaded_at``, ``reported_at``) and keep their state as versioned Parquet
-tables (see ``VersionedTables``): a batch id applied once is never applied
-again, and a stopped batch is redone from the last committed version.
+``loaded_at``, ``reported_at``) and keep their state as append-only Parquet
+tables (see ``BatchLog``): a batch id applied once is never applied again,
+and a stopped batch is redone in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.config import KEY, LabelRule
 from fleetwatch.operators.features import daily_sensor_sums, kpi_projection
 from fleetwatch.operators.labels import horizon_expand, label_assign, qualifying_events
 from fleetwatch.plans.prepare import TRAINING_COLUMNS
-from fleetwatch.plans.storage import VersionedTables
+from fleetwatch.plans.storage import BatchLog
 
 UTILIZATION_COLUMNS = (
     "aircraftid",
@@ -81,54 +81,56 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 
 class UtilizationUpsert:
-    """A table of current utilization rows, one per aircraft-day, merged batch by batch."""
+    """Current utilization rows, one per aircraft-day, merged batch by batch.
+
+    A batch stores only its own best row per key; the current table takes
+    the best row per key over all committed batches. As the choice is a
+    maximum, batches may arrive in any grouping and order, and one applied
+    twice changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.tables = VersionedTables(spark, root)
+        self.log = BatchLog(spark, root)
 
     def merge(self, batch_id: str, batch: DataFrame) -> None:
-        if self.tables.applied(batch_id):
+        if self.log.applied(batch_id):
             return
-        current = self.tables.read("latest")
-        rows = batch.select(*UTILIZATION_COLUMNS)
-        if current is not None:
-            rows = current.unionByName(rows)
-        latest_rows(rows).write.mode("overwrite").parquet(self.tables.next_path("latest"))
-        self.tables.commit(batch_id)
+        number = self.log.next_number()
+        self.log.write("rows", number, latest_rows(batch.select(*UTILIZATION_COLUMNS)))
+        self.log.commit(batch_id, number)
 
     def current(self) -> DataFrame | None:
-        return self.tables.read("latest")
+        rows = self.log.read("rows")
+        return None if rows is None else latest_rows(rows.drop("inc"))
 
 
 class IncrementalTrainingSet:
-    """The labelled training set, kept current by merging changed aircraft-days.
-
-    State, all at aircraft-day grain or smaller than the sensor feed:
-    per-day sensor sums and counts, the KPI rows and qualifying events
-    received so far, and the training set itself. An increment touches the
-    sensor lines of its window only; the aircraft-days it changes (new
-    sensor sums, new KPI rows, days newly covered by an event) are rebuilt
-    from the state and replace their old rows.
+    """The labelled training set, kept current by rebuilding changed aircraft-days.
+
+    Every increment appends its own rows to four tables: per-day sensor
+    sums, KPI rows, qualifying events (all at aircraft-day grain or
+    smaller than the sensor feed) and the rebuilt training rows of the days
+    it changed. An aircraft-day changes when it gets sensor lines, a KPI
+    row, or a new covering event. Its rows are rebuilt from the state of
+    all committed increments and stored under the increment's number; the
+    current training set holds, for each aircraft-day, the rows of the
+    latest increment that rebuilt it. No stored table is rewritten, so an
+    increment costs its own input plus lookups of the days it changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: LabelRule = LabelRule()):
         self.spark = spark
         self.rule = rule
-        self.tables = VersionedTables(spark, root)
+        self.log = BatchLog(spark, root)
 
     def apply(self, batch_id: str, lines: DataFrame, utilization: DataFrame, interruptions: DataFrame) -> None:
         """Merge one increment of sensor lines, KPI rows and interruption records."""
-        if self.tables.applied(batch_id):
+        if self.log.applied(batch_id):
             return
-        delta_sums = daily_sensor_sums(lines)
-        new_kpis = kpi_projection(utilization)
-        new_events = qualifying_events(interruptions, self.rule).select(*KEY)
-
-        old_sums = self.tables.read("sums")
-        sums = delta_sums if old_sums is None else _add_sums(old_sums, delta_sums)
-        sums = _store(sums, self.tables.next_path("sums"))
-        kpis = _store(_append(self.tables.read("kpis"), new_kpis), self.tables.next_path("kpis"))
-        events = _store(_append(self.tables.read("events"), new_events), self.tables.next_path("events"))
+        n = self.log.next_number()
+        delta_sums = self.log.write("sums", n, daily_sensor_sums(lines))
+        new_kpis = self.log.write("kpis", n, kpi_projection(utilization))
+        new_events = self.log.write("events", n, qualifying_events(interruptions, self.rule).select(*KEY))
 
         changed = (
             delta_sums.select(*KEY)
@@ -136,44 +138,23 @@ class IncrementalTrainingSet:
             .unionByName(horizon_expand(new_events, self.rule.horizon_days))
             .distinct()
         )
-        daily = sums.join(changed, list(KEY), "left_semi").select(
-            *KEY, F.when(F.col("values") > 0, F.col("value_sum") / F.col("values")).alias("avg_sensor_val")
-        )
-        features = kpis.join(changed, list(KEY), "left_semi").join(daily, list(KEY))
-        horizon = horizon_expand(events, self.rule.horizon_days).select(*KEY).distinct()
-        rebuilt = label_assign(features, horizon).select(*TRAINING_COLUMNS)
-
-        old = self.tables.read("training")
-        kept = old.join(changed, list(KEY), "left_anti") if old is not None else None
-        training = rebuilt if kept is None else kept.unionByName(rebuilt)
-        training.write.mode("overwrite").parquet(self.tables.next_path("training"))
-        self.tables.commit(batch_id)
+        sums = self.log.read("sums", [n]).join(changed, list(KEY), "left_semi")
+        daily = sums.groupBy(*KEY).agg(
+            F.sum("values").alias("values"), F.sum("value_sum").alias("value_sum")
+        ).select(*KEY, F.when(F.col("values") > 0, F.col("value_sum") / F.col("values")).alias("avg_sensor_val"))
+        kpis = self.log.read("kpis", [n]).drop("inc").join(changed, list(KEY), "left_semi")
+        features = kpis.join(daily, list(KEY))
+        covered = horizon_expand(self.log.read("events", [n]).drop("inc"), self.rule.horizon_days)
+        horizon = covered.join(changed, list(KEY), "left_semi").distinct()
+        self.log.write("training", n, label_assign(features, horizon).select(*TRAINING_COLUMNS))
+        self.log.commit(batch_id, n)
 
     def current(self) -> DataFrame | None:
-        return self.tables.read("training")
-
-
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _append(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    return new if old is None else old.unionByName(new)
-
-
-def _add_sums(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add per-day counts and sums of two increments, key by key."""
-    o, d = old.alias("o"), delta.alias("d")
-    joined = o.join(d, list(KEY), "full")
-
-    def plus(c: str) -> Column:
-        return F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))
-
-    value_sum = F.when(
-        F.col("o.value_sum").isNull() & F.col("d.value_sum").isNull(), F.lit(None).cast("double")
-    ).otherwise(F.coalesce(F.col("o.value_sum"), F.lit(0.0)) + F.coalesce(F.col("d.value_sum"), F.lit(0.0)))
-    return joined.select(*KEY, plus("lines").alias("lines"), plus("values").alias("values"), value_sum.alias("value_sum"))
+        rows = self.log.read("training")
+        if rows is None:
+            return None
+        latest = F.max("inc").over(Window.partitionBy(*KEY))
+        return rows.withColumn("_latest", latest).where(F.col("inc") == F.col("_latest")).select(*TRAINING_COLUMNS)
 
 
 def refresh_training_set(

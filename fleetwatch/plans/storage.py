@@ -49,15 +49,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, f"{path}/metadata/_SUCCESS")
 
 
-class VersionedTables:
-    """A set of Parquet tables replaced together, one version per applied batch.
-
-    Each batch writes its tables under ``<root>/v<k>/<name>`` and then
-    replaces the state file ``<root>/state.json`` (written aside and
-    renamed into place), which records the current version and the ids of
-    the batches applied. A batch already listed is skipped, so rerunning it
-    changes nothing; a batch that stopped before updating the state is
-    simply redone into the same version folder.
+class BatchLog:
+    """Append-only tables fed batch by batch, with a record of committed batches.
+
+    Each batch gets the next sequence number and writes its rows to
+    ``<root>/<table>/inc=<n>``, replacing that folder, so a batch redone
+    after a stop writes the same place again. Once its tables are written,
+    the batch is recorded in ``<root>/state.json`` (written aside, then
+    renamed into place). Readers only see committed batches, and a batch id
+    already recorded is skipped, so rerunning it changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -72,30 +72,41 @@ class VersionedTables:
         import json
 
         if not path_exists(self.spark, self._state_path):
-            return {"version": 0, "applied": []}
+            return {"batches": {}}
         return json.loads(read_marker(self.spark, self._state_path))
 
     def applied(self, batch_id: str) -> bool:
-        return batch_id in self.state()["applied"]
+        return batch_id in self.state()["batches"]
 
-    def current_path(self, name: str) -> str | None:
-        version = self.state()["version"]
-        return f"{self.root}/v{version}/{name}" if version else None
+    def next_number(self) -> int:
+        numbers = self.state()["batches"].values()
+        return max(numbers, default=0) + 1
 
-    def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+    def committed(self) -> list[int]:
+        return sorted(self.state()["batches"].values())
 
-    def next_path(self, name: str) -> str:
-        return f"{self.root}/v{self.state()['version'] + 1}/{name}"
+    def write(self, name: str, number: int, df: DataFrame) -> DataFrame:
+        """Write one batch's rows of table ``name`` and return them as stored."""
+        path = f"{self.root}/{name}/inc={number}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
-    def commit(self, batch_id: str) -> None:
+    def read(self, name: str, extra: list[int] = ()) -> DataFrame | None:
+        """Rows of table ``name`` from committed batches (plus ``extra`` ones), with column ``inc``."""
+        numbers = [*self.committed(), *extra]
+        if not numbers or not path_exists(self.spark, f"{self.root}/{name}"):
+            return None
+        from pyspark.sql import functions as F
+
+        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("inc").isin(numbers))
+
+    def commit(self, batch_id: str, number: int) -> None:
         import json
 
         state = self.state()
-        new = {"version": state["version"] + 1, "applied": [*state["applied"], batch_id]}
+        state["batches"][batch_id] = number
         tmp = f"{self._state_path}.tmp"
-        write_marker(self.spark, tmp, json.dumps(new))
+        write_marker(self.spark, tmp, json.dumps(state))
         fs, src = _fs(self.spark, tmp)
         _, dst = _fs(self.spark, self._state_path)
         if fs.exists(dst):
