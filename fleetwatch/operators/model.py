@@ -89,10 +89,15 @@ def require_two_classes(rows: DataFrame, label_col: str = LABEL_COL) -> None:
         )
 
 
-def fit_tree(rows: DataFrame, params: TreeParams = TreeParams(), label_col: str = LABEL_COL) -> PipelineModel:
+def fit_tree(
+    rows: DataFrame,
+    params: TreeParams = TreeParams(),
+    label_col: str = LABEL_COL,
+    features: Sequence[str] = FEATURES,
+) -> PipelineModel:
     """Fit the tree on rows with complete features; rejects single-class input first."""
     require_two_classes(rows, label_col)
-    return tree_pipeline(params, label_col=label_col).fit(rows)
+    return tree_pipeline(params, features, label_col).fit(rows)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -104,12 +109,18 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``probability`` (of class 1) and ``prediction``; drops the model's helper columns."""
-    scored = model.transform(rows)
-    return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
-        "features_vec", "rawPrediction"
-    )
+def predict(model: PipelineModel, rows: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Add ``probability`` (of class 1) and ``prediction``; drops the model's helper columns.
+
+    With ``keep_raw``, also ``raw_score``: the leaf's raw count of positive
+    training rows, which MLlib's evaluator ranks by when given
+    ``rawPrediction``. Ranking by it instead of the probability reproduces
+    that evaluator's figures.
+    """
+    scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    if keep_raw:
+        scored = scored.withColumn("raw_score", vector_to_array("rawPrediction")[1])
+    return scored.drop("features_vec", "rawPrediction")
 
 
 def tree_stage(model: PipelineModel):
@@ -180,9 +191,9 @@ def feature_importance(nodes: DataFrame, features: Sequence[str] = FEATURES) ->
     )
 
 
-def evaluate(scored: DataFrame, label_col: str = LABEL_COL) -> DataFrame:
-    """ROC and PR AUC of ``probability`` against the label, ties grouped."""
-    return binary_auc(scored, "probability", label_col)
+def evaluate(scored: DataFrame, label_col: str = LABEL_COL, score_col: str = "probability") -> DataFrame:
+    """ROC and PR AUC of ``score_col`` (by default the probability) against the label, ties grouped."""
+    return binary_auc(scored, score_col, label_col)
 
 
 def fold_of_key(folds: int) -> F.Column:
