@@ -112,3 +112,20 @@ def test_single_key_prediction_equals_batch(spark):
         spark.read.parquet(f"{d}/utilization.parquet"),
     ).first()
     assert batch.status == "ok" and batch.prediction == one.prediction and batch.verdict == one.verdict
+
+
+def test_both_request_paths_agree(spark, monkeypatch):
+    from fleetwatch.operators import scoring
+
+    d = data_dir("sf0.01")
+    requests = spark.read.parquet(f"{d}/scoring_requests.parquet")
+    lines = spark.read.parquet(f"{d}/sensor_readings.parquet")
+    util = spark.read.parquet(f"{d}/utilization.parquet")
+    model = jobs.saved_model(spark, d)
+    small = sorted(map(tuple, scoring.score_requests(model, requests, lines, util).collect()), key=repr)
+    monkeypatch.setattr(scoring, "BROADCAST_KEY_LIMIT", 0)
+    large = sorted(map(tuple, scoring.score_requests(model, requests, lines, util).collect()), key=repr)
+    assert small == large
+    cov_large = sorted(map(tuple, scoring.request_coverage(requests, lines, util).collect()), key=repr)
+    monkeypatch.setattr(scoring, "BROADCAST_KEY_LIMIT", 10**9)
+    assert sorted(map(tuple, scoring.request_coverage(requests, lines, util).collect()), key=repr) == cov_large
