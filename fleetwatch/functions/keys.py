@@ -30,3 +30,13 @@ def month_text(day: str | Column = "timeid") -> Column:
     """The month of a date or timestamp written 'YYYY-MM'."""
     c = F.col(day) if isinstance(day, str) else day
     return F.date_format(c, "yyyy-MM")
+
+
+def aircraft_train_side(rule: SplitRule = SplitRule(), aircraft: str = "aircraftid") -> Column:
+    """True for aircraft on the training side of a split that keeps each aircraft whole.
+
+    Same rule as the key split, hashing ``aircraft|seed`` only, so all days of
+    one aircraft fall on one side.
+    """
+    prefix = F.substring(F.md5(F.concat(F.col(aircraft), F.lit(f"|{rule.seed}"))), 1, 4)
+    return prefix < F.lit(rule.bound)

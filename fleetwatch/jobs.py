@@ -372,6 +372,13 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(binary_auc(long, "score", "y", ["feature"]), "feature", "left")
 
 
+def aircraft_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation AUCs with aircraft-days held out against whole aircraft held out."""
+    from fleetwatch.plans.train import compare_holdouts
+
+    return compare_holdouts(_stored_training(spark, data_dir))
+
+
 def tree_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetwatch.plans.tuning import tune_depth
 

@@ -64,3 +64,30 @@ def log_metrics(metrics: DataFrame) -> dict:
     row = metrics.first().asDict()
     log.info("validation: ROC AUC %s, PR AUC %s on %s rows", row["auc_roc"], row["auc_pr"], row["validation_rows"])
     return row
+
+
+def compare_holdouts(
+    training: DataFrame, split: SplitRule = SplitRule(), params: TreeParams = TreeParams()
+) -> DataFrame:
+    """Validation AUCs of the default tree under two splits of the same rows.
+
+    ``aircraft_day`` is the key-hash split the train job uses; neighbouring
+    days of one aircraft share events, so it lets the tree see the
+    validation days' neighbours. ``aircraft`` holds out whole aircraft,
+    which measures how the tree does on an aircraft it has never seen. One
+    row per split: rows on each side and the two AUCs (null when the
+    validation side lacks a class). ``training`` should be a stored table,
+    as each fit reads it several times.
+    """
+    from fleetwatch.functions.keys import aircraft_train_side
+
+    rows = model_rows(training)
+    results = []
+    for name, side in (("aircraft_day", train_side(split)), ("aircraft", aircraft_train_side(split))):
+        train, validation = rows.where(side), rows.where(~side)
+        model = fit_tree(train, params)
+        auc = evaluate(predict(model, validation), LABEL_COL).first()
+        counts = rows.agg(F.count_if(side).alias("t"), F.count_if(~side).alias("v")).first()
+        results.append((name, counts["t"], counts["v"], auc["auc_roc"], auc["auc_pr"]))
+    schema = "split string, train_rows bigint, validation_rows bigint, auc_roc double, auc_pr double"
+    return training.sparkSession.createDataFrame(results, schema)

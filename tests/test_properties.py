@@ -129,3 +129,15 @@ def test_both_request_paths_agree(spark, monkeypatch):
     cov_large = sorted(map(tuple, scoring.request_coverage(requests, lines, util).collect()), key=repr)
     monkeypatch.setattr(scoring, "BROADCAST_KEY_LIMIT", 10**9)
     assert sorted(map(tuple, scoring.request_coverage(requests, lines, util).collect()), key=repr) == cov_large
+
+
+def test_holdout_comparison_covers_every_complete_row(spark):
+    from fleetwatch.operators.model import model_rows
+
+    d = data_dir("sf0.01")
+    rows = jobs.aircraft_holdout_validation(spark, d).collect()
+    complete = model_rows(jobs.training_rows(spark, d)).count()
+    assert [r.split for r in rows] == ["aircraft_day", "aircraft"]
+    for r in rows:
+        assert r.train_rows + r.validation_rows == complete
+        assert r.auc_roc is None or 0.0 <= r.auc_roc <= 1.0
