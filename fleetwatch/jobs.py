@@ -57,7 +57,14 @@ def _model_paths(spark, data_dir) -> chain.ChainPaths:
 
 
 def _stored_training(spark, data_dir) -> DataFrame:
-    """The labelled set written once under the work folder (the learner rereads its input)."""
+    """The labelled set as a stored table (the learner rereads its input).
+
+    The prepare job's output when it is complete, as the train step consumes
+    what prepare wrote; otherwise the set is built and written once here.
+    """
+    prepared = f"{work_dir(spark, data_dir, 'prepare')}/training_set"
+    if is_complete(spark, prepared):
+        return spark.read.parquet(prepared)
     paths = _model_paths(spark, data_dir)
     if is_complete(spark, paths.training_table):
         return spark.read.parquet(paths.training_table)

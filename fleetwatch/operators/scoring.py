@@ -127,28 +127,33 @@ def score_requests_against(model: PipelineModel, requests: DataFrame, daily: Dat
 def predict_aircraft_day(model: PipelineModel, lines: DataFrame, utilization: DataFrame, aircraftid: str, day: str) -> DataFrame:
     """Verdict of the saved tree for one aircraft-day.
 
-    Reads only the sensor files of that aircraft and the KPI rows of that
-    key. Fails, naming the cause, unless exactly one valid feature row
-    exists. The checks run on the few rows of that key.
+    Reads only the sensor files of that aircraft (and, with a prefix test on
+    the raw day, only lines of that day) and the KPI rows of that key. One
+    full outer join of the key's daily mean with its KPI rows tells every
+    failure cause at once: no daily mean, no KPI row, several KPI rows, or a
+    null or NaN feature. At most three rows of that one key reach the driver.
     """
     from fleetwatch.operators.analytics import validate_day_text
 
     the_day = validate_day_text(day)
     own = read_sensor_lines_for_aircraft(lines, aircraftid).where(F.col("date").startswith(day))
-    daily = daily_sensor_avg(own).where(F.col("timeid") == F.lit(the_day))
-    kpis = kpi_point_lookup(utilization, aircraftid, day)
-    if daily.isEmpty():
+    daily = daily_sensor_avg(own).where(F.col("timeid") == F.lit(the_day)).withColumn("_sensed", F.lit(True))
+    kpis = kpi_point_lookup(utilization, aircraftid, day).withColumn("_kpi", F.lit(True))
+    found = daily.join(kpis, list(KEY), "full").limit(3).collect()
+    if not any(r["_sensed"] for r in found):
         raise FeatureUnavailableError(f"no sensor data for {aircraftid} on {day}")
-    rows = kpis.join(daily, list(KEY)).select(*KEY, *FEATURES)
-    found = rows.limit(2).collect()
-    if not found:
+    rows = [r for r in found if r["_kpi"]]
+    if not rows:
         raise FeatureUnavailableError(f"no utilization data for {aircraftid} on {day}")
-    if len(found) > 1:
+    if len(rows) > 1:
         raise FeatureUnavailableError(f"several utilization rows for {aircraftid} on {day}")
-    if any(found[0][f] is None or found[0][f] != found[0][f] for f in FEATURES):
+    values = [rows[0][f] for f in FEATURES]
+    if any(v is None or v != v for v in values):
         raise FeatureUnavailableError(f"a feature of {aircraftid} on {day} is null or NaN")
-    scored = predict(model, rows.select(*KEY, *[F.col(f).cast("double").alias(f) for f in FEATURES]))
-    return scored.select(*KEY, "prediction").withColumn("verdict", verdict())
+    spark = lines.sparkSession
+    schema = "aircraftid string, timeid date, " + ", ".join(f"{f} double" for f in FEATURES)
+    one = spark.createDataFrame([(aircraftid, the_day, *[float(v) for v in values])], schema)
+    return predict(model, one).select(*KEY, "prediction").withColumn("verdict", verdict())
 
 
 def complete_feature_rows(features: DataFrame) -> DataFrame:

@@ -151,3 +151,25 @@ def test_missing_files_fail(spark, scratch_dir):
         fh.write("date;series;value\n")
     with pytest.raises(NoSensorFilesError):
         require_accepted_files(read_sensor_files(spark, empty))
+
+
+def test_single_key_failures_name_their_cause(spark, golden, scratch_dir):
+    from fleetwatch.operators.model import fit_tree, model_rows
+    from fleetwatch.operators.scoring import FeatureUnavailableError, predict_aircraft_day
+
+    lines, util, intr = golden
+    model = fit_tree(model_rows(build_training_set(lines, util, intr)))
+    ok = predict_aircraft_day(model, lines, util, "XY-AAA", "2024-01-03").collect()
+    assert len(ok) == 1 and ok[0].verdict in ("maintenance_expected", "no_maintenance_expected")
+    for aircraft, day, cause in [
+        ("XY-AAA", "2024-01-05", "no sensor data"),
+        ("XY-AAA", "2024-01-12", "no utilization data"),
+        ("ZZ-ZZZ", "2024-01-03", "no sensor data"),
+    ]:
+        with pytest.raises(FeatureUnavailableError, match=cause):
+            predict_aircraft_day(model, lines, util, aircraft, day)
+    doubled = util.unionByName(util)
+    with pytest.raises(FeatureUnavailableError, match="several utilization rows"):
+        predict_aircraft_day(model, lines, doubled, "XY-AAA", "2024-01-03")
+    with pytest.raises(ValueError):
+        predict_aircraft_day(model, lines, util, "XY-AAA", "03/01/2024")
