@@ -73,7 +73,7 @@ def truncate_to_int(c: str | Column) -> Column:
     return _col(c).cast("int")
 
 
-# Reference statements in DuckDB's dialect, used by the tests to check the
+# Statements in DuckDB's dialect of the same results, used by the tests to check the
 # jobs against an independent engine. Each reads views named after the
 # input tables. This one states the parsing rules over ``sensor_readings``.
 PARSED_LINES_SQL = r"""

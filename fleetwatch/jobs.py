@@ -430,7 +430,7 @@ def prepare_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference statement (DuckDB) of the single-feature AUCs, grouping tied
+# DuckDB statement of the single-feature AUCs, grouping tied
 # scores and walking from the highest score down.
 SINGLE_FEATURE_AUC_SQL = f"""
 WITH t AS ({TRAINING_SET_SQL}),

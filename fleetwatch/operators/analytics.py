@@ -425,7 +425,7 @@ def sensor_day_readings(lines: DataFrame, day_text: str) -> DataFrame:
 
 
 
-# Reference statements (DuckDB) of the reports.
+# DuckDB statements of the reports.
 _TRAINING = f"({TRAINING_SET_SQL})"
 _QUALIFYING = f"({QUALIFYING_EVENTS_SQL})"
 

@@ -93,7 +93,7 @@ def sensor_days(lines: DataFrame) -> DataFrame:
     return sensor_projection(lines).where(F.col("timeid").isNotNull()).select(*KEY).distinct()
 
 
-# Reference statements (DuckDB) of the feature steps; see functions.parsing.
+# DuckDB statements of the feature steps; see functions.parsing.
 
 KPIS_SQL = """
 SELECT aircraftid, timeid, CAST(flighthours AS DOUBLE) AS flighthours,

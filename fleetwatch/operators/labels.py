@@ -86,7 +86,7 @@ def label_encode(label: str = "label"):
     return F.when(F.col(label) == F.lit(POSITIVE_LABEL), F.lit(1)).otherwise(F.lit(0))
 
 
-# Reference statements (DuckDB) of the label steps, over ``interruptions``.
+# DuckDB statements of the label steps, over ``interruptions``.
 QUALIFYING_EVENTS_SQL = """
 SELECT interruption_id, aircraftregistration AS aircraftid, CAST(starttime AS DATE) AS timeid, kind
 FROM interruptions

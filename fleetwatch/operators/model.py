@@ -201,7 +201,7 @@ def fold_of_key(folds: int) -> F.Column:
     return F.pmod(F.xxhash64(*KEY), F.lit(folds)).cast("int")
 
 
-# Reference statements (DuckDB) of the model input and the split.
+# DuckDB statements of the model input and the split.
 
 TRAIN_VALIDATION_SPLIT_SQL = f"""
 SELECT aircraftid, timeid, label,

@@ -198,7 +198,7 @@ def interruption_near_misses(interruptions: DataFrame, rule: LabelRule = LabelRu
     ).select("interruption_id", "aircraftregistration", "subsystem", "kind", "starttime")
 
 
-# Reference statements (DuckDB) of the quality reports.
+# DuckDB statements of the quality reports.
 SENSOR_FILE_INVENTORY_SQL = """
 SELECT file_path, string_split(file_path, '/')[-1] AS file_name,
        substr(file_path, length(file_path) - 9, 6) AS aircraftid,

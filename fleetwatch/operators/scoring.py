@@ -217,7 +217,7 @@ def monthly_backtest(scored: DataFrame, label_col: str = LABEL_COL) -> DataFrame
     )
 
 
-# Reference statement (DuckDB) of request coverage.
+# DuckDB statement of request coverage.
 REQUEST_COVERAGE_SQL = f"""
 WITH parsed AS ({PARSED_LINES_SQL})
 SELECT r.request_id, r.aircraftid, r.timeid,

@@ -199,7 +199,7 @@ def last_arrival(*frames_and_columns: tuple[DataFrame, str]) -> dt.datetime:
     return max(t for t in latest if t is not None)
 
 
-# Reference statement (DuckDB) of the current-row table.
+# DuckDB statement of the current-row table.
 UTILIZATION_UPSERT_LATEST_SQL = """
 SELECT aircraftid, timeid, flighthours, flightcycles, delays, delayedminutes, cancellations, loaded_at
 FROM (

@@ -50,7 +50,7 @@ def run_prepare(
     return training
 
 
-# Reference statements (DuckDB): the labelled set as an EXISTS over the
+# DuckDB statements: the labelled set as an EXISTS over the
 # interruption log, independent of the expansion the job uses.
 TRAINING_SET_SQL = f"""
 WITH features AS ({AIRCRAFT_DAY_FEATURES_SQL})

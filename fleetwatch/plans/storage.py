@@ -55,9 +55,11 @@ class BatchLog:
     Each batch gets the next sequence number and writes its rows to
     ``<root>/<table>/inc=<n>``, replacing that folder, so a batch redone
     after a stop writes the same place again. Once its tables are written,
-    the batch is recorded in ``<root>/state.json`` (written aside, then
-    renamed into place). Readers only see committed batches, and a batch id
-    already recorded is skipped, so rerunning it changes nothing.
+    the batch is recorded by a new state file ``<root>/state/<n>.json``
+    listing every committed batch; readers take the highest-numbered one,
+    so nothing is ever deleted and a stop between steps leaves the last
+    complete state in force. Readers only see committed batches, and a batch
+    id already recorded is skipped, so rerunning it changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -65,15 +67,20 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     @property
-    def _state_path(self) -> str:
-        return f"{self.root}/state.json"
+    def _state_dir(self) -> str:
+        return f"{self.root}/state"
 
     def state(self) -> dict:
         import json
 
-        if not path_exists(self.spark, self._state_path):
+        if not path_exists(self.spark, self._state_dir):
             return {"batches": {}}
-        return json.loads(read_marker(self.spark, self._state_path))
+        fs, folder = _fs(self.spark, self._state_dir)
+        names = [str(s.getPath().getName()) for s in fs.listStatus(folder)]
+        numbers = [int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[: -len(".json")].isdigit()]
+        if not numbers:
+            return {"batches": {}}
+        return json.loads(read_marker(self.spark, f"{self._state_dir}/{max(numbers)}.json"))
 
     def applied(self, batch_id: str) -> bool:
         return batch_id in self.state()["batches"]
@@ -101,14 +108,13 @@ class BatchLog:
         return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("inc").isin(numbers))
 
     def commit(self, batch_id: str, number: int) -> None:
+        """Record ``batch_id`` as committed under ``number`` in a new state file."""
         import json
 
         state = self.state()
         state["batches"][batch_id] = number
-        tmp = f"{self._state_path}.tmp"
-        write_marker(self.spark, tmp, json.dumps(state))
-        fs, src = _fs(self.spark, tmp)
-        _, dst = _fs(self.spark, self._state_path)
-        if fs.exists(dst):
-            fs.delete(dst, False)
-        fs.rename(src, dst)
+        final = f"{self._state_dir}/{number}.json"
+        write_marker(self.spark, f"{final}.tmp", json.dumps(state))
+        fs, tmp = _fs(self.spark, f"{final}.tmp")
+        _, dst = _fs(self.spark, final)
+        fs.rename(tmp, dst)

@@ -106,7 +106,7 @@ def read_sensor_lines_for_aircraft(lines: DataFrame, aircraftid: str) -> DataFra
     return accepted_lines(lines).where(aircraft_from_path("file_path") == F.lit(aircraftid))
 
 
-# Reference statements (DuckDB) of the scans; see functions.parsing.
+# DuckDB statements of the scans; see functions.parsing.
 SENSOR_FILE_SCAN_SQL = f"""
 SELECT file_path, aircraftid, timeid, series, value FROM ({PARSED_LINES_SQL})
 """

@@ -104,7 +104,7 @@ def closed_days(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path)
 
 
-# Reference statement (DuckDB) of the same result as a batch query.
+# DuckDB statement of the same result as a batch query.
 DAILY_SENSOR_AVG_WATERMARKED_SQL = f"""
 WITH parsed AS ({PARSED_LINES_SQL})
 SELECT aircraftid, timeid, count(*) AS lines, avg(value) AS avg_sensor_val

@@ -61,7 +61,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, dataset):
+def test_job_matches_duckdb_statement(spark, name, dataset):
     job, sql = CASES[name]
     d = data_dir(dataset)
     assert_same_rows(job(spark, d), d, sql)
