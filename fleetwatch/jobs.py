@@ -19,6 +19,7 @@ from fleetwatch.functions.keys import split_side
 from fleetwatch.operators import analytics, features, labels, model, quality, scoring, sketches
 from fleetwatch.operators.ranking import binary_auc
 from fleetwatch.plans import chain
+from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.plans.prepare import build_training_set as _build
 from fleetwatch.plans.storage import is_complete, write_table
@@ -491,3 +492,26 @@ def utilization_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = incremental.month_windows(first_end, last)
     root = work_dir(spark, data_dir, "incremental/utilization_latest")
     return incremental.upsert_utilization(spark, root, util, windows)
+
+
+# DuckDB statement of the days lost by the feature join, per aircraft.
+FEATURE_JOIN_GAPS_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+s AS (SELECT DISTINCT aircraftid, timeid FROM parsed WHERE timeid IS NOT NULL),
+k AS (SELECT DISTINCT aircraftid, timeid FROM utilization)
+SELECT coalesce(s.aircraftid, k.aircraftid) AS aircraftid,
+       count(*) FILTER (WHERE s.aircraftid IS NULL) AS kpi_days_without_sensor,
+       count(*) FILTER (WHERE k.aircraftid IS NULL) AS sensor_days_without_kpi
+FROM s FULL OUTER JOIN k ON s.aircraftid = k.aircraftid AND s.timeid = k.timeid
+GROUP BY 1
+"""
+
+# DuckDB statement of the rule-label tree's output: the rule is representable
+# by a depth-5 tree, so every prediction equals the rule.
+RULE_LABEL_TREE_SQL = f"""
+SELECT aircraftid, timeid, rule, CAST(rule AS DOUBLE) AS prediction FROM (
+  SELECT aircraftid, timeid, CAST(delays >= 1 AND flightcycles >= 4 AS INTEGER) AS rule
+  FROM ({TRAINING_SET_SQL})
+  WHERE flighthours IS NOT NULL AND NOT isnan(flighthours) AND flightcycles IS NOT NULL AND delays IS NOT NULL
+    AND avg_sensor_val IS NOT NULL AND NOT isnan(avg_sensor_val))
+"""

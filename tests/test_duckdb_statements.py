@@ -27,6 +27,8 @@ CASES = {
     "train_validation_split": (jobs.train_validation_split, model.TRAIN_VALIDATION_SPLIT_SQL),
     "ml_frame": (jobs.ml_frame, model.ML_FRAME_SQL),
     "single_feature_auc": (jobs.single_feature_auc, jobs.SINGLE_FEATURE_AUC_SQL),
+    "feature_join_gaps": (jobs.feature_join_gaps, jobs.FEATURE_JOIN_GAPS_SQL),
+    "rule_label_tree": (jobs.rule_label_tree, jobs.RULE_LABEL_TREE_SQL),
     "sensor_file_inventory": (jobs.sensor_file_inventory, quality.SENSOR_FILE_INVENTORY_SQL),
     "sensor_line_quarantine": (jobs.sensor_line_quarantine, quality.SENSOR_LINE_QUARANTINE_SQL),
     "resent_sensor_files": (jobs.resent_sensor_files, quality.RESENT_SENSOR_FILES_SQL),
