@@ -12,4 +12,6 @@ end-to-end jobs live in ``fleetwatch.plans``.
 
 from fleetwatch.config import FEATURES, KEY, LabelRule, SplitRule, TreeParams
 
-__all__ = ["FEATURES", "KEY", "LabelRule", "SplitRule", "TreeParams"]
+__version__ = "0.1.0"
+
+__all__ = ["FEATURES", "KEY", "LabelRule", "SplitRule", "TreeParams", "__version__"]

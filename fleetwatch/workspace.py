@@ -37,7 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, data_dir: str, name: str = "") -> str:
-    """A folder for one data set's outputs, stable across runs of the same data."""
+    """A folder for one data set's outputs, stable across runs of the same data.
+
+    The library version is part of the path, so models, tables and stream
+    checkpoints written by one version are never resumed by another.
+    """
+    from fleetwatch import __version__
+
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = f"{checkpoint_root(spark)}/fleetwatch/{tag}"
+    base = f"{checkpoint_root(spark)}/fleetwatch/{__version__}/{tag}"
     return f"{base}/{name}" if name else base
