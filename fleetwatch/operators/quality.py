@@ -10,7 +10,7 @@ aircraft into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import KEY, LabelRule
@@ -144,20 +144,22 @@ def late_sensor_files(lines: DataFrame, min_days_late: int = 1) -> DataFrame:
 def utilization_quarantine(utilization: DataFrame) -> DataFrame:
     """Warehouse rows that would feed a wrong or missing feature, with the first reason.
 
-    The repeated-key test counts rows per aircraft-day in a window keyed by
-    the aircraft-day, which holds at most a few rows.
+    Rows per aircraft-day come from a partial aggregate joined back on the
+    key, so even a key copied a great many times is counted without
+    gathering its rows in one task.
     """
-    per_key = Window.partitionBy(*KEY)
+    copies = utilization.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_copies"))
     fractional = (F.col("flightcycles") != F.floor("flightcycles")) | (F.col("delays") != F.floor("delays"))
     reason = (
         F.when(F.col("flighthours").isNull(), F.lit("null_flighthours"))
         .when(F.col("flightcycles").isNull(), F.lit("null_flightcycles"))
         .when(F.col("delays").isNull(), F.lit("null_delays"))
         .when(fractional, F.lit("fractional_count"))
-        .when(F.count(F.lit(1)).over(per_key) > 1, F.lit("duplicate_key"))
+        .when(F.col("_copies") > 1, F.lit("duplicate_key"))
     )
     return (
-        utilization.select(*KEY, "loaded_at", reason.alias("reason"))
+        utilization.join(copies, list(KEY), "left")
+        .select(*KEY, "loaded_at", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

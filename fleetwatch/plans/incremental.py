@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import KEY, LabelRule
@@ -18,6 +18,7 @@ from fleetwatch.operators.features import daily_sensor_sums, kpi_projection
 from fleetwatch.operators.labels import horizon_expand, label_assign, qualifying_events
 from fleetwatch.plans.prepare import TRAINING_COLUMNS
 from fleetwatch.plans.storage import BatchLog
+from fleetwatch.streaming.sinks import latest_per_key
 
 UTILIZATION_COLUMNS = (
     "aircraftid",
@@ -153,8 +154,7 @@ class IncrementalTrainingSet:
         rows = self.log.read("training")
         if rows is None:
             return None
-        latest = F.max("inc").over(Window.partitionBy(*KEY))
-        return rows.withColumn("_latest", latest).where(F.col("inc") == F.col("_latest")).select(*TRAINING_COLUMNS)
+        return latest_per_key(rows, KEY, "inc").select(*TRAINING_COLUMNS)
 
 
 def refresh_training_set(

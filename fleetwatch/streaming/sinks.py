@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,9 +27,19 @@ class KeyedTable:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Rows of the latest batch for each key."""
-        rows = spark.read.parquet(self.root)
-        latest = F.max("batch").over(Window.partitionBy(*self.key))
-        return rows.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest")).drop("batch", "_latest")
+        return latest_per_key(spark.read.parquet(self.root), self.key, "batch")
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Rows whose ``version`` is the highest of their key; ``version`` is dropped.
+
+    The highest version per key is a partial aggregate joined back on the
+    key and version (null-safe, so null key parts match), which keeps a key
+    with very many rows from landing in one task.
+    """
+    latest = rows.groupBy(*key).agg(F.max(version).alias("_v"))
+    cond = [rows[k].eqNullSafe(latest[k]) for k in key] + [rows[version] == latest["_v"]]
+    return rows.join(latest, cond, "left_semi").drop(version)
 
 
 def run_until_done(writer, checkpoint: str, trigger: dict | None = None):
