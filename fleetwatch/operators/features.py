@@ -30,15 +30,17 @@ def daily_sensor_sums(lines: DataFrame) -> DataFrame:
     Sums and counts combine across increments and partitions, so the
     streaming and incremental jobs keep these and derive the mean.
     """
-    return (
-        sensor_projection(lines)
-        .groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count("value").alias("values"),
-            F.sum("value").alias("value_sum"),
-        )
-    )
+    return daily_sensor_sums_by(lines)
+
+
+def daily_sensor_sums_by(lines: DataFrame, *extra: str) -> DataFrame:
+    """:func:`daily_sensor_sums` grouped additionally by columns of ``lines`` such as an arrival window."""
+    parsed = parse_sensor_lines(accepted_lines(lines), keep=extra).select(*extra, *KEY, "value")
+    return parsed.groupBy(*extra, *KEY).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("value").alias("values"),
+        F.sum("value").alias("value_sum"),
+    ).select(*extra, *KEY, "lines", "values", "value_sum")
 
 
 def daily_sensor_avg(lines: DataFrame) -> DataFrame:

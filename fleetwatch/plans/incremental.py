@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import KEY, LabelRule
-from fleetwatch.operators.features import daily_sensor_sums, kpi_projection
+from fleetwatch.operators.features import daily_sensor_sums, daily_sensor_sums_by, kpi_projection
 from fleetwatch.operators.labels import horizon_expand, label_assign, qualifying_events
 from fleetwatch.plans.prepare import TRAINING_COLUMNS
 from fleetwatch.plans.storage import BatchLog
@@ -124,12 +124,24 @@ class IncrementalTrainingSet:
         self.rule = rule
         self.log = BatchLog(spark, root)
 
-    def apply(self, batch_id: str, lines: DataFrame, utilization: DataFrame, interruptions: DataFrame) -> None:
-        """Merge one increment of sensor lines, KPI rows and interruption records."""
+    def apply(
+        self,
+        batch_id: str,
+        lines: DataFrame | None,
+        utilization: DataFrame,
+        interruptions: DataFrame,
+        sensor_sums: DataFrame | None = None,
+    ) -> None:
+        """Merge one increment of sensor lines, KPI rows and interruption records.
+
+        ``sensor_sums`` may replace ``lines``: the increment's per-day sums
+        (as ``daily_sensor_sums`` gives them), already computed.
+        """
         if self.log.applied(batch_id):
             return
         n = self.log.next_number()
-        delta_sums = self.log.write("sums", n, daily_sensor_sums(lines))
+        delta = sensor_sums if sensor_sums is not None else daily_sensor_sums(lines)
+        delta_sums = self.log.write("sums", n, delta)
         new_kpis = self.log.write("kpis", n, kpi_projection(utilization))
         new_events = self.log.write("events", n, qualifying_events(interruptions, self.rule).select(*KEY))
 
@@ -157,6 +169,15 @@ class IncrementalTrainingSet:
         return latest_per_key(rows, KEY, "inc").select(*TRAINING_COLUMNS)
 
 
+def window_number(column: str, windows: list[tuple[dt.datetime | None, dt.datetime | None]]) -> Column:
+    """Index of the arrival window holding ``column`` (windows in order, contiguous)."""
+    number = F.lit(len(windows) - 1)
+    for i in reversed(range(len(windows) - 1)):
+        end = windows[i][1]
+        number = F.when(F.col(column) < F.lit(end).cast("timestamp_ntz"), F.lit(i)).otherwise(number)
+    return number
+
+
 def refresh_training_set(
     spark: SparkSession,
     root: str,
@@ -166,15 +187,31 @@ def refresh_training_set(
     windows: list[tuple[dt.datetime | None, dt.datetime | None]],
     rule: LabelRule = LabelRule(),
 ) -> DataFrame:
-    """Apply each arrival window in turn and return the stored training set."""
+    """Apply each arrival window in turn and return the stored training set.
+
+    When several windows are replayed at once, the per-day sensor sums of
+    all of them come from one pass over the lines, grouped by window and
+    aircraft-day and stored under ``root``; each increment then reads its own
+    window's sums. A single window reads only its own lines.
+    """
     store = IncrementalTrainingSet(spark, root, rule)
-    for window in windows:
-        start, end = window
+    pending = [i for i, w in enumerate(windows) if not store.log.applied(window_id(w))]
+    sums_path = f"{root}/replay_sums"
+    if len(pending) > 1:
+        numbered = lines.withColumn("_window", window_number("landed_at", windows))
+        by_window = daily_sensor_sums_by(numbered, "_window").where(F.col("_window").isin(pending))
+        by_window.write.mode("overwrite").partitionBy("_window").parquet(sums_path)
+    for i in pending:
+        start, end = windows[i]
+        sums = None
+        if len(pending) > 1:
+            sums = spark.read.parquet(sums_path).where(F.col("_window") == i).drop("_window")
         store.apply(
-            window_id(window),
+            window_id(windows[i]),
             arrived(lines, "landed_at", start, end),
             arrived(utilization, "loaded_at", start, end),
             arrived(interruptions, "reported_at", start, end),
+            sensor_sums=sums,
         )
     return store.current()
 

@@ -65,12 +65,19 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._state: dict | None = None
 
     @property
     def _state_dir(self) -> str:
         return f"{self.root}/state"
 
     def state(self) -> dict:
+        """The committed state; read once per instance, then kept in step by :meth:`commit`."""
+        if self._state is None:
+            self._state = self._read_state()
+        return self._state
+
+    def _read_state(self) -> dict:
         import json
 
         if not path_exists(self.spark, self._state_dir):
@@ -111,10 +118,10 @@ class BatchLog:
         """Record ``batch_id`` as committed under ``number`` in a new state file."""
         import json
 
-        state = self.state()
-        state["batches"][batch_id] = number
+        state = {"batches": {**self.state()["batches"], batch_id: number}}
         final = f"{self._state_dir}/{number}.json"
         write_marker(self.spark, f"{final}.tmp", json.dumps(state))
         fs, tmp = _fs(self.spark, f"{final}.tmp")
         _, dst = _fs(self.spark, final)
         fs.rename(tmp, dst)
+        self._state = state
