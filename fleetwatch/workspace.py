@@ -16,34 +16,50 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up when the session has none.
+    """The shared folder jobs write under: the session's ``spark.checkpoint.dir``.
 
-    Only a local session gets a folder of its own; a cluster session
-    without one is an error, as a machine-local folder would not be seen by
-    the executors.
+    The configured folder is used as it is, so a restarted application finds
+    what an earlier one wrote (stream checkpoints, finished stages). A
+    session without the setting falls back to the folder already given to
+    ``SparkContext.setCheckpointDir``; a local session with neither gets a
+    fresh folder of its own. A cluster session with neither is an error, as
+    a machine-local folder would not be seen by the executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="fleetwatch-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwatch-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def code_tag() -> str:
+    """The library version plus a digest of its source files."""
+    from fleetwatch import __version__
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode() + fh.read())
+    return f"{__version__}-{digest.hexdigest()[:10]}"
 
 
 def work_dir(spark: SparkSession, data_dir: str, name: str = "") -> str:
-    """A folder for one data set's outputs, stable across runs of the same data.
+    """A folder for one data set's outputs, stable across runs of the same data and code.
 
-    The library version is part of the path, so models, tables and stream
-    checkpoints written by one version are never resumed by another.
+    The code tag is part of the path, so models, tables and stream
+    checkpoints written by one build of the library are never resumed by
+    another.
     """
-    from fleetwatch import __version__
-
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = f"{checkpoint_root(spark)}/fleetwatch/{__version__}/{tag}"
+    base = f"{checkpoint_root(spark)}/fleetwatch/{code_tag()}/{tag}"
     return f"{base}/{name}" if name else base
