@@ -10,6 +10,8 @@ arguments with defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,16 @@ from fleetwatch.config import FEATURES, KEY, LabelRule, SplitRule, TreeParams
 from fleetwatch.functions.keys import split_side
 from fleetwatch.operators import analytics, features, labels, model, quality, scoring, sketches
 from fleetwatch.operators.ranking import binary_auc
-from fleetwatch.plans import chain
+from fleetwatch.plans import chain, incremental
 from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.plans.prepare import build_training_set as _build
 from fleetwatch.plans.storage import is_complete, write_table
+from fleetwatch.plans.train import compare_holdouts
 from fleetwatch.plans.train import train_and_validate as _train
+from fleetwatch.plans.tuning import tune_depth
 from fleetwatch.sources.sensors import (
+    accepted_lines,
     parse_sensor_lines,
     read_sensor_lines_for_aircraft,
     require_accepted_files,
@@ -134,8 +139,6 @@ def sensor_day_readings(spark: SparkSession, data_dir: str, day: str = DEFAULT_D
 def sensor_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     require_accepted_files(lines)
-    from fleetwatch.sources.sensors import accepted_lines
-
     return parse_sensor_lines(accepted_lines(lines))
 
 
@@ -382,14 +385,10 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUCs with aircraft-days held out against whole aircraft held out."""
-    from fleetwatch.plans.train import compare_holdouts
-
     return compare_holdouts(_stored_training(spark, data_dir))
 
 
 def tree_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetwatch.plans.tuning import tune_depth
-
     rows = model.model_rows(_stored_training(spark, data_dir))
     train, _ = model.split_sides(rows)
     return tune_depth(train)
@@ -468,10 +467,6 @@ INCREMENTAL_START = "2024-07-01T00:00:00"
 
 def refresh_training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from data arrived before July 2024, then merge each later month."""
-    import datetime as dt
-
-    from fleetwatch.plans import incremental
-
     lines, util, intr = _lines(spark, data_dir), _util(spark, data_dir), _intr(spark, data_dir)
     last = incremental.last_arrival((lines, "landed_at"), (util, "loaded_at"), (intr, "reported_at"))
     windows = incremental.month_windows(dt.datetime.fromisoformat(INCREMENTAL_START), last)
@@ -481,13 +476,9 @@ def refresh_training_set_incremental(spark: SparkSession, data_dir: str) -> Data
 
 def utilization_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the warehouse loads month by month of load time into one current row per key."""
-    from fleetwatch.plans import incremental
-
     util = _util(spark, data_dir)
-    first = util.select(F.min("loaded_at")).first()[0]
-    last = util.select(F.max("loaded_at")).first()[0]
-    import datetime as dt
-
+    bounds = util.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    first, last = bounds[0], bounds[1]
     first_end = dt.datetime(first.year + (first.month == 12), first.month % 12 + 1, 1)
     windows = incremental.month_windows(first_end, last)
     root = work_dir(spark, data_dir, "incremental/utilization_latest")
