@@ -118,3 +118,34 @@ def test_save_load_agree(spark, d):
     df = jobs.model_save_load(spark, d)
     assert df.where(F.col("prediction_fitted") != F.col("prediction_loaded")).count() == 0
     assert df.count() == jobs.training_rows(spark, d).where(complete_features()).count()
+
+
+def test_score_request_statuses_and_rows(spark, d):
+    from fleetwatch.functions.parsing import PARSED_LINES_SQL
+
+    scored = jobs.score_requests(spark, d)
+    _, expected = duckdb_rows(
+        d,
+        f"""WITH parsed AS ({PARSED_LINES_SQL}),
+            daily AS (SELECT aircraftid, timeid, avg(value) AS m FROM parsed GROUP BY 1, 2)
+            SELECT r.request_id,
+                   CASE WHEN d.aircraftid IS NULL THEN 'no_sensor_data'
+                        WHEN u.aircraftid IS NULL THEN 'no_utilization_data'
+                        WHEN u.flighthours IS NULL OR isnan(u.flighthours) OR u.flightcycles IS NULL
+                             OR u.delays IS NULL OR d.m IS NULL OR isnan(d.m) THEN 'invalid_features'
+                        ELSE 'ok' END
+            FROM scoring_requests r
+            LEFT JOIN daily d ON d.aircraftid = r.aircraftid AND d.timeid = r.timeid
+            LEFT JOIN utilization u ON u.aircraftid = r.aircraftid AND u.timeid = r.timeid""",
+    )
+    got = sorted((r.request_id, r.status) for r in scored.collect())
+    assert got == sorted(expected)
+    assert scored.where((F.col("status") == "ok") != F.col("prediction").isNotNull()).count() == 0
+    verdict_ok = F.when(F.col("prediction") != 0, "maintenance_expected").otherwise("no_maintenance_expected")
+    assert scored.where(F.col("prediction").isNotNull() & (F.col("verdict") != verdict_ok)).count() == 0
+
+
+def test_scored_tables_keep_feature_types(spark, d):
+    types = dict(jobs.risk_history_backfill(spark, d).dtypes)
+    assert types["flightcycles"] == "int" and types["delays"] == "int" and types["flighthours"] == "double"
+    assert dict(jobs.decision_tree_predict(spark, d).dtypes)["num_label"] == "int"
