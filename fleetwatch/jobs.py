@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch import tables
-from fleetwatch.config import FEATURES, KEY, LabelRule, SplitRule, TreeParams
+from fleetwatch.config import FEATURES, KEY, SplitRule
 from fleetwatch.functions.keys import split_side
+from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.operators import analytics, features, labels, model, quality, scoring, sketches
 from fleetwatch.operators.ranking import binary_auc
 from fleetwatch.plans import chain, incremental
-from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.plans.prepare import build_training_set as _build
 from fleetwatch.plans.storage import is_complete, write_table

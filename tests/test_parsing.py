@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetwatch.functions.keys import split_side
 from fleetwatch.functions.parsing import aircraft_from_path, file_name, is_accepted_file, parse_day, parse_value, truncate_to_int
