@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch import tables
-from fleetwatch.config import FEATURES, KEY, SplitRule
+from fleetwatch.config import FEATURES, KEY, LabelRule, SplitRule
 from fleetwatch.functions.keys import split_side
 from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.operators import analytics, features, labels, model, quality, scoring, sketches
@@ -506,3 +506,140 @@ SELECT aircraftid, timeid, rule, CAST(rule AS DOUBLE) AS prediction FROM (
   WHERE flighthours IS NOT NULL AND NOT isnan(flighthours) AND flightcycles IS NOT NULL AND delays IS NOT NULL
     AND avg_sensor_val IS NOT NULL AND NOT isnan(avg_sensor_val))
 """
+
+
+# ---- single operators ------------------------------------------------------
+# Each building block of the prepare, train and score jobs, run on its own
+# over the whole tables, for inspection and for testing the blocks one by one.
+
+
+def sensor_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted sensor lines as ``aircraftid, timeid, value`` (series dropped)."""
+    return features.sensor_projection(_lines(spark, data_dir))
+
+
+def sensor_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed lines of all files, duplicates kept: one multi-file scan."""
+    return _lines(spark, data_dir).select("file_path", "date", "series", "value")
+
+
+def kpi_integer_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utilization KPIs with cycles and delays truncated to int."""
+    return features.kpi_projection(_util(spark, data_dir))
+
+
+def subsystem_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interruptions of the label's subsystem, compared as text; the subsystem column dropped."""
+    intr = _intr(spark, data_dir)
+    return intr.where(F.col("subsystem") == F.lit(LabelRule().subsystem)).drop("subsystem")
+
+
+def unscheduled_kind_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interruptions of the unscheduled kinds (case-sensitive; null kinds drop out)."""
+    return _intr(spark, data_dir).where(F.col("kind").isin(list(LabelRule().kinds)))
+
+
+def event_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying events keyed by aircraft and day of start."""
+    return labels.qualifying_events(_intr(spark, data_dir)).select("aircraftid", "timeid", "kind")
+
+
+def horizon_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each qualifying event on its own day and the seven before, repeats kept."""
+    return labels.horizon_expand(labels.qualifying_events(_intr(spark, data_dir)))
+
+
+def horizon_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct covered aircraft-days: the side of the label join."""
+    return labels.horizon_keys(_intr(spark, data_dir))
+
+
+def feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs inner-joined with daily means on the aircraft-day key."""
+    return features.feature_join(features.kpi_projection(_util(spark, data_dir)), features.daily_sensor_avg(_lines(spark, data_dir)))
+
+
+def label_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row, marked ``covered`` when a qualifying event lies in its horizon."""
+    feats = features.aircraft_day_features(_lines(spark, data_dir), _util(spark, data_dir))
+    marked = labels.horizon_keys(_intr(spark, data_dir)).withColumn("covered", F.lit(True))
+    return feats.join(marked, list(KEY), "left").withColumn("covered", F.coalesce("covered", F.lit(False)))
+
+
+def label_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with their Maintenance / NonMaintenance label."""
+    return training_rows(spark, data_dir)
+
+
+def training_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported columns: four features and the label, key dropped."""
+    return training_rows(spark, data_dir).select("flighthours", "flightcycles", "delays", "avg_sensor_val", "label")
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with ``num_label``: 1 for exactly Maintenance, else 0."""
+    return training_rows(spark, data_dir).withColumn("num_label", labels.label_encode())
+
+
+def sort_by_aircraft_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set in key order, nulls first."""
+    return training_set_sorted(spark, data_dir)
+
+
+def sensor_day_filter(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Parsed readings of one day typed as text."""
+    return sensor_day_readings(spark, data_dir, day).select("aircraftid", "timeid", "value")
+
+
+def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's assembled input vector per complete training row, shown as an array."""
+    from pyspark.ml.functions import vector_to_array
+
+    rows = model.model_rows(training_rows(spark, data_dir))
+    assembled = model.tree_pipeline().getStages()[0].transform(rows)
+    return assembled.select(*KEY, vector_to_array("features_vec").alias("features"), model.LABEL_COL)
+
+
+def prediction_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation rows with the saved tree's class and the verdict it implies."""
+    return _scored_validation(spark, data_dir).select(*KEY, "prediction").withColumn("verdict", scoring.verdict())
+
+
+def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of the saved tree on the validation side, ranked by probability."""
+    return model.evaluate(_scored_validation(spark, data_dir)).select("auc_roc")
+
+
+def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall AUC of the saved tree on the validation side, ranked by probability."""
+    return model.evaluate(_scored_validation(spark, data_dir)).select("auc_pr")
+
+
+def training_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepare job's CSV export read back by position with the fixed schema."""
+    path = f"{work_dir(spark, data_dir, 'prepare')}/training_csv"
+    if not is_complete(spark, path):
+        build_training_set(spark, data_dir)
+    return read_training_csv(spark, path)
+
+
+# DuckDB statements of the single operators that plain SQL states.
+SENSOR_PROJECTION_SQL = f"SELECT aircraftid, timeid, value FROM ({PARSED_LINES_SQL})"
+SENSOR_UNION_SQL = "SELECT file_path, date, series, value FROM sensor_readings"
+SUBSYSTEM_FILTER_SQL = "SELECT * EXCLUDE (subsystem) FROM interruptions WHERE subsystem = '3453'"
+UNSCHEDULED_KIND_FILTER_SQL = "SELECT * FROM interruptions WHERE kind IN ('Safety', 'Delay', 'AircraftOnGround')"
+EVENT_DAY_KEY_SQL = """
+SELECT aircraftregistration AS aircraftid, CAST(starttime AS DATE) AS timeid, kind FROM interruptions
+WHERE starttime IS NOT NULL AND subsystem = '3453' AND kind IN ('Safety', 'Delay', 'AircraftOnGround')
+"""
+HORIZON_EXPAND_SQL = f"""
+SELECT aircraftid, CAST(timeid - CAST(k AS INTEGER) AS DATE) AS timeid FROM ({EVENT_DAY_KEY_SQL}), range(0, 8) AS r(k)
+"""
+HORIZON_DEDUP_SQL = f"SELECT DISTINCT aircraftid, timeid FROM ({HORIZON_EXPAND_SQL})"
+TRAINING_PROJECTION_SQL = f"SELECT flighthours, flightcycles, delays, avg_sensor_val, label FROM ({TRAINING_SET_SQL})"
+LABEL_ENCODE_SQL = f"SELECT *, CASE WHEN label = 'Maintenance' THEN 1 ELSE 0 END AS num_label FROM ({TRAINING_SET_SQL})"
+LABEL_OUTER_JOIN_SQL = f"""
+SELECT aircraftid, timeid, flighthours, flightcycles, delays, avg_sensor_val, label = 'Maintenance' AS covered
+FROM ({TRAINING_SET_SQL})
+"""
+SENSOR_DAY_FILTER_SQL = f"SELECT aircraftid, timeid, value FROM ({PARSED_LINES_SQL}) WHERE timeid = DATE '2024-06-14'"

@@ -29,6 +29,21 @@ CASES = {
     "single_feature_auc": (jobs.single_feature_auc, jobs.SINGLE_FEATURE_AUC_SQL),
     "feature_join_gaps": (jobs.feature_join_gaps, jobs.FEATURE_JOIN_GAPS_SQL),
     "rule_label_tree": (jobs.rule_label_tree, jobs.RULE_LABEL_TREE_SQL),
+    "sensor_projection": (jobs.sensor_projection, jobs.SENSOR_PROJECTION_SQL),
+    "sensor_union": (jobs.sensor_union, jobs.SENSOR_UNION_SQL),
+    "subsystem_filter": (jobs.subsystem_filter, jobs.SUBSYSTEM_FILTER_SQL),
+    "unscheduled_kind_filter": (jobs.unscheduled_kind_filter, jobs.UNSCHEDULED_KIND_FILTER_SQL),
+    "event_day_key": (jobs.event_day_key, jobs.EVENT_DAY_KEY_SQL),
+    "horizon_expand": (jobs.horizon_expand, jobs.HORIZON_EXPAND_SQL),
+    "horizon_dedup": (jobs.horizon_dedup, jobs.HORIZON_DEDUP_SQL),
+    "training_projection": (jobs.training_projection, jobs.TRAINING_PROJECTION_SQL),
+    "label_encode": (jobs.label_encode, jobs.LABEL_ENCODE_SQL),
+    "label_outer_join": (jobs.label_outer_join, jobs.LABEL_OUTER_JOIN_SQL),
+    "sensor_day_filter": (jobs.sensor_day_filter, jobs.SENSOR_DAY_FILTER_SQL),
+    "kpi_integer_cast": (jobs.kpi_integer_cast, features.UTILIZATION_KPIS_SQL),
+    "feature_join": (jobs.feature_join, features.AIRCRAFT_DAY_FEATURES_SQL),
+    "label_assign": (jobs.label_assign, prepare.TRAINING_SET_SQL),
+    "training_csv_scan": (jobs.training_csv_scan, prepare.TRAINING_SET_CSV_ROUNDTRIP_SQL),
     "sensor_file_inventory": (jobs.sensor_file_inventory, quality.SENSOR_FILE_INVENTORY_SQL),
     "sensor_line_quarantine": (jobs.sensor_line_quarantine, quality.SENSOR_LINE_QUARANTINE_SQL),
     "resent_sensor_files": (jobs.resent_sensor_files, quality.RESENT_SENSOR_FILES_SQL),

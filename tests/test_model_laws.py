@@ -149,3 +149,15 @@ def test_scored_tables_keep_feature_types(spark, d):
     types = dict(jobs.risk_history_backfill(spark, d).dtypes)
     assert types["flightcycles"] == "int" and types["delays"] == "int" and types["flighthours"] == "double"
     assert dict(jobs.decision_tree_predict(spark, d).dtypes)["num_label"] == "int"
+
+
+def test_single_operators_agree_with_the_jobs(spark, d, metrics):
+    vec = {(r.aircraftid, r.timeid): list(r.features) for r in jobs.feature_vector(spark, d).collect()}
+    frame = {(r.aircraftid, r.timeid): list(r.features) for r in jobs.ml_frame(spark, d).collect()}
+    assert vec == frame
+    assert math.isclose(jobs.area_under_roc(spark, d).first().auc_roc, metrics.auc_roc)
+    assert math.isclose(jobs.area_under_pr(spark, d).first().auc_pr, metrics.auc_pr)
+    verdicts = jobs.prediction_verdict(spark, d)
+    assert verdicts.count() == metrics.validation_rows
+    expect = F.when(F.col("prediction") != 0, "maintenance_expected").otherwise("no_maintenance_expected")
+    assert verdicts.where(F.col("verdict") != expect).count() == 0
