@@ -6,6 +6,9 @@ codegen and never call back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +71,13 @@ def parse_value(text: str | Column = "value") -> Column:
     return F.when(c.rlike(VALUE_PATTERN), c.try_cast("double"))
 
 
+def validate_day_text(text: str) -> dt.date:
+    """A day typed as 'YYYY-MM-DD'; anything else raises ValueError before a job starts."""
+    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        raise ValueError(f"day must be written YYYY-MM-DD, got {text!r}")
+    return dt.date.fromisoformat(text)
+
+
 def truncate_to_int(c: str | Column) -> Column:
     """Cast a count to int, truncating toward zero (2.9 gives 2); null stays null."""
     return _col(c).cast("int")

@@ -8,7 +8,6 @@ of the time span into its task.
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetwatch.config import FEATURES, KEY, NEGATIVE_LABEL, POSITIVE_LABEL, LabelRule
 from fleetwatch.functions.keys import month_text
 from fleetwatch.functions.parsing import truncate_to_int
-from fleetwatch.functions.parsing import PARSED_LINES_SQL
+from fleetwatch.functions.parsing import PARSED_LINES_SQL, validate_day_text
 from fleetwatch.operators.features import (
     AIRCRAFT_DAY_FEATURES_SQL,
     DAILY_SENSOR_AVG_SQL,
@@ -400,15 +399,6 @@ def late_label_flips(training: DataFrame, interruptions: DataFrame, rule: LabelR
     )
 
 
-def validate_day_text(text: str) -> date:
-    """Parse a day typed as 'YYYY-MM-DD'; anything else raises ValueError."""
-    import re
-
-    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
-        raise ValueError(f"day must be written YYYY-MM-DD, got {text!r}")
-    return date.fromisoformat(text)
-
-
 def sensor_day_readings(lines: DataFrame, day_text: str) -> DataFrame:
     """Readings of accepted files on one day, the day given as typed text.
 

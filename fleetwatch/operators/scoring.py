@@ -21,7 +21,7 @@ from fleetwatch.config import (
     VERDICT_NONE,
 )
 from fleetwatch.functions.keys import month_text
-from fleetwatch.functions.parsing import PARSED_LINES_SQL
+from fleetwatch.functions.parsing import PARSED_LINES_SQL, validate_day_text
 from fleetwatch.operators.features import daily_sensor_avg, kpi_point_lookup, kpi_projection, sensor_projection
 from fleetwatch.operators.model import LABEL_COL, complete_features, predict
 from fleetwatch.sources.sensors import read_sensor_lines_for_aircraft
@@ -133,8 +133,6 @@ def predict_aircraft_day(model: PipelineModel, lines: DataFrame, utilization: Da
     failure cause at once: no daily mean, no KPI row, several KPI rows, or a
     null or NaN feature. At most three rows of that one key reach the driver.
     """
-    from fleetwatch.operators.analytics import validate_day_text
-
     the_day = validate_day_text(day)
     own = read_sensor_lines_for_aircraft(lines, aircraftid).where(F.col("date").startswith(day))
     daily = daily_sensor_avg(own).where(F.col("timeid") == F.lit(the_day)).withColumn("_sensed", F.lit(True))
@@ -163,14 +161,7 @@ def complete_feature_rows(features: DataFrame) -> DataFrame:
 
 def score_feature_rows(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Complete feature rows with the tree's prediction and verdict, features as given."""
-    rows = complete_feature_rows(features)
-    staged = rows.select(*rows.columns, *[F.col(f).cast("double").alias(f"_x_{f}") for f in FEATURES])
-    for f in FEATURES:
-        staged = staged.withColumnRenamed(f, f"_orig_{f}").withColumnRenamed(f"_x_{f}", f)
-    scored = predict(model, staged)
-    for f in FEATURES:
-        scored = scored.drop(f).withColumnRenamed(f"_orig_{f}", f)
-    return scored.withColumn("verdict", verdict())
+    return predict(model, complete_feature_rows(features)).withColumn("verdict", verdict())
 
 
 def risk_history_backfill(model: PipelineModel, features: DataFrame) -> DataFrame:

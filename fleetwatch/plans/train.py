@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.config import SplitRule, TreeParams
-from fleetwatch.functions.keys import train_side
+from fleetwatch.functions.keys import aircraft_train_side, train_side
 from fleetwatch.operators.model import (
     LABEL_COL,
     complete_features,
@@ -79,8 +79,6 @@ def compare_holdouts(
     validation side lacks a class). ``training`` should be a stored table,
     as each fit reads it several times.
     """
-    from fleetwatch.functions.keys import aircraft_train_side
-
     rows = model_rows(training)
     results = []
     for name, side in (("aircraft_day", train_side(split)), ("aircraft", aircraft_train_side(split))):
