@@ -11,6 +11,8 @@ on files straight from the landing area or on a table they were loaded into.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +38,20 @@ def read_sensor_files(
     root: str,
     pattern: str = "*" + ACCEPTED_SUFFIX,
     recursive: bool = False,
+    landed_after: datetime | None = None,
+    landed_before: datetime | None = None,
 ) -> DataFrame:
     """Read every ``;``-separated sensor CSV under ``root`` as one scan.
 
     The header is skipped and the three-column schema applies by position,
     whatever the header says. ``pattern`` filters file names (default
     ``*csv``: no dot, case-sensitive), so ``.CSV`` and ``.csv.tmp`` files are
-    never read. The landing time is the file's modification time. A single
-    multi-path scan keeps the plan the same size whatever the file count and
-    lets Spark pack small files into tasks.
+    never read. The landing time is the file's modification time;
+    ``landed_after`` and ``landed_before`` keep files landed in that interval
+    (both ends excluded) and are applied while listing, so an incremental
+    run never opens older files. A single multi-path scan keeps the plan the
+    same size whatever the file count and lets Spark pack small files into
+    tasks.
     """
     reader = (
         spark.read.schema(SENSOR_FILE_SCHEMA)
@@ -55,6 +62,10 @@ def read_sensor_files(
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", recursive)
     )
+    if landed_after is not None:
+        reader = reader.option("modifiedAfter", landed_after.strftime("%Y-%m-%dT%H:%M:%S"))
+    if landed_before is not None:
+        reader = reader.option("modifiedBefore", landed_before.strftime("%Y-%m-%dT%H:%M:%S"))
     df = reader.csv(root)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),

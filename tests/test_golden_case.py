@@ -173,3 +173,21 @@ def test_single_key_failures_name_their_cause(spark, golden, scratch_dir):
         predict_aircraft_day(model, lines, doubled, "XY-AAA", "2024-01-03")
     with pytest.raises(ValueError):
         predict_aircraft_day(model, lines, util, "XY-AAA", "03/01/2024")
+
+
+def test_landing_window_prunes_files(spark, scratch_dir):
+    import datetime as dt
+    import time
+
+    root = os.path.join(scratch_dir, "landing")
+    _write_files(root)
+    stamps = {"f001-XY-AAA.csv": "2024-01-05T00:00:00", "f002-XY-AAA.csv": "2024-01-20T00:00:00",
+              "f003-XY-AAB.csv": "2024-03-01T00:00:00"}
+    for name, stamp in stamps.items():
+        t = time.mktime(time.strptime(stamp, "%Y-%m-%dT%H:%M:%S"))
+        os.utime(os.path.join(root, name), (t, t))
+    window = read_sensor_files(
+        spark, root, landed_after=dt.datetime(2024, 1, 10), landed_before=dt.datetime(2024, 2, 1)
+    )
+    names = {r.file_path.rsplit("/", 1)[-1] for r in window.select("file_path").distinct().collect()}
+    assert names == {"f002-XY-AAA.csv"}
