@@ -54,3 +54,31 @@ LAZY_JOBS = [
 def test_no_cartesian_or_nested_loop_join(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def _scan_files_read(df) -> int:
+    df.collect()
+    stack, total = [df._jdf.queryExecution().executedPlan()], 0
+    while stack:
+        node = stack.pop()
+        if "Scan" in node.nodeName():
+            metrics = node.metrics()
+            if metrics.contains("numFiles"):
+                total += metrics.apply("numFiles").value()
+        children = node.children()
+        stack += [children.apply(i) for i in range(children.size())]
+    return total
+
+
+def test_single_aircraft_scan_opens_only_its_files(spark, scratch_dir):
+    import os
+
+    from fleetwatch.sources.sensors import read_sensor_files, read_sensor_lines_for_aircraft
+
+    # Three made-up sensor files of three aircraft.
+    for name, value in (("a-XY-AAA.csv", 1), ("b-XY-AAB.csv", 2), ("c-XY-AAC.csv", 3)):
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write(f"date;series;value\n2024-01-01 08:00:00;s1;{value}\n")
+    lines = read_sensor_lines_for_aircraft(read_sensor_files(spark, scratch_dir), "XY-AAB")
+    assert _scan_files_read(lines) == 1
+    assert [r.value for r in lines.collect()] == ["2"]
