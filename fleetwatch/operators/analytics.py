@@ -509,7 +509,8 @@ AIRCRAFT_MONTHLY_UTILIZATION_SQL = """
 WITH g AS (
   SELECT aircraftid, strftime(timeid, '%Y-%m') AS month, count(DISTINCT timeid) AS days,
          sum(flighthours) AS flighthours,
-         sum(CAST(trunc(flightcycles) AS BIGINT)) AS flightcycles, sum(CAST(trunc(delays) AS BIGINT)) AS delays
+         CAST(sum(CAST(trunc(flightcycles) AS BIGINT)) AS BIGINT) AS flightcycles,
+         CAST(sum(CAST(trunc(delays) AS BIGINT)) AS BIGINT) AS delays
   FROM utilization GROUP BY 1, 2)
 SELECT *, CASE WHEN flightcycles <> 0 THEN flighthours / flightcycles END AS hours_per_cycle FROM g
 """
@@ -525,7 +526,7 @@ SENSOR_ROLLING_MEAN_7D_SQL = f"""
 WITH parsed AS ({PARSED_LINES_SQL}),
 d AS (SELECT aircraftid, timeid, count(value) AS n, sum(value) AS s FROM parsed
       WHERE timeid IS NOT NULL GROUP BY 1, 2)
-SELECT a.aircraftid, a.timeid, sum(b.n) AS readings_7d,
+SELECT a.aircraftid, a.timeid, CAST(sum(b.n) AS BIGINT) AS readings_7d,
        CASE WHEN sum(b.n) > 0 THEN sum(b.s) / sum(b.n) END AS mean_7d
 FROM d a JOIN d b ON b.aircraftid = a.aircraftid AND b.timeid BETWEEN a.timeid - 6 AND a.timeid
 GROUP BY a.aircraftid, a.timeid
@@ -534,7 +535,8 @@ GROUP BY a.aircraftid, a.timeid
 KPI_ROLLING_SUMS_7D_SQL = """
 WITH k AS (SELECT DISTINCT aircraftid, timeid FROM utilization)
 SELECT k.aircraftid, k.timeid, sum(u.flighthours) AS hours_7d,
-       sum(CAST(trunc(u.flightcycles) AS BIGINT)) AS cycles_7d, sum(CAST(trunc(u.delays) AS BIGINT)) AS delays_7d
+       CAST(sum(CAST(trunc(u.flightcycles) AS BIGINT)) AS BIGINT) AS cycles_7d,
+       CAST(sum(CAST(trunc(u.delays) AS BIGINT)) AS BIGINT) AS delays_7d
 FROM k JOIN utilization u ON u.aircraftid = k.aircraftid AND u.timeid BETWEEN k.timeid - 6 AND k.timeid
 GROUP BY k.aircraftid, k.timeid
 """
