@@ -1,12 +1,15 @@
 """The labelled training set maintained from three streams.
 
 Sensor lines, utilization loads and interruption records are reshaped to
-one common row per aircraft-day contribution and unioned into a single
-stream. One stateful aggregation per aircraft-day keeps the line count,
-readable-value count and sum, the KPI rows received and the number of
-covering qualifying events. Every micro-batch rebuilds the training rows of
-the days it changed, and the sink replaces those days' rows. The state is
-keyed by aircraft-day, so a hot aircraft spreads over all tasks.
+one common row per contribution and unioned into a single stream. One
+stateful aggregation keeps, per aircraft-day, the line count, readable-value
+count and sum and the number of covering qualifying events (the group with
+no KPI values), and per aircraft-day and distinct KPI values the number of
+copies of that KPI row. Exact copies therefore share one small state row,
+however many arrive. Each micro-batch writes the groups it changed to a
+keyed table; the training set is read from it by joining each day's sensor
+group with its KPI groups and repeating each KPI row by its copy count. The
+state is keyed by aircraft-day, so a hot aircraft spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -42,30 +45,34 @@ def _contributions(lines: DataFrame, utilization: DataFrame, interruptions: Data
 
 
 def day_state(lines: DataFrame, utilization: DataFrame, interruptions: DataFrame, rule: LabelRule = LabelRule()) -> DataFrame:
-    """Per aircraft-day: lines, readable values, their sum, KPI rows and covering events."""
+    """Groups keyed by aircraft-day and KPI values (null for the sensor and event group)."""
     return (
         _contributions(lines, utilization, interruptions, rule)
-        .groupBy(*KEY)
+        .groupBy(*KEY, "kpi")
         .agg(
             F.sum("line").alias("lines"),
             F.count("value").alias("values"),
             F.sum("value").alias("value_sum"),
-            F.collect_list("kpi").alias("kpis"),
             F.sum("covered").alias("covered"),
+            F.count("kpi").alias("copies"),
         )
     )
 
 
-def training_rows_of(days: DataFrame) -> DataFrame:
-    """Training rows of aircraft-days in the state form: one per KPI row of a day with sensor lines."""
-    with_sensor = days.where((F.col("lines") > 0) & F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull())
-    label = F.when(F.col("covered") > 0, F.lit(POSITIVE_LABEL)).otherwise(F.lit(NEGATIVE_LABEL))
-    return with_sensor.select(
+def training_rows_of(groups: DataFrame) -> DataFrame:
+    """Training rows from the current groups: one per KPI copy of a day with sensor lines."""
+    keyed = groups.where(F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull())
+    days = keyed.where(F.col("kpi").isNull() & (F.col("lines") > 0)).select(
         *KEY,
-        F.explode("kpis").alias("k"),
         F.when(F.col("values") > 0, F.col("value_sum") / F.col("values")).alias("avg_sensor_val"),
-        label.alias("label"),
-    ).select(*KEY, "k.flighthours", "k.flightcycles", "k.delays", "avg_sensor_val", "label").select(*TRAINING_COLUMNS)
+        F.when(F.col("covered") > 0, F.lit(POSITIVE_LABEL)).otherwise(F.lit(NEGATIVE_LABEL)).alias("label"),
+    )
+    kpis = keyed.where(F.col("kpi").isNotNull()).select(
+        *KEY, "kpi", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
+    )
+    return kpis.join(days, list(KEY)).select(
+        *KEY, "kpi.flighthours", "kpi.flightcycles", "kpi.delays", "avg_sensor_val", "label"
+    ).select(*TRAINING_COLUMNS)
 
 
 def start_training_set(
@@ -77,16 +84,14 @@ def start_training_set(
     rule: LabelRule = LabelRule(),
     trigger: dict | None = None,
 ):
-    """Run the unified stateful aggregation and write changed days' training rows."""
-    sink = KeyedTable(table_root, KEY)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(training_rows_of(batch), batch_id)
-
-    state = day_state(lines_stream, utilization_stream, interruptions_stream, rule)
-    writer = state.writeStream.outputMode("update").foreachBatch(write)
+    """Run the unified stateful aggregation and write the changed groups to a keyed table."""
+    sink = KeyedTable(table_root, [*KEY, "kpi"])
+    writer = day_state(lines_stream, utilization_stream, interruptions_stream, rule).writeStream.outputMode(
+        "update"
+    ).foreachBatch(sink.write_batch)
     return run_until_done(writer, checkpoint, trigger)
 
 
 def current_training_set(spark: SparkSession, table_root: str) -> DataFrame:
-    return KeyedTable(table_root, KEY).current(spark).select(*TRAINING_COLUMNS)
+    """The training set as of the groups written so far."""
+    return training_rows_of(KeyedTable(table_root, [*KEY, "kpi"]).current(spark))

@@ -71,3 +71,39 @@ def test_daily_means_stream_from_csv_files(spark, scratch_dir):
     batch = sorted((tuple(r) for r in daily_sensor_avg(read_sensor_files(spark, land)).collect()), key=repr)
     assert streamed == batch
     assert (("QA-AAA", dt.date(2024, 3, 1), 2.0)) in streamed
+
+
+def test_training_stream_collapses_copies(spark, scratch_dir):
+    from decimal import Decimal
+
+    from fleetwatch.streaming import training_set
+
+    util_schema = "aircraftid string, timeid date, flighthours double, flightcycles decimal(10,1), delays decimal(10,1), loaded_at timestamp_ntz"
+    intr_schema = "interruption_id bigint, aircraftregistration string, subsystem string, starttime timestamp_ntz, kind string, reported_at timestamp_ntz"
+    day = dt.date(2024, 3, 1)
+    landed = dt.datetime(2024, 3, 2)
+
+    def land(folder, schema, rows, index=0):
+        path = os.path.join(scratch_dir, folder)
+        tmp = os.path.join(scratch_dir, folder + "_tmp")
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(tmp)
+        part = next(f for f in os.listdir(tmp) if f.startswith("part-") and f.endswith(".parquet"))
+        os.makedirs(path, exist_ok=True)
+        os.replace(os.path.join(tmp, part), os.path.join(path, f"{index:03d}.parquet"))
+        return path
+
+    lines = land("lines", LINE_SCHEMA, [_line("QA-AAA", "2024-03-01", landed, "2.0"), _line("QA-AAA", "2024-03-01", landed, "4.0")])
+    # The same KPI row loaded five times, and one event covering the day.
+    util = land("util", util_schema, [("QA-AAA", day, 3.5, Decimal("2.0"), Decimal("1.0"), landed)] * 5)
+    intr = land("intr", intr_schema, [(1, "QA-AAA", "3453", dt.datetime(2024, 3, 6, 9), "Delay", landed)])
+    table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
+    training_set.start_training_set(
+        table_stream(spark, lines, spark.createDataFrame([], LINE_SCHEMA).schema),
+        table_stream(spark, util, spark.createDataFrame([], util_schema).schema),
+        table_stream(spark, intr, spark.createDataFrame([], intr_schema).schema),
+        table,
+        ck,
+    )
+    rows = training_set.current_training_set(spark, table).collect()
+    assert [tuple(r) for r in rows] == [("QA-AAA", day, 3.5, 2, 1, 3.0, "Maintenance")] * 5
+    assert spark.read.parquet(table).where("kpi IS NOT NULL").count() == 1
