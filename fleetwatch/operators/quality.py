@@ -28,6 +28,10 @@ from fleetwatch.operators.labels import is_qualifying
 from fleetwatch.sources.sensors import NoSensorFilesError, accepted_lines
 
 
+# Resent file names up to this many are broadcast to filter the sensor lines.
+BROADCAST_NAME_LIMIT = 1_000_000
+
+
 def sensor_file_inventory(lines: DataFrame) -> DataFrame:
     """One row per landed file: name, implied aircraft, acceptance and line count."""
     return (
@@ -81,8 +85,9 @@ def resent_sensor_files(lines: DataFrame) -> DataFrame:
 
     ``identical`` compares the copies as multisets of ``(date, series,
     value)`` lines, nulls equal to nulls, exactly: every distinct line must
-    occur in every copy the same number of times. Only lines of resent
-    names are shuffled for the comparison.
+    occur in every copy the same number of times. When the resent names are
+    few (counted first), they are broadcast, so only lines of resent files
+    are shuffled for the comparison; otherwise Spark joins by shuffling.
     """
     files = lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
     resent = (
@@ -95,9 +100,12 @@ def resent_sensor_files(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+    names = resent.select("file_name")
+    if names.count() <= BROADCAST_NAME_LIMIT:
+        names = F.broadcast(names)
     content = (
         lines.withColumn("file_name", file_name("file_path"))
-        .join(resent.select("file_name"), "file_name", "left_semi")
+        .join(names, "file_name", "left_semi")
         .groupBy("file_name", "file_path", "date", "series", "value")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("file_name", "date", "series", "value")
