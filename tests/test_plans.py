@@ -82,3 +82,14 @@ def test_single_aircraft_scan_opens_only_its_files(spark, scratch_dir):
     lines = read_sensor_lines_for_aircraft(read_sensor_files(spark, scratch_dir), "XY-AAB")
     assert _scan_files_read(lines) == 1
     assert [r.value for r in lines.collect()] == ["2"]
+
+
+def test_requests_filter_lines_before_the_shuffle(spark):
+    from fleetwatch.operators.scoring import requested_lines
+
+    d = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{d}/sensor_readings.parquet")
+    requests = spark.read.parquet(f"{d}/scoring_requests.parquet")
+    plan = _plan(requested_lines(lines, requests).groupBy("aircraftid", "timeid").count())
+    semi_joins = [line for line in plan.split("\n") if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
