@@ -189,6 +189,27 @@ def encode(
     return rows.mapInArrow(encoded, schema)
 
 
+def decode(
+    rows: DataFrame, vocabulary: bytes, ids: str = "token_ids", out: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """The rows with the text of their token ids in the new column ``out``; null ids give an empty text.
+
+    A character that is cut off at either end becomes U+FFFD. A column that
+    already has the name ``out`` is replaced.
+    """
+    kept = [c for c in rows.columns if c != out]
+    tokens = rows.select(*(F.col(f"`{c}`") for c in kept))
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _shared(shared.value, pattern)
+        for batch in batches:
+            texts = [bpe.decode(i or []) for i in batch.column(kept.index(ids)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept, out])
+
+    return tokens.mapInArrow(decoded, tokens.withColumn(out, F.lit(None).cast("string")).schema)
+
+
 def round_trip(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Per document: token count, a digest of its ids, and a digest of the bytes the ids decode to."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
