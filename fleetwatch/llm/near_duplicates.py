@@ -10,9 +10,9 @@
    bucket is a star: its members are compared with its centre only, the class
    that meets most others over all its buckets, so a bucket of ``m`` members
    makes ``m - 1`` pairs.
-4. Two members can be alike although one of them is unlike the centre. Those
-   that the centre did not take in are compared with the other members whose
-   signatures agree about as much as similar sets' do.
+4. Two members can be alike although one of them is unlike the centre. Members
+   that the stars left in different components are therefore compared with each
+   other, if their signatures agree about as much as similar sets' do.
 5. Pairs are confirmed on the full shingle sets, and links are followed to the
    smallest document that can be reached.
 
@@ -160,13 +160,13 @@ def _alike(a: Column, b: Column, similarity: int) -> Column:
     return sizes & (apart <= MOST_DISAGREEING)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the similarity (in percent)."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int, *more: str) -> DataFrame:
+    """The pairs (a, b), with ``more`` of their columns, whose full sets reach the similarity (in percent)."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     both = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(left, "a").join(right, "b").filter(shared * 100 >= both * similarity).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").filter(shared * 100 >= both * similarity).select("a", "b", *more)
 
 
 def smallest_reachable(links: DataFrame, folder: str) -> DataFrame:
@@ -229,23 +229,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     sets = stored(_full_sets(sets, words), f"{folder}/sets")
     spokes = stars.filter(_alike(F.col("centre"), F.col("member"), similarity))
     spokes = spokes.select(F.col("centre.id").alias("a"), F.col("member.id").alias("b")).distinct()
-    links = stored(_confirmed(spokes, sets, similarity).distinct(), f"{folder}/spokes")
-
-    taken = links.select(F.col("a").alias("centre_id"), F.col("b").alias("member_id"))
-    left_out = stars.select("bucket", "member", F.col("centre.id").alias("centre_id"), F.col("member.id").alias("member_id"))
-    left_out = left_out.join(taken, ["centre_id", "member_id"], "left_anti").select("bucket", "centre_id", F.col("member").alias("one"))
-    others = shared.select("bucket", F.col("member").alias("other"))
-    rest = left_out.join(others, "bucket").filter(
-        (F.col("other.id") != F.col("one.id"))
-        & (F.col("other.id") != F.col("centre_id"))
-        & _alike(F.col("one"), F.col("other"), similarity)
+    links = _confirmed(spokes, sets, similarity).union(_shared_id_links(named, classes))
+    found = smallest_reachable(links, f"{folder}/stars")
+
+    # Only links between components that the stars left apart can still add anything.
+    members = shared.withColumn("id", F.col("member.id")).join(found, "id", "left")
+    members = members.select("bucket", "member", F.coalesce("component", "id").alias("component"))
+    members = stored(members, f"{folder}/members")
+    middle = members.groupBy("bucket").agg(F.max(F.struct("member", "component")).alias("centre"))
+    outside = members.join(middle, "bucket").filter("component <> centre.component")
+    outside = outside.select("bucket", F.col("member").alias("one"), F.col("component").alias("of_one"))
+    others = members.select("bucket", F.col("member").alias("other"), F.col("component").alias("of_other"))
+    rest = outside.join(others, "bucket").filter(
+        (F.col("of_one") != F.col("of_other")) & _alike(F.col("one"), F.col("other"), similarity)
     )
-    rest = rest.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
-    links = links.union(_confirmed(rest, sets, similarity))
-    shared_ids = _shared_id_links(named, classes)
-    found = smallest_reachable(links.union(shared_ids), f"{folder}/components")
+    of = F.struct("of_one", "of_other").alias("of")
+    rest = rest.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), of).distinct()
+    rest = rest.join(spokes, ["a", "b"], "left_anti")
+    bridges = _confirmed(rest, sets, similarity, "of").select(F.col("of.of_one").alias("a"), F.col("of.of_other").alias("b"))
+    joined = smallest_reachable(bridges.distinct(), f"{folder}/bridges")
+    joined = joined.select(F.col("id").alias("component"), F.col("component").alias("whole"))
 
     of_class = classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    of_class = of_class.join(joined, "component", "left").select("digest", F.coalesce("whole", "component").alias("component"))
     out = rows.select("doc_id", "n_shingles", "digest").join(of_class, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select(
