@@ -11,8 +11,8 @@
    that meets most others over all its buckets, so a bucket of ``m`` members
    makes ``m - 1`` pairs.
 4. Two members can be alike although one of them is unlike the centre. Members
-   that the stars left in different components are therefore compared with each
-   other, if their signatures agree about as much as similar sets' do.
+   that the stars left in different components are therefore joined once more on
+   their rarest shingles, which finds every similar pair among them.
 5. Pairs are confirmed on the full shingle sets, and links are followed to the
    smallest document that can be reached.
 
@@ -169,6 +169,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int, *more: str) -
     return pairs.join(left, "a").join(right, "b").filter(shared * 100 >= both * similarity).select("a", "b", *more)
 
 
+def _pairs_by_rare_shingles(sets: DataFrame, similarity: int, path: str) -> DataFrame:
+    """Every pair of sets in different components that can reach the similarity, and few others.
+
+    Each set is ordered by how many sets hold its shingles, rare ones first.
+    Two similar sets must share a shingle among the first ``100 - similarity``
+    per cent of each, and behind the first one they share there must be room for
+    all that they need to share.
+    """
+    size = F.size("shingles")
+    held = sets.select("id", "component", size.alias("n"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ranked = held.join(common, "shingle").groupBy("id", "component", "n")
+    ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+    # Shingles that no other set holds come first; they only take up places.
+    unshared = F.col("n") - F.size("common")
+    first = F.greatest(F.col("n") - F.ceil(F.col("n") * similarity / 100) + 1 - unshared, F.lit(0)).cast("int")
+    front = ranked.withColumn("unshared", unshared).select(
+        "id", "component", "n", "unshared", F.posexplode(F.slice("common", 1, first)).alias("at", "rare")
+    )
+    front = front.select("id", "component", "n", (F.col("n") - F.col("unshared") - F.col("at")).alias("room"), "rare.shingle")
+    front = stored(front, path)
+    a = front.select("shingle", F.col("id").alias("a"), F.col("component").alias("of_a_component"), F.col("n").alias("n_a"), F.col("room").alias("room_a"))
+    b = front.select("shingle", F.col("id").alias("b"), F.col("component").alias("of_b_component"), F.col("n").alias("n_b"), F.col("room").alias("room_b"))
+    enough = F.least("room_a", "room_b") * (100 + similarity) >= (F.col("n_a") + F.col("n_b")) * similarity
+    pairs = a.join(b, "shingle").filter((F.col("a") < F.col("b")) & (F.col("of_a_component") != F.col("of_b_component")) & enough)
+    return pairs.select("a", "b", "of_a_component", "of_b_component").distinct()
+
+
 def smallest_reachable(links: DataFrame, folder: str) -> DataFrame:
     """Per linked id, the smallest id that links lead to (``id``, ``component``).
 
@@ -233,20 +261,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     found = smallest_reachable(links, f"{folder}/stars")
 
     # Only links between components that the stars left apart can still add anything.
-    members = shared.withColumn("id", F.col("member.id")).join(found, "id", "left")
-    members = members.select("bucket", "member", F.coalesce("component", "id").alias("component"))
+    members = shared.select("bucket", F.col("member.id").alias("id")).join(found, "id", "left")
+    members = members.select("bucket", "id", F.coalesce("component", "id").alias("component"))
     members = stored(members, f"{folder}/members")
-    middle = members.groupBy("bucket").agg(F.max(F.struct("member", "component")).alias("centre"))
-    outside = members.join(middle, "bucket").filter("component <> centre.component")
-    outside = outside.select("bucket", F.col("member").alias("one"), F.col("component").alias("of_one"))
-    others = members.select("bucket", F.col("member").alias("other"), F.col("component").alias("of_other"))
-    rest = outside.join(others, "bucket").filter(
-        (F.col("of_one") != F.col("of_other")) & _alike(F.col("one"), F.col("other"), similarity)
-    )
-    of = F.struct("of_one", "of_other").alias("of")
-    rest = rest.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), of).distinct()
-    rest = rest.join(spokes, ["a", "b"], "left_anti")
-    bridges = _confirmed(rest, sets, similarity, "of").select(F.col("of.of_one").alias("a"), F.col("of.of_other").alias("b"))
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = members.join(mixed.filter("low <> high"), "bucket").select("id", "component").distinct()
+    rest = _pairs_by_rare_shingles(apart.join(sets, "id"), similarity, f"{folder}/rare")
+    bridges = _confirmed(rest, sets, similarity, "of_a_component", "of_b_component")
+    bridges = bridges.select(F.col("of_a_component").alias("a"), F.col("of_b_component").alias("b"))
     joined = smallest_reachable(bridges.distinct(), f"{folder}/bridges")
     joined = joined.select(F.col("id").alias("component"), F.col("component").alias("whole"))
 
