@@ -20,7 +20,7 @@ from fleetwatch import tables
 from fleetwatch.config import FEATURES, KEY, LabelRule, SplitRule
 from fleetwatch.functions.keys import split_side
 from fleetwatch.functions.parsing import PARSED_LINES_SQL
-from fleetwatch.operators import analytics, features, labels, model, quality, scoring, sketches
+from fleetwatch.operators import analytics, channels, features, labels, model, quality, scoring, sketches
 from fleetwatch.operators.ranking import binary_auc
 from fleetwatch.plans import chain, incremental
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
@@ -36,7 +36,7 @@ from fleetwatch.sources.sensors import (
     require_accepted_files,
 )
 from fleetwatch.sources.training_io import read_training_csv, write_training_csv
-from fleetwatch.workspace import work_dir
+from fleetwatch.workspace import output_dir, state_dir
 
 DEFAULT_AIRCRAFT = "QH-TST"
 DEFAULT_DAY = "2024-06-14"
@@ -60,7 +60,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_paths(spark, data_dir) -> chain.ChainPaths:
-    return chain.ChainPaths(work_dir(spark, data_dir, "model"))
+    return chain.ChainPaths(output_dir(spark, data_dir, "model"))
 
 
 def _stored_training(spark, data_dir) -> DataFrame:
@@ -69,7 +69,7 @@ def _stored_training(spark, data_dir) -> DataFrame:
     The prepare job's output when it is complete, as the train step consumes
     what prepare wrote; otherwise the set is built and written once here.
     """
-    prepared = f"{work_dir(spark, data_dir, 'prepare')}/training_set"
+    prepared = f"{output_dir(spark, data_dir, 'prepare')}/training_set"
     if is_complete(spark, prepared):
         return spark.read.parquet(prepared)
     paths = _model_paths(spark, data_dir)
@@ -93,7 +93,7 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare job: check files, build the labelled set, store it and export CSV."""
     lines = _lines(spark, data_dir)
     require_accepted_files(lines)
-    root = work_dir(spark, data_dir, "prepare")
+    root = output_dir(spark, data_dir, "prepare")
     table = write_table(_build(lines, _util(spark, data_dir), _intr(spark, data_dir)), f"{root}/training_set")
     write_training_csv(table, f"{root}/training_csv")
     return table
@@ -104,7 +104,7 @@ def training_set_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_dir(spark, data_dir, "roundtrip/training_csv")
+    path = output_dir(spark, data_dir, "roundtrip/training_csv")
     write_training_csv(training_rows(spark, data_dir), path)
     return read_training_csv(spark, path)
 
@@ -152,7 +152,7 @@ def sensor_scan_for_aircraft(spark: SparkSession, data_dir: str, aircraftid: str
 
 def sensor_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = write_table(
-        quality.sensor_file_inventory(_lines(spark, data_dir)), work_dir(spark, data_dir, "quality/file_inventory")
+        quality.sensor_file_inventory(_lines(spark, data_dir)), output_dir(spark, data_dir, "quality/file_inventory")
     )
     quality.require_accepted_inventory(inventory)
     return inventory
@@ -160,7 +160,7 @@ def sensor_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(
-        quality.sensor_line_quarantine(_lines(spark, data_dir)), work_dir(spark, data_dir, "quality/sensor_quarantine")
+        quality.sensor_line_quarantine(_lines(spark, data_dir)), output_dir(spark, data_dir, "quality/sensor_quarantine")
     )
 
 
@@ -301,6 +301,18 @@ def interruption_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.interruption_lag_quantiles(_intr(spark, data_dir))
 
 
+def sensor_channel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.sensor_channel_features(_lines(spark, data_dir))
+
+
+def channel_drift_before_interruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.channel_drift_before_interruption(_lines(spark, data_dir), _intr(spark, data_dir))
+
+
+def interruption_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.interruption_survival_curve(_intr(spark, data_dir))
+
+
 # ---- model -----------------------------------------------------------------
 
 
@@ -355,7 +367,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model.model_rows(_stored_training(spark, data_dir))
     train, _ = model.split_sides(rows)
     fitted = model.fit_tree(train)
-    path = work_dir(spark, data_dir, "save_load/model")
+    path = output_dir(spark, data_dir, "save_load/model")
     model.save_model(fitted, path)
     loaded = model.load_model(path)
     first = model.predict(fitted, rows).withColumnRenamed("prediction", "prediction_fitted").drop("probability")
@@ -368,7 +380,7 @@ def rule_label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model.model_rows(_stored_training(spark, data_dir))
     ruled = rows.withColumn("rule", ((F.col("delays") >= 1) & (F.col("flightcycles") >= 4)).cast("int"))
     fitted = model.fit_tree(ruled, label_col="rule")
-    path = work_dir(spark, data_dir, "rule_tree/model")
+    path = output_dir(spark, data_dir, "rule_tree/model")
     model.save_model(fitted, path)
     return model.predict(model.load_model(path), ruled).select(*KEY, "rule", "prediction")
 
@@ -406,13 +418,13 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scoring.score_requests(
         saved_model(spark, data_dir), tables.requests(spark, data_dir), _lines(spark, data_dir), _util(spark, data_dir)
     )
-    return write_table(scored, work_dir(spark, data_dir, "scoring/scored_requests"))
+    return write_table(scored, output_dir(spark, data_dir, "scoring/scored_requests"))
 
 
 def risk_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features.aircraft_day_features(_lines(spark, data_dir), _util(spark, data_dir))
     history = scoring.risk_history_backfill(saved_model(spark, data_dir), feats)
-    return write_table(history, work_dir(spark, data_dir, "scoring/risk_history"))
+    return write_table(history, output_dir(spark, data_dir, "scoring/risk_history"))
 
 
 def fleet_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +439,7 @@ def prepare_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
         _util(spark, data_dir),
         _intr(spark, data_dir),
         tables.requests(spark, data_dir),
-        work_dir(spark, data_dir, "chain"),
+        output_dir(spark, data_dir, "chain"),
     )
 
 
@@ -467,23 +479,21 @@ INCREMENTAL_START = "2024-07-01T00:00:00"
 
 
 def refresh_training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from data arrived before July 2024, then merge each later month."""
-    lines, util, intr = _lines(spark, data_dir), _util(spark, data_dir), _intr(spark, data_dir)
-    last = incremental.last_arrival((lines, "landed_at"), (util, "loaded_at"), (intr, "reported_at"))
-    windows = incremental.month_windows(dt.datetime.fromisoformat(INCREMENTAL_START), last)
-    root = work_dir(spark, data_dir, "incremental/training_set")
-    return incremental.refresh_training_set(spark, root, lines, util, intr, windows)
+    """Merge what arrived since the last run; the first run starts from data arrived before July 2024."""
+    return incremental.refresh_training_set(
+        spark,
+        state_dir(spark, data_dir, "incremental/training_set"),
+        _lines(spark, data_dir),
+        _util(spark, data_dir),
+        _intr(spark, data_dir),
+        dt.datetime.fromisoformat(INCREMENTAL_START),
+    )
 
 
 def utilization_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the warehouse loads month by month of load time into one current row per key."""
-    util = _util(spark, data_dir)
-    bounds = util.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    first, last = bounds[0], bounds[1]
-    first_end = dt.datetime(first.year + (first.month == 12), first.month % 12 + 1, 1)
-    windows = incremental.month_windows(first_end, last)
-    root = work_dir(spark, data_dir, "incremental/utilization_latest")
-    return incremental.upsert_utilization(spark, root, util, windows)
+    """Merge the warehouse loads since the last run, month by month, into one current row per key."""
+    root = state_dir(spark, data_dir, "incremental/utilization_latest")
+    return incremental.upsert_utilization(spark, root, _util(spark, data_dir), dt.datetime.fromisoformat(INCREMENTAL_START))
 
 
 # DuckDB statement of the days lost by the feature join, per aircraft.
@@ -616,7 +626,7 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepare job's CSV export read back by position with the fixed schema."""
-    path = f"{work_dir(spark, data_dir, 'prepare')}/training_csv"
+    path = f"{output_dir(spark, data_dir, 'prepare')}/training_csv"
     if not is_complete(spark, path):
         build_training_set(spark, data_dir)
     return read_training_csv(spark, path)

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import FEATURES, KEY, SplitRule, TreeParams
@@ -21,6 +21,7 @@ from fleetwatch.functions.keys import train_side
 from fleetwatch.operators.labels import label_encode
 from fleetwatch.operators.ranking import binary_auc
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
+from fleetwatch.plans.storage import mark_complete
 
 LABEL_COL = "num_label"
 
@@ -101,8 +102,9 @@ def fit_tree(
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the model, replacing anything at ``path``."""
+    """Persist the model, replacing anything at ``path``, and mark it complete at the end."""
     model.write().overwrite().save(path)
+    mark_complete(SparkSession.active(), path)
 
 
 def load_model(path: str) -> PipelineModel:

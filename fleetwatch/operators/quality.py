@@ -28,10 +28,6 @@ from fleetwatch.operators.labels import is_qualifying
 from fleetwatch.sources.sensors import NoSensorFilesError, accepted_lines
 
 
-# Resent file names up to this many are broadcast to filter the sensor lines.
-BROADCAST_NAME_LIMIT = 1_000_000
-
-
 def sensor_file_inventory(lines: DataFrame) -> DataFrame:
     """One row per landed file: name, implied aircraft, acceptance and line count."""
     return (
@@ -85,9 +81,8 @@ def resent_sensor_files(lines: DataFrame) -> DataFrame:
 
     ``identical`` compares the copies as multisets of ``(date, series,
     value)`` lines, nulls equal to nulls, exactly: every distinct line must
-    occur in every copy the same number of times. When the resent names are
-    few (counted first), they are broadcast, so only lines of resent files
-    are shuffled for the comparison; otherwise Spark joins by shuffling.
+    occur in every copy the same number of times. The lines are read twice:
+    once to find the names, and once for the lines of the files that have them.
     """
     files = lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
     resent = (
@@ -100,33 +95,17 @@ def resent_sensor_files(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
-    names = resent.select("file_name")
-    if names.count() <= BROADCAST_NAME_LIMIT:
-        names = F.broadcast(names)
-    content = (
+    about = ["file_name", "copies", "first_landed_at", "last_landed_at"]
+    return (
         lines.withColumn("file_name", file_name("file_path"))
-        .join(names, "file_name", "left_semi")
-        .groupBy("file_name", "file_path", "date", "series", "value")
+        .join(resent, "file_name")
+        .groupBy(*about, "file_path", "date", "series", "value")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("file_name", "date", "series", "value")
-        .agg(
-            F.count(F.lit(1)).alias("paths"),
-            F.min("n").alias("n_min"),
-            F.max("n").alias("n_max"),
-        )
-    )
-    verdict = (
-        content.join(resent.select("file_name", "copies"), "file_name")
-        .groupBy("file_name")
+        .groupBy(*about, "date", "series", "value")
+        .agg(F.count(F.lit(1)).alias("paths"), F.min("n").alias("n_min"), F.max("n").alias("n_max"))
+        .groupBy(*about)
         .agg(F.bool_and((F.col("paths") == F.col("copies")) & (F.col("n_min") == F.col("n_max"))).alias("identical"))
     )
-    return resent.join(verdict, "file_name", "left").select(
-        "file_name",
-        "copies",
-        "first_landed_at",
-        "last_landed_at",
-        F.coalesce(F.col("identical"), F.lit(True)).alias("identical"),
-    )
 
 
 def late_sensor_files(lines: DataFrame, min_days_late: int = 1) -> DataFrame:

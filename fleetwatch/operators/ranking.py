@@ -1,10 +1,12 @@
 """Distributed running totals and ranking metrics (ROC and precision-recall AUC).
 
 A running total needs a global order. Instead of a window without a
-partition (which moves every row into one task), rows are range-partitioned
-on the order key, each partition's totals are added up into offsets (one row
-per partition: a bounded table that is broadcast), and a window inside each
-partition finishes the sums. Work and memory stay spread over all tasks.
+partition (which moves every row into one task), the order key is cut into
+ranges at fixed boundaries, each range's totals are added up into offsets (one
+row per range: a bounded table that is broadcast), and a window inside each
+range finishes the sums. Work and memory stay spread over all tasks, and as a
+row's range follows from its key alone, it is the same however often Spark
+works it out.
 """
 
 from __future__ import annotations
@@ -32,8 +34,9 @@ def running_totals(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    keys = [F.col(g).asc() for g in group_cols] + [order]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    bounds = df.approxQuantile(order_col, [i / n for i in range(1, n)], 0.1 / n) if n > 1 else []
+    below = F.size(F.filter(F.array(*(F.lit(b) for b in sorted(set(bounds)))).cast("array<double>"), lambda b: b < F.col(order_col)))
+    ranged = df.withColumn("_part", -below if descending else below)
     totals = ranged.groupBy(*group_cols, "_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in value_cols])
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

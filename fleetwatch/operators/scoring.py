@@ -27,12 +27,6 @@ from fleetwatch.operators.model import LABEL_COL, complete_features, predict
 from fleetwatch.sources.sensors import read_sensor_lines_for_aircraft
 
 
-# Requested aircraft-days up to this many are broadcast to filter the sensor
-# lines before aggregation (about 40 bytes each, so at most ~40 MB); beyond
-# it, every line is aggregated and the requests join the daily means.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
 class FeatureUnavailableError(LookupError):
     """Raised when one aircraft-day has no single valid feature row."""
 
@@ -43,31 +37,13 @@ def verdict(prediction: str = "prediction"):
     return F.when(p.isNull(), F.lit(None)).when(p != 0, F.lit(VERDICT_MAINTENANCE)).otherwise(F.lit(VERDICT_NONE))
 
 
-def requested_lines(lines: DataFrame, requests: DataFrame, limit: int | None = None) -> DataFrame:
-    """Accepted sensor lines reduced to the requested aircraft-days when that set is small.
-
-    Returns parsed lines (``aircraftid, timeid, value``). The distinct
-    request keys are counted first (one small job); when there are at most
-    ``limit``, they are broadcast into a semi-join, so lines of other days
-    are dropped inside the scan tasks, before any shuffle. Otherwise all
-    lines are returned and the caller's later join does the matching.
-    """
-    limit = BROADCAST_KEY_LIMIT if limit is None else limit
-    parsed = sensor_projection(lines)
-    keys = requests.select(*KEY).where(F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull()).distinct()
-    if keys.count() <= limit:
-        return parsed.join(F.broadcast(keys), list(KEY), "left_semi")
-    return parsed
-
-
 def request_coverage(requests: DataFrame, lines: DataFrame, utilization: DataFrame) -> DataFrame:
     """Status of each request: no_sensor_data, no_utilization_data or ok, tested in that order.
 
     Both existence tests are left joins to distinct key sets, so every
     request gives exactly one row; null keys never match.
     """
-    parsed = requested_lines(lines, requests)
-    sensed = parsed.where(F.col("timeid").isNotNull()).select(*KEY).distinct().withColumn("_sensed", F.lit(True))
+    sensed = sensor_projection(lines).where(F.col("timeid").isNotNull()).select(*KEY).distinct().withColumn("_sensed", F.lit(True))
     kpi_days = utilization.select(*KEY).distinct().withColumn("_kpi", F.lit(True))
     status = (
         F.when(F.col("_sensed").isNull(), F.lit(STATUS_NO_SENSOR))
@@ -92,13 +68,10 @@ def score_requests(model: PipelineModel, requests: DataFrame, lines: DataFrame,
 
     Status, tested in order: ``no_sensor_data`` (no daily mean group),
     ``no_utilization_data``, ``invalid_features`` (a null or NaN feature),
-    ``ok``. Only ``ok`` rows carry a prediction and verdict. Sensor lines
-    are cut down to the requested days first when there are few of them
-    (see :func:`requested_lines`).
+    ``ok``. Only ``ok`` rows carry a prediction and verdict. Lines are summed
+    per aircraft-day before any of them is shuffled.
     """
-    parsed = requested_lines(lines, requests)
-    daily = parsed.groupBy(*KEY).agg(F.avg("value").alias("avg_sensor_val"))
-    return score_requests_against(model, requests, daily, kpi_projection(utilization))
+    return score_requests_against(model, requests, daily_sensor_avg(lines), kpi_projection(utilization))
 
 
 def score_requests_against(model: PipelineModel, requests: DataFrame, daily: DataFrame, kpis: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.parsing import aircraft_from_path, parse_value
@@ -75,7 +75,8 @@ def sensor_value_quantiles(lines: DataFrame, k: int = KLL_K) -> DataFrame:
 
 def interruption_lag_quantiles(interruptions: DataFrame, k: int = KLL_K) -> DataFrame:
     """Approximate p50, p95 and p99 of reporting lag in hours, per kind as written (null is a group)."""
-    lag = (F.unix_micros(F.col("reported_at").cast("timestamp")) - F.unix_micros(F.col("starttime").cast("timestamp"))) / 3.6e9
+    # Differences of the times as written; a time zone's clock changes have no part in them.
+    lag = (F.col("reported_at") - F.col("starttime")).cast("interval second").cast("decimal(18,6)").cast("double") / 3600
     lags = interruptions.where(F.col("starttime").isNotNull()).select("kind", lag.alias("lag_hours"))
     return grouped_quantiles(lags, ["kind"], "lag_hours", [0.5, 0.95, 0.99], k).select(
         "kind", "n", F.col("q0").alias("p50"), F.col("q1").alias("p95"), F.col("q2").alias("p99")
@@ -87,7 +88,7 @@ def sensor_heavy_hitter_aircraft(lines: DataFrame, share: float = 0.01) -> DataF
 
     Counts come from a partial aggregate per aircraft (map-side combine, one
     counter per aircraft per task, spilling if needed), so they are exact and
-    a hot aircraft adds no skew. The total is a scalar subquery.
+    a hot aircraft adds no skew. The total is summed over the counts, one per aircraft.
     """
     per_aircraft = (
         accepted_lines(lines)
@@ -95,5 +96,5 @@ def sensor_heavy_hitter_aircraft(lines: DataFrame, share: float = 0.01) -> DataF
         .groupBy("aircraftid")
         .agg(F.count(F.lit(1)).alias("estimated_lines"))
     )
-    total = accepted_lines(lines).select(F.count(F.lit(1))).scalar()
-    return per_aircraft.where(F.col("estimated_lines") >= F.lit(share) * total)
+    total = F.sum("estimated_lines").over(Window.partitionBy())
+    return per_aircraft.withColumn("_total", total).where(F.col("estimated_lines") >= F.lit(share) * F.col("_total")).drop("_total")

@@ -17,7 +17,7 @@ from fleetwatch.config import KEY, LabelRule
 from fleetwatch.operators.features import daily_sensor_sums, daily_sensor_sums_by, kpi_projection
 from fleetwatch.operators.labels import horizon_expand, label_assign, qualifying_events
 from fleetwatch.plans.prepare import TRAINING_COLUMNS
-from fleetwatch.plans.storage import BatchLog
+from fleetwatch.plans.storage import BatchLog, month_of
 from fleetwatch.streaming.sinks import latest_per_key
 
 UTILIZATION_COLUMNS = (
@@ -32,31 +32,55 @@ UTILIZATION_COLUMNS = (
 )
 
 
-def arrived(df: DataFrame, column: str, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
-    """Rows whose arrival time lies in ``[start, end)``; a missing bound is open."""
-    cond: Column = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(column) >= F.lit(start).cast("timestamp_ntz"))
-    if end is not None:
-        cond = cond & (F.col(column) < F.lit(end).cast("timestamp_ntz"))
-    return df.where(cond)
+# Increments after which the stored tables are merged into one.
+COMPACT_AFTER = 12
+
+# The interval of arrival times (after, upto] that an increment takes from one source.
+Span = tuple[dt.datetime | None, dt.datetime | None]
 
 
-def month_windows(first_end: dt.datetime, last: dt.datetime) -> list[tuple[dt.datetime | None, dt.datetime | None]]:
-    """``(None, first_end)``, then one window per calendar month, the last one open-ended."""
-    windows: list[tuple[dt.datetime | None, dt.datetime | None]] = [(None, first_end)]
-    start = first_end
-    while start <= last:
-        end = dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
-        windows.append((start, end))
-        start = end
-    windows[-1] = (windows[-1][0], None)
-    return windows
+def arrived(df: DataFrame, column: str, span: Span) -> DataFrame:
+    """Rows that arrived after the first and not after the second time; an open start takes all earlier ones."""
+    after, upto = span
+    if upto is None:
+        return df.where(F.lit(False))
+    cond: Column = F.col(column) <= F.lit(upto).cast("timestamp_ntz")
+    if after is not None:
+        cond = cond & (F.col(column) > F.lit(after).cast("timestamp_ntz"))
+    return df.where(cond)
 
 
-def window_id(window: tuple[dt.datetime | None, dt.datetime | None]) -> str:
-    start, end = window
-    return f"{start.isoformat() if start else 'begin'}..{end.isoformat() if end else 'end'}"
+def arrival_increments(
+    marks: dict[str, dt.datetime | None], latest: dict[str, dt.datetime | None], first_end: dt.datetime
+) -> list[dict[str, Span]]:
+    """What has arrived since ``marks``, split at ``first_end`` and then at the end of each month.
+
+    No increment reaches beyond the latest arrival actually seen in a source,
+    so what arrives later, also within the same month, is taken next time. A
+    source is expected to be complete up to its latest arrival.
+    """
+    seen = [t for t in latest.values() if t is not None]
+    if not seen:
+        return []
+    ends, boundary = [], first_end
+    while boundary <= max(seen):
+        ends.append(boundary - dt.timedelta(microseconds=1))
+        boundary = dt.datetime(boundary.year + (boundary.month == 12), boundary.month % 12 + 1, 1)
+    marks, found = dict(marks), []
+    for end in [*ends, max(seen)]:
+        spans = {}
+        for source, last in latest.items():
+            mark = marks.get(source)
+            upto = mark if last is None else min(end, last)
+            spans[source] = (mark, upto if mark is None or upto > mark else mark)
+        if any(after != upto for after, upto in spans.values()):
+            found.append(spans)
+            marks = {source: upto for source, (_, upto) in spans.items()}
+    return found
+
+
+def span_id(spans: dict[str, Span]) -> str:
+    return " ".join(f"{source}:{upto.isoformat() if upto else '-'}" for source, (_, upto) in sorted(spans.items()))
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -93,16 +117,20 @@ class UtilizationUpsert:
     def __init__(self, spark: SparkSession, root: str):
         self.log = BatchLog(spark, root)
 
-    def merge(self, batch_id: str, batch: DataFrame) -> None:
+    def merge(self, batch_id: str, batch: DataFrame, marks: dict[str, dt.datetime | None] | None = None) -> None:
         if self.log.applied(batch_id):
             return
         number = self.log.next_number()
         self.log.write("rows", number, latest_rows(batch.select(*UTILIZATION_COLUMNS)))
-        self.log.commit(batch_id, number)
+        self.log.commit(batch_id, number, marks)
+
+    def compact(self) -> None:
+        """Merge the stored batches into one with the same current rows."""
+        self.log.compact({"rows": lambda rows: latest_rows(rows)})
 
     def current(self) -> DataFrame | None:
         rows = self.log.read("rows")
-        return None if rows is None else latest_rows(rows.drop("inc"))
+        return None if rows is None else latest_rows(rows)
 
 
 class IncrementalTrainingSet:
@@ -115,8 +143,8 @@ class IncrementalTrainingSet:
     row, or a new covering event. Its rows are rebuilt from the state of
     all committed increments and stored under the increment's number; the
     current training set holds, for each aircraft-day, the rows of the
-    latest increment that rebuilt it. No stored table is rewritten, so an
-    increment costs its own input plus lookups of the days it changed.
+    latest increment that rebuilt it. The tables are partitioned by month, and
+    an increment reads only the months of the days it changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: LabelRule = LabelRule()):
@@ -131,11 +159,13 @@ class IncrementalTrainingSet:
         utilization: DataFrame,
         interruptions: DataFrame,
         sensor_sums: DataFrame | None = None,
+        marks: dict[str, dt.datetime | None] | None = None,
     ) -> None:
         """Merge one increment of sensor lines, KPI rows and interruption records.
 
         ``sensor_sums`` may replace ``lines``: the increment's per-day sums
-        (as ``daily_sensor_sums`` gives them), already computed.
+        (as ``daily_sensor_sums`` gives them), already computed. ``marks`` are
+        the latest arrivals that the increment takes in, kept with it.
         """
         if self.log.applied(batch_id):
             return
@@ -151,16 +181,33 @@ class IncrementalTrainingSet:
             .unionByName(horizon_expand(new_events, self.rule.horizon_days))
             .distinct()
         )
-        sums = self.log.read("sums", [n]).join(changed, list(KEY), "left_semi")
+        changed = self.log.write("changed", n, changed).select(*KEY)
+        months = [r[0] for r in changed.select(month_of("timeid")).distinct().collect()]
+        sums = self.log.read("sums", [n], months).join(changed, list(KEY), "left_semi")
         daily = sums.groupBy(*KEY).agg(
             F.sum("values").alias("values"), F.sum("value_sum").alias("value_sum")
         ).select(*KEY, F.when(F.col("values") > 0, F.col("value_sum") / F.col("values")).alias("avg_sensor_val"))
-        kpis = self.log.read("kpis", [n]).drop("inc").join(changed, list(KEY), "left_semi")
+        kpis = self.log.read("kpis", [n], months).drop("inc", "month").join(changed, list(KEY), "left_semi")
         features = kpis.join(daily, list(KEY))
-        covered = horizon_expand(self.log.read("events", [n]).drop("inc"), self.rule.horizon_days)
+        covering = F.explode(F.sequence("timeid", F.date_add("timeid", self.rule.horizon_days))).alias("day")
+        event_months = changed.select("timeid").distinct().select(covering).select(month_of("day")).distinct()
+        events = self.log.read("events", [n], [r[0] for r in event_months.collect()]).select(*KEY)
+        covered = horizon_expand(events, self.rule.horizon_days)
         horizon = covered.join(changed, list(KEY), "left_semi").distinct()
         self.log.write("training", n, label_assign(features, horizon).select(*TRAINING_COLUMNS))
-        self.log.commit(batch_id, n)
+        self.log.commit(batch_id, n, marks)
+
+    def compact(self) -> None:
+        """Merge the stored increments into one with the same training set."""
+        total = [F.sum("values").alias("values"), F.sum("value_sum").alias("value_sum")]
+        self.log.compact(
+            {
+                "sums": lambda rows: rows.groupBy(*KEY).agg(*total),
+                "kpis": lambda rows: rows.drop("inc", "month"),
+                "events": lambda rows: rows.select(*KEY).distinct(),
+                "training": lambda rows: latest_per_key(rows, KEY, "inc").select(*TRAINING_COLUMNS),
+            }
+        )
 
     def current(self) -> DataFrame | None:
         rows = self.log.read("training")
@@ -169,71 +216,68 @@ class IncrementalTrainingSet:
         return latest_per_key(rows, KEY, "inc").select(*TRAINING_COLUMNS)
 
 
-def window_number(column: str, windows: list[tuple[dt.datetime | None, dt.datetime | None]]) -> Column:
-    """Index of the arrival window holding ``column`` (windows in order, contiguous)."""
-    number = F.lit(len(windows) - 1)
-    for i in reversed(range(len(windows) - 1)):
-        end = windows[i][1]
-        number = F.when(F.col(column) < F.lit(end).cast("timestamp_ntz"), F.lit(i)).otherwise(number)
-    return number
-
-
 def refresh_training_set(
     spark: SparkSession,
     root: str,
     lines: DataFrame,
     utilization: DataFrame,
     interruptions: DataFrame,
-    windows: list[tuple[dt.datetime | None, dt.datetime | None]],
+    first_end: dt.datetime,
     rule: LabelRule = LabelRule(),
 ) -> DataFrame:
-    """Apply each arrival window in turn and return the stored training set.
+    """Apply everything that arrived since the last run and return the stored training set.
 
-    When several windows are replayed at once, the per-day sensor sums of
-    all of them come from one pass over the lines, grouped by window and
-    aircraft-day and stored under ``root``; each increment then reads its own
-    window's sums. A single window reads only its own lines.
+    The first run takes arrivals before ``first_end`` as its start. When
+    several increments are due at once, the per-day sensor sums of all of them
+    come from one pass over the lines, stored under ``root``; each increment
+    then reads its own sums. A single increment reads only its own lines.
     """
     store = IncrementalTrainingSet(spark, root, rule)
-    pending = [i for i, w in enumerate(windows) if not store.log.applied(window_id(w))]
+    latest = {
+        "lines": last_arrival(lines, "landed_at"),
+        "utilization": last_arrival(utilization, "loaded_at"),
+        "interruptions": last_arrival(interruptions, "reported_at"),
+    }
+    pending = arrival_increments(store.log.marks(), latest, first_end)
     sums_path = f"{root}/replay_sums"
     if len(pending) > 1:
-        numbered = lines.withColumn("_window", window_number("landed_at", windows))
-        by_window = daily_sensor_sums_by(numbered, "_window").where(F.col("_window").isin(pending))
-        by_window.write.mode("overwrite").partitionBy("_window").parquet(sums_path)
-    for i in pending:
-        start, end = windows[i]
-        sums = None
-        if len(pending) > 1:
-            sums = spark.read.parquet(sums_path).where(F.col("_window") == i).drop("_window")
+        number = F.lit(None).cast("int")
+        for i, spans in reversed([*enumerate(pending)]):
+            if spans["lines"][1] is not None:
+                number = F.when(F.col("landed_at") <= F.lit(spans["lines"][1]).cast("timestamp_ntz"), i).otherwise(number)
+        new = arrived(lines, "landed_at", (pending[0]["lines"][0], pending[-1]["lines"][1]))
+        by_increment = daily_sensor_sums_by(new.withColumn("_increment", number), "_increment")
+        by_increment.write.mode("overwrite").partitionBy("_increment").parquet(sums_path)
+        sums = spark.read.schema(by_increment.schema).parquet(sums_path)
+    for i, spans in enumerate(pending):
         store.apply(
-            window_id(windows[i]),
-            arrived(lines, "landed_at", start, end),
-            arrived(utilization, "loaded_at", start, end),
-            arrived(interruptions, "reported_at", start, end),
-            sensor_sums=sums,
+            span_id(spans),
+            arrived(lines, "landed_at", spans["lines"]),
+            arrived(utilization, "loaded_at", spans["utilization"]),
+            arrived(interruptions, "reported_at", spans["interruptions"]),
+            sensor_sums=sums.where(F.col("_increment") == i).drop("_increment") if len(pending) > 1 else None,
+            marks={source: upto for source, (_, upto) in spans.items()},
         )
+    if len(store.log.committed()) > COMPACT_AFTER:
+        store.compact()
     return store.current()
 
 
-def upsert_utilization(
-    spark: SparkSession,
-    root: str,
-    utilization: DataFrame,
-    windows: list[tuple[dt.datetime | None, dt.datetime | None]],
-) -> DataFrame:
-    """Merge the utilization rows window by window into the current-row table."""
+def upsert_utilization(spark: SparkSession, root: str, utilization: DataFrame, first_end: dt.datetime) -> DataFrame:
+    """Merge the utilization rows that arrived since the last run into the current-row table."""
     store = UtilizationUpsert(spark, root)
-    for window in windows:
-        start, end = window
-        store.merge(window_id(window), arrived(utilization, "loaded_at", start, end))
+    latest = {"utilization": last_arrival(utilization, "loaded_at")}
+    for spans in arrival_increments(store.log.marks(), latest, first_end):
+        after, upto = spans["utilization"]
+        store.merge(span_id(spans), arrived(utilization, "loaded_at", (after, upto)), {"utilization": upto})
+    if len(store.log.committed()) > COMPACT_AFTER:
+        store.compact()
     return store.current()
 
 
-def last_arrival(*frames_and_columns: tuple[DataFrame, str]) -> dt.datetime:
-    """The latest arrival time over the given (frame, column) pairs (one small aggregate each)."""
-    latest = [df.select(F.max(c)).first()[0] for df, c in frames_and_columns]
-    return max(t for t in latest if t is not None)
+def last_arrival(df: DataFrame, column: str) -> dt.datetime | None:
+    """The latest arrival time, null for no rows (one small aggregate)."""
+    return df.select(F.max(column)).first()[0]
 
 
 # DuckDB statement of the current-row table.

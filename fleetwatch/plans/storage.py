@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
+
+COMPLETE = "_COMPLETE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,27 +53,44 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table or model at ``path`` was fully written."""
-    return path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, f"{path}/metadata/_SUCCESS")
+    """Whether a table or model at ``path`` was fully written.
+
+    Spark marks a table once all its files are there; a model is marked after
+    its last stage is saved (see :func:`mark_complete`).
+    """
+    return path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, f"{path}/{COMPLETE}")
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that everything below ``path`` is written."""
+    write_marker(spark, f"{path}/{COMPLETE}")
+
+
+def month_of(day: str) -> Column:
+    """Year and month of a date as one number, such as 202406."""
+    return (F.year(day) * 100 + F.month(day)).alias("month")
 
 
 class BatchLog:
     """Append-only tables fed batch by batch, with a record of committed batches.
 
-    Each batch gets the next sequence number and writes its rows to
-    ``<root>/<table>/inc=<n>``, replacing that folder, so a batch redone
+    Each batch gets the next sequence number and writes its rows, partitioned
+    by the month of ``timeid``, to ``<root>/<table>/inc=<n>``, replacing that folder, so a batch redone
     after a stop writes the same place again. Once its tables are written,
     the batch is recorded by a new state file ``<root>/state/<n>.json``
     listing every committed batch; readers take the highest-numbered one,
     so nothing is ever deleted and a stop between steps leaves the last
     complete state in force. Readers only see committed batches, and a batch
-    id already recorded is skipped, so rerunning it changes nothing.
+    id already recorded is skipped, so rerunning it changes nothing. The state
+    also keeps the latest arrival taken from each source (``marks``), and the
+    number of the batch that earlier ones were merged into (``merged``).
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict | None = None
+        self._schemas: dict[str, str] = {}
 
     @property
     def _state_dir(self) -> str:
@@ -79,8 +103,6 @@ class BatchLog:
         return self._state
 
     def _read_state(self) -> dict:
-        import json
-
         if not path_exists(self.spark, self._state_dir):
             return {"batches": {}}
         fs, folder = _fs(self.spark, self._state_dir)
@@ -94,30 +116,58 @@ class BatchLog:
         return batch_id in self.state()["batches"]
 
     def next_number(self) -> int:
-        numbers = self.state()["batches"].values()
-        return max(numbers, default=0) + 1
+        return max([*self.state()["batches"].values(), self.state().get("merged", 0)], default=0) + 1
 
     def committed(self) -> list[int]:
-        return sorted(self.state()["batches"].values())
+        """The batches to read: the merged one and those after it."""
+        merged = self.state().get("merged", 0)
+        later = sorted(n for n in self.state()["batches"].values() if n > merged)
+        return [merged, *later] if merged else later
+
+    def marks(self) -> dict[str, dt.datetime | None]:
+        """The latest arrival taken from each source."""
+        marks = self.state().get("marks", {})
+        return {source: dt.datetime.fromisoformat(t) if t else None for source, t in marks.items()}
 
     def write(self, name: str, number: int, df: DataFrame) -> DataFrame:
         """Write one batch's rows of table ``name`` and return them as stored."""
         path = f"{self.root}/{name}/inc={number}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        self._schemas[name] = df.schema.json()
+        df.withColumn("month", month_of("timeid")).write.mode("overwrite").partitionBy("month").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def read(self, name: str, extra: list[int] = ()) -> DataFrame | None:
-        """Rows of table ``name`` from committed batches (plus ``extra`` ones), with column ``inc``."""
+    def read(self, name: str, extra: list[int] = (), months: list[int | None] | None = None) -> DataFrame | None:
+        """Rows of table ``name`` from committed batches (plus ``extra`` ones), with columns ``inc`` and ``month``.
+
+        With ``months``, only files of these months are read, and of rows without a day.
+        """
         numbers = [*self.committed(), *extra]
         if not numbers or not path_exists(self.spark, f"{self.root}/{name}"):
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("inc").isin(numbers))
-
-    def commit(self, batch_id: str, number: int) -> None:
+        schema = StructType.fromJson(json.loads({**self.state().get("schemas", {}), **self._schemas}[name]))
+        schema = schema.add("inc", IntegerType()).add("month", IntegerType())
+        paths = [p for p in (f"{self.root}/{name}/inc={n}" for n in numbers) if path_exists(self.spark, p)]
+        rows = self.spark.read.option("basePath", f"{self.root}/{name}").schema(schema).parquet(*paths)
+        if months is None:
+            return rows
+        return rows.where(F.col("month").isNull() | F.col("month").isin([m for m in months if m is not None]))
+
+    def commit(self, batch_id: str, number: int, marks: dict[str, dt.datetime | None] | None = None) -> None:
         """Record ``batch_id`` as committed under ``number`` in a new state file."""
-        import json
-
-        state = {"batches": {**self.state()["batches"], batch_id: number}}
+        state = {**self.state(), "batches": {**self.state()["batches"], batch_id: number}}
+        if marks is not None:
+            state["marks"] = {source: t.isoformat() if t else None for source, t in marks.items()}
+        self._record(state, number)
+
+    def compact(self, merges: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Write each table's committed rows, merged by its function, as one batch that stands for all of them."""
+        number = self.next_number()
+        for name, merge in merges.items():
+            self.write(name, number, merge(self.read(name)))
+        self._record({**self.state(), "merged": number}, number)
+
+    def _record(self, state: dict, number: int) -> None:
+        state["schemas"] = {**state.get("schemas", {}), **self._schemas}
         final = f"{self._state_dir}/{number}.json"
         write_marker(self.spark, f"{final}.tmp", json.dumps(state))
         fs, tmp = _fs(self.spark, f"{final}.tmp")

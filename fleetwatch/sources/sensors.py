@@ -33,6 +33,19 @@ class NoSensorFilesError(RuntimeError):
     """Raised when no landed file matches the accepted name pattern."""
 
 
+def find_sensor_files(spark: SparkSession, root: str, pattern: str = "*" + ACCEPTED_SUFFIX) -> DataFrame:
+    """The accepted files at any depth under ``root``, whatever they contain: ``file_path``, ``landed_at``, ``size``.
+
+    Only the listing is used; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+    return files.load(root).select(
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("length").alias("size"),
+    )
+
+
 def read_sensor_files(
     spark: SparkSession,
     root: str,

@@ -27,12 +27,13 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_p
 def sensor_file_stream(
     spark: SparkSession, root: str, pattern: str = "*" + ACCEPTED_SUFFIX, max_files_per_trigger: int = 100
 ) -> DataFrame:
-    """A stream of sensor lines from CSV files landing under ``root``, as the batch reader gives them."""
+    """A stream of sensor lines from CSV files landing at any depth under ``root``, as the batch reader gives them."""
     df = (
         spark.readStream.schema(SENSOR_FILE_SCHEMA)
         .option("sep", ";")
         .option("header", True)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(root)
     )

@@ -12,9 +12,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-UTILIZATION_TABLE = "aircraftutilization"
-INTERRUPTION_TABLE = "oldinstance.operationinterruption"
-
 
 @dataclass(frozen=True)
 class JdbcSource:
@@ -62,13 +59,11 @@ def read_jdbc_table(spark: SparkSession, source: JdbcSource, table: str) -> Data
     return spark.read.format("jdbc").options(**source.options()).option("dbtable", table).load()
 
 
-def read_utilization(spark: SparkSession, source: JdbcSource, table: str = UTILIZATION_TABLE) -> DataFrame:
+def read_utilization(spark: SparkSession, source: JdbcSource, table: str) -> DataFrame:
     """The daily utilization KPIs from the warehouse database."""
     return read_jdbc_table(spark, source, table)
 
 
-def read_interruptions(
-    spark: SparkSession, source: JdbcSource, table: str = INTERRUPTION_TABLE
-) -> DataFrame:
+def read_interruptions(spark: SparkSession, source: JdbcSource, table: str) -> DataFrame:
     """The operational interruption log from its own database."""
     return read_jdbc_table(spark, source, table)

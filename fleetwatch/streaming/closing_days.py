@@ -1,107 +1,95 @@
 """Daily sensor means that close a fixed time after the day ends.
 
-A line counts for day ``d`` only when it landed before midnight at the
-start of ``d + close_after_days + 1``. Lines are read in landing order with a
-watermark on ``landed_at``; each aircraft-day keeps its count, readable
-count and sum in the state, with an event-time timeout at its closing
-instant. When the watermark passes it, the day is emitted once and its
-state dropped, so the state only holds days still open.
+A line counts for day ``d`` only when it landed before midnight at the start of
+``d + close_after_days + 1``. The day closes once a line of an accepted file has
+landed at or after that midnight; it is then emitted, once, and leaves the
+state.
+
+Each micro-batch is summed per aircraft-day by Spark before anything is kept, so
+the state holds one row for each aircraft-day that is still open. Files may be
+read in any order: a line that landed in time counts as long as its day has not
+been emitted, and one read after that is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetwatch.config import KEY
-from fleetwatch.functions.parsing import PARSED_LINES_SQL, is_accepted_file
-from fleetwatch.sources.sensors import parse_sensor_lines
+from fleetwatch.functions.parsing import PARSED_LINES_SQL
+from fleetwatch.plans.storage import is_complete, write_table
+from fleetwatch.sources.sensors import accepted_lines, parse_sensor_lines
 from fleetwatch.streaming.sinks import run_until_done
 
 OUTPUT_SCHEMA = "aircraftid string, timeid date, lines bigint, avg_sensor_val double"
-STATE_SCHEMA = "lines long, n_values long, value_sum double"
+_OPEN_SCHEMA = "aircraftid string, timeid date, lines bigint, n_values bigint, value_sum double, clock timestamp_ntz"
 
 
-def counted_lines(lines: DataFrame, close_after_days: int = 3, watermark: bool = False) -> DataFrame:
-    """Accepted lines with a readable day that landed before their day closed.
+class ClosingDays:
+    """Open aircraft-days and emitted ones, stored per micro-batch below ``root``.
 
-    Adds ``event_time`` (the landing time as a zoned timestamp, which
-    watermarks need) and ``close_ms`` (the day's closing instant in epoch
-    milliseconds, both in the session time zone). With ``watermark`` the
-    event-time clock follows every landed line, so files that land too late
-    to count still move time forward and close the days before them. For
-    that, the whole test is one condition on ``event_time``: the optimizer
-    moves conditions that do not mention the event time below the
-    watermark, where they would hide those lines from the clock.
+    A micro-batch reads the open days that the one before it left and writes
+    its own, so one that is repeated after a stop writes the same again. The
+    clock, the latest landing time seen, is kept with the open days, in a row
+    without a day.
     """
-    timed = lines.withColumn("event_time", F.col("landed_at").cast("timestamp"))
-    if watermark:
-        timed = timed.withWatermark("event_time", "0 seconds")
-    parsed = parse_sensor_lines(accepted_lines_marked(timed), keep=("event_time", "accepted"))
-    closes = F.date_add("timeid", close_after_days + 1).cast("timestamp")
-    counts = F.col("accepted") & F.col("timeid").isNotNull() & (F.col("event_time") < closes)
-    return parsed.where(F.when(counts, F.col("event_time")).isNotNull()).select(
-        *KEY, "value", "event_time", F.unix_millis(closes).alias("close_ms")
-    )
-
-
-def accepted_lines_marked(lines: DataFrame) -> DataFrame:
-    """All lines, with ``accepted`` telling whether the file name pattern accepts them."""
-    return lines.withColumn("accepted", is_accepted_file("file_path"))
-
-
-def _day_updater():
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        aircraftid, day = key
-        if state.hasTimedOut:
-            lines, n_values, value_sum = state.get
-            state.remove()
-            mean = value_sum / n_values if n_values else None
-            yield pd.DataFrame(
-                {"aircraftid": [aircraftid], "timeid": [day], "lines": [lines], "avg_sensor_val": [mean]}
-            )
-            return
-        lines, n_values, value_sum = state.get if state.exists else (0, 0, 0.0)
-        close_ms = None
-        for pdf in batches:
-            lines += len(pdf)
-            n_values += int(pdf["value"].count())
-            value_sum += float(pdf["value"].sum(skipna=True))
-            close_ms = int(pdf["close_ms"].iloc[0])
-        state.update((lines, n_values, value_sum))
-        if close_ms is not None:
-            state.setTimeoutTimestamp(close_ms)
-
-    return update
-
-
-def closing_daily_means(lines_stream: DataFrame, close_after_days: int = 3) -> DataFrame:
-    """Stream of closed days: one row per aircraft-day when it closes."""
-    counted = counted_lines(lines_stream, close_after_days, watermark=True)
-    return counted.groupBy(*KEY).applyInPandasWithState(
-        _day_updater(),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+
+    def __init__(self, root: str, close_after_days: int = 3):
+        self.root = root.rstrip("/")
+        self.close_after_days = close_after_days
+
+    def _open(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        path = f"{self.root}/open/{batch_id}"
+        if not is_complete(spark, path):
+            return spark.createDataFrame([], _OPEN_SCHEMA)
+        return spark.read.schema(_OPEN_SCHEMA).parquet(path)
+
+    def write_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` handler: add the lines' sums, emit what has closed and keep the rest."""
+        spark = lines.sparkSession
+        before = self._open(spark, int(batch_id) - 1)
+        last = before.agg(F.max("clock")).first()[0]
+        closes = F.date_add("timeid", self.close_after_days + 1).cast("timestamp_ntz")
+        last_clock = F.lit(last).cast("timestamp_ntz")
+        parsed = parse_sensor_lines(accepted_lines(lines), keep=("landed_at",))
+        still_open = last_clock.isNull() | (closes > last_clock)
+        counts = F.col("timeid").isNotNull() & (F.col("landed_at") < closes) & still_open
+        # Lines that do not count still move the clock; they gather in the row without a day.
+        day = F.when(counts, F.col("timeid"))
+        new = parsed.groupBy(F.when(counts, F.col("aircraftid")).alias("aircraftid"), day.alias("timeid")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("value").alias("n_values"),
+            F.sum("value").alias("value_sum"),
+            F.max("landed_at").alias("clock"),
+        )
+        sums = [F.sum(c).alias(c) for c in ("lines", "n_values", "value_sum")]
+        merged = before.unionByName(new).groupBy(*KEY).agg(*sums, F.max("clock").alias("clock"))
+        merged = write_table(merged, f"{self.root}/merged/{int(batch_id)}")
+        clock = F.lit(merged.agg(F.max("clock")).first()[0]).cast("timestamp_ntz")
+        done = F.col("timeid").isNotNull() & (closes <= clock)
+        mean = F.when(F.col("n_values") > 0, F.col("value_sum") / F.col("n_values"))
+        emitted = merged.where(done).select(*KEY, "lines", mean.alias("avg_sensor_val"))
+        emitted.write.mode("overwrite").parquet(f"{self.root}/closed/batch={int(batch_id)}")
+        moved = spark.range(1).select(
+            F.lit(None).cast("string").alias("aircraftid"), F.lit(None).cast("date").alias("timeid"),
+            F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("n_values"),
+            F.lit(None).cast("double").alias("value_sum"), clock.alias("clock"),
+        )
+        left = merged.where(F.col("timeid").isNotNull() & ~F.coalesce(done, F.lit(False)))
+        left.unionByName(moved).write.mode("overwrite").parquet(f"{self.root}/open/{int(batch_id)}")
 
 
 def start_closing_daily_means(
     lines_stream: DataFrame, output_path: str, checkpoint: str, close_after_days: int = 3, trigger: dict | None = None
 ):
-    writer = closing_daily_means(lines_stream, close_after_days).writeStream.outputMode("append").format(
-        "parquet"
-    ).option("path", output_path)
-    return run_until_done(writer, checkpoint, trigger)
+    table = ClosingDays(output_path, close_after_days)
+    return run_until_done(lines_stream.writeStream.foreachBatch(table.write_batch), checkpoint, trigger)
 
 
 def closed_days(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(output_path)
+    """All emitted days."""
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{output_path}/closed").select("aircraftid", "timeid", "lines", "avg_sensor_val")
 
 
 # DuckDB statement of the same result as a batch query.
@@ -110,5 +98,6 @@ WITH parsed AS ({PARSED_LINES_SQL})
 SELECT aircraftid, timeid, count(*) AS lines, avg(value) AS avg_sensor_val
 FROM parsed
 WHERE timeid IS NOT NULL AND landed_at < CAST(timeid + 4 AS TIMESTAMP)
+  AND CAST(timeid + 4 AS TIMESTAMP) <= (SELECT max(landed_at) FROM parsed)
 GROUP BY aircraftid, timeid
 """

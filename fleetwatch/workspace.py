@@ -14,6 +14,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+STATE_VERSION = 2
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder jobs write under: the session's ``spark.checkpoint.dir``.
@@ -53,13 +55,35 @@ def code_tag() -> str:
     return f"{__version__}-{digest.hexdigest()[:10]}"
 
 
-def work_dir(spark: SparkSession, data_dir: str, name: str = "") -> str:
-    """A folder for one data set's outputs, stable across runs of the same data and code.
+def _base(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/fleetwatch"
+
+
+def state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder for state that outlives runs and releases, such as incremental tables.
+
+    It depends on the data set's path alone, so the state goes on when tables
+    grow. Raise ``STATE_VERSION`` when its format changes.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{_base(spark)}/state-{STATE_VERSION}/{tag}/{name}"
+
+
+def tables_tag(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and modification times of all files of a data set."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder for outputs made from the tables as they are now.
 
-    The code tag is part of the path, so models, tables and stream
-    checkpoints written by one build of the library are never resumed by
-    another.
+    When a table changes, so does the folder, and no job takes an output of the
+    old tables for a current one. The same holds for a change of the code.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = f"{checkpoint_root(spark)}/fleetwatch/{code_tag()}/{tag}"
-    return f"{base}/{name}" if name else base
+    return f"{_base(spark)}/outputs/{code_tag()}/{tables_tag(spark, data_dir)}/{name}"

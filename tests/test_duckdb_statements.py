@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 
 from fleetwatch import jobs
-from fleetwatch.operators import analytics, features, labels, model, quality, scoring
+from fleetwatch.operators import analytics, channels, features, labels, model, quality, scoring
 from fleetwatch.plans import incremental, prepare
 from fleetwatch.sources import sensors
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 
 CASES = {
+    "sensor_channel_features": (jobs.sensor_channel_features, channels.SENSOR_CHANNEL_FEATURES_SQL),
+    "channel_drift_before_interruption": (jobs.channel_drift_before_interruption, channels.CHANNEL_DRIFT_BEFORE_INTERRUPTION_SQL),
+    "interruption_survival_curve": (jobs.interruption_survival_curve, channels.INTERRUPTION_SURVIVAL_CURVE_SQL),
     "build_training_set": (jobs.training_rows, prepare.TRAINING_SET_SQL),
     "training_set_csv_roundtrip": (jobs.training_set_csv_roundtrip, prepare.TRAINING_SET_CSV_ROUNDTRIP_SQL),
     "daily_sensor_avg": (jobs.daily_sensor_avg, features.DAILY_SENSOR_AVG_SQL),

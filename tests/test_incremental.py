@@ -1,4 +1,4 @@
-"""Laws of the incremental jobs, on the smallest tables."""
+"""Stored tables kept current while data goes on arriving, on the smallest tables."""
 
 from __future__ import annotations
 
@@ -10,49 +10,79 @@ from pyspark.sql import functions as F
 from fleetwatch.plans import incremental
 from fleetwatch.plans.prepare import build_training_set
 from tests.conftest import data_dir
+from tests.test_plans import _scan_files_read
 from tests.frames import _close, normalized
 
+FIRST_END = dt.datetime(2024, 7, 1)
+ARRIVALS = ("landed_at", "loaded_at", "reported_at")
 
-def _tables(spark, name):
-    d = data_dir(name)
-    return [spark.read.parquet(f"{d}/{t}.parquet") for t in ("sensor_readings", "utilization", "interruptions")]
+
+def _tables(spark, name, until=None):
+    """The three tables as they were when only arrivals before ``until`` were there."""
+    frames = [spark.read.parquet(f"{data_dir(name)}/{t}.parquet") for t in ("sensor_readings", "utilization", "interruptions")]
+    if until is None:
+        return frames
+    return [df.where(F.col(c) < F.lit(until).cast("timestamp_ntz")) for df, c in zip(frames, ARRIVALS)]
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_rerunning_an_increment_changes_nothing(spark, scratch_dir):
-    lines, util, intr = _tables(spark, "sf0.001")
+def _same(stored, rebuilt):
+    stored, rebuilt = _rows(stored), _rows(rebuilt)
+    return len(stored) == len(rebuilt) and all(_close(a, b) for a, b in zip(normalized(stored), normalized(rebuilt)))
+
+
+def test_growing_tables_equal_a_rebuild_each_time(spark, scratch_dir):
     root = os.path.join(scratch_dir, "store")
-    windows = incremental.month_windows(dt.datetime(2024, 7, 1), dt.datetime(2025, 3, 1))
-    first = _rows(incremental.refresh_training_set(spark, root, lines, util, intr, windows))
+    for until in (dt.datetime(2024, 8, 15), dt.datetime(2024, 8, 25), dt.datetime(2024, 9, 10), None):
+        tables = _tables(spark, "sf0.001", until)
+        stored = incremental.refresh_training_set(spark, root, *tables, FIRST_END)
+        assert _same(stored, build_training_set(*tables))
     store = incremental.IncrementalTrainingSet(spark, root)
-    batches = dict(store.log.state()["batches"])
-    start, end = windows[3]
-    store.apply(
-        incremental.window_id(windows[3]),
-        incremental.arrived(lines, "landed_at", start, end),
-        incremental.arrived(util, "loaded_at", start, end),
-        incremental.arrived(intr, "reported_at", start, end),
-    )
-    assert incremental.IncrementalTrainingSet(spark, root).log.state()["batches"] == batches
-    assert _rows(incremental.IncrementalTrainingSet(spark, root).current()) == first
-    batch = _rows(build_training_set(lines, util, intr))
-    assert len(first) == len(batch) and all(_close(a, b) for a, b in zip(normalized(first), normalized(batch)))
+    before = store.log.state()
+    assert _same(incremental.refresh_training_set(spark, root, *tables, FIRST_END), stored)
+    assert incremental.IncrementalTrainingSet(spark, root).log.state() == before
+
+    store.compact()
+    merged = incremental.IncrementalTrainingSet(spark, root)
+    assert len(merged.log.committed()) == 1 and _same(merged.current(), stored)
+    # An increment of one day reads that month's files only.
+    lines, util, events = (df.limit(0) for df in tables)
+    day = tables[1].where("timeid = date'2024-03-05' and aircraftid is not null").limit(1)
+    merged.apply("one day", lines, util.union(day), events)
+    assert _scan_files_read(merged.log.read("sums", months=[202403])) < _scan_files_read(merged.log.read("sums"))
+    assert merged.current().count() >= stored.count()
+
+
+def test_current_utilization_follows_growing_tables(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "store")
+    for until in (dt.datetime(2024, 8, 15), dt.datetime(2024, 8, 25), dt.datetime(2024, 9, 10), None, None):
+        util = _tables(spark, "odd", until)[1]
+        stored = incremental.upsert_utilization(spark, root, util, FIRST_END)
+        assert _rows(stored) == _rows(incremental.latest_rows(util))
+    store = incremental.UtilizationUpsert(spark, root)
+    store.compact()
+    assert _rows(incremental.UtilizationUpsert(spark, root).current()) == _rows(stored)
 
 
 def test_upsert_ignores_batching_and_order(spark, scratch_dir):
-    _, util, _ = _tables(spark, "odd")
-    monthly = incremental.month_windows(dt.datetime(2024, 2, 1), dt.datetime(2025, 3, 1))
-    by_month = incremental.upsert_utilization(spark, os.path.join(scratch_dir, "a"), util, monthly)
-    reverse = incremental.UtilizationUpsert(spark, os.path.join(scratch_dir, "b"))
-    for w in reversed(monthly):
-        reverse.merge(incremental.window_id(w), incremental.arrived(util, "loaded_at", *w))
+    util = _tables(spark, "odd")[1]
     halves = incremental.UtilizationUpsert(spark, os.path.join(scratch_dir, "c"))
     odd_keys = F.pmod(F.dayofmonth("timeid"), F.lit(2)) == 1
-    halves.merge("odd days", util.where(odd_keys))
     halves.merge("even days", util.where(~odd_keys))
     halves.merge("odd days", util.where(odd_keys))
-    assert _rows(by_month) == _rows(reverse.current()) == _rows(halves.current())
-    assert by_month.count() == util.select("aircraftid", "timeid").distinct().count()
+    halves.merge("odd days", util.where(odd_keys))
+    assert _rows(halves.current()) == _rows(incremental.latest_rows(util))
+
+
+def test_no_increment_reaches_beyond_what_was_seen():
+    day = lambda m, d: dt.datetime(2024, m, d)
+    first = incremental.arrival_increments({}, {"a": day(8, 20), "b": day(9, 5), "c": None}, FIRST_END)
+    assert [s["a"][1] for s in first][-2:] == [day(8, 20)] * 2 and first[-1]["b"][1] == day(9, 5)
+    assert first[-1]["c"] == (None, None)
+    marks = {source: upto for source, (_, upto) in first[-1].items()}
+    assert incremental.arrival_increments(marks, {"a": day(8, 20), "b": day(9, 5), "c": None}, FIRST_END) == []
+    (again,) = incremental.arrival_increments(marks, {"a": day(8, 25), "b": day(9, 5), "c": None}, FIRST_END)[:1]
+    assert again["a"] == (day(8, 20), day(8, 25)) and again["b"] == (day(9, 5), day(9, 5))

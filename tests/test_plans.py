@@ -84,12 +84,12 @@ def test_single_aircraft_scan_opens_only_its_files(spark, scratch_dir):
     assert [r.value for r in lines.collect()] == ["2"]
 
 
-def test_requests_filter_lines_before_the_shuffle(spark):
-    from fleetwatch.operators.scoring import requested_lines
+def _scans(plan, table):
+    return plan.count(f"{table}.parquet]")
 
+
+def test_repeated_scans(spark):
     d = data_dir("sf0.001")
-    lines = spark.read.parquet(f"{d}/sensor_readings.parquet")
-    requests = spark.read.parquet(f"{d}/scoring_requests.parquet")
-    plan = _plan(requested_lines(lines, requests).groupBy("aircraftid", "timeid").count())
-    semi_joins = [line for line in plan.split("\n") if "LeftSemi" in line]
-    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+    assert _scans(_plan(jobs.sensor_heavy_hitter_aircraft(spark, d)), "sensor_readings") == 1
+    assert _scans(_plan(jobs.resent_sensor_files(spark, d)), "sensor_readings") == 2
+    assert _scans(_plan(jobs.request_coverage(spark, d)), "sensor_readings") == 1

@@ -114,21 +114,24 @@ def test_single_key_prediction_equals_batch(spark):
     assert batch.status == "ok" and batch.prediction == one.prediction and batch.verdict == one.verdict
 
 
-def test_both_request_paths_agree(spark, monkeypatch):
-    from fleetwatch.operators import scoring
+def test_results_do_not_depend_on_session_settings(spark):
+    """AUCs with and without exchange reuse, and reporting lags in a zone whose clocks change."""
+    from fleetwatch.operators.ranking import binary_auc
 
+    scored = spark.range(200_000).selectExpr("pmod(xxhash64(id), 100003) / 100003 AS s", "id")
+    scored = scored.selectExpr("s", "cast(pmod(xxhash64(id, 7), 1000) / 1000 < s AS int) AS y").repartition(7)
     d = data_dir("sf0.01")
-    requests = spark.read.parquet(f"{d}/scoring_requests.parquet")
-    lines = spark.read.parquet(f"{d}/sensor_readings.parquet")
-    util = spark.read.parquet(f"{d}/utilization.parquet")
-    model = jobs.saved_model(spark, d)
-    small = sorted(map(tuple, scoring.score_requests(model, requests, lines, util).collect()), key=repr)
-    monkeypatch.setattr(scoring, "BROADCAST_KEY_LIMIT", 0)
-    large = sorted(map(tuple, scoring.score_requests(model, requests, lines, util).collect()), key=repr)
-    assert small == large
-    cov_large = sorted(map(tuple, scoring.request_coverage(requests, lines, util).collect()), key=repr)
-    monkeypatch.setattr(scoring, "BROADCAST_KEY_LIMIT", 10**9)
-    assert sorted(map(tuple, scoring.request_coverage(requests, lines, util).collect()), key=repr) == cov_large
+    results = []
+    for reuse, zone in (("true", "UTC"), ("false", "America/New_York")):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        auc = binary_auc(scored, "s", "y").first()
+        lags = sorted(map(tuple, jobs.interruption_lag_quantiles(spark, d).collect()), key=repr)
+        results.append((round(auc.auc_roc, 9), round(auc.auc_pr, 9), [r[:2] for r in lags], [r[4] for r in lags]))
+    spark.conf.unset("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0][:3] == results[1][:3] and 0.8 < results[0][0] < 0.87
+    assert all(abs(a - b) < 0.5 for a, b in zip(results[0][3], results[1][3]))
 
 
 def test_holdout_comparison_covers_every_complete_row(spark):

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from fleetwatch.operators.features import daily_sensor_avg
-from fleetwatch.sources.sensors import read_sensor_files
+from fleetwatch.sources.sensors import find_sensor_files, read_sensor_files
 from fleetwatch.sources.streams import sensor_file_stream, table_stream
 from fleetwatch.streaming import closing_days, daily_means
 
@@ -38,11 +38,12 @@ def test_days_close_once_and_late_lines_are_left_out(spark, scratch_dir):
     # Lands on day + 4 at midnight: too late for 2024-03-01.
     _land(spark, land, 1, [_line("QA-AAA", "2024-03-01", dt.datetime(2024, 3, 5), "100.0"),
                            _line("QA-AAA", "2024-03-04", dt.datetime(2024, 3, 5), "7.0")])
-    # A rejected file still moves the clock forward.
-    _land(spark, land, 2, [_line("QA-AAC", "2024-03-20", dt.datetime(2024, 3, 20), "1.0", suffix=".CSV")])
+    # A rejected file closes nothing; a line without a readable day does.
+    _land(spark, land, 2, [_line("QA-AAC", "2024-03-20", dt.datetime(2024, 5, 20), "1.0", suffix=".CSV")])
+    _land(spark, land, 3, [_line("QA-AAC", "soon", dt.datetime(2024, 3, 20), "1.0"), _line("QA-AAC", "2024-03-19", dt.datetime(2024, 3, 20), "1.0")])
     stream = table_stream(spark, land, spark.createDataFrame([], LINE_SCHEMA).schema)
     closing_days.start_closing_daily_means(stream, out, ck)
-    got = sorted((r.aircraftid, r.timeid.isoformat(), r.lines, r.avg_sensor_val) for r in spark.read.parquet(out).collect())
+    got = sorted((r.aircraftid, r.timeid.isoformat(), r.lines, r.avg_sensor_val) for r in closing_days.closed_days(spark, out).collect())
     assert got == [
         ("QA-AAA", "2024-03-01", 2, 2.0),
         ("QA-AAA", "2024-03-04", 1, 7.0),
@@ -50,7 +51,28 @@ def test_days_close_once_and_late_lines_are_left_out(spark, scratch_dir):
     ]
     # A restart with nothing new emits nothing twice.
     closing_days.start_closing_daily_means(table_stream(spark, land, stream.schema), out, ck)
-    assert spark.read.parquet(out).count() == 3
+    assert closing_days.closed_days(spark, out).count() == 3
+    _land(spark, land, 4, [_line("QA-AAC", "2024-03-19", dt.datetime(2024, 3, 24), "1.0")])
+    closing_days.start_closing_daily_means(table_stream(spark, land, stream.schema), out, ck)
+    assert closing_days.closed_days(spark, out).where("aircraftid = 'QA-AAC'").collect()[0].lines == 1
+    # Only the row with the clock is left open.
+    states = sorted(int(name) for name in os.listdir(os.path.join(out, "open")))
+    assert spark.read.parquet(os.path.join(out, "open", str(states[-1]))).where("timeid is not null").count() == 0
+
+
+def test_equal_landing_times_and_files_out_of_order(spark, scratch_dir):
+    land, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    noon = dt.datetime(2024, 3, 1, 12)
+    for i in range(5):
+        _land(spark, land, i, [_line("QA-AAA", "2024-03-01", noon, "1.0")])
+    _land(spark, land, 5, [_line("QA-AAB", "2024-03-04", dt.datetime(2024, 3, 4, 12), "1.0")])
+    _land(spark, land, 6, [_line("QA-AAA", "2024-03-01", noon, "7.0")])  # read late, but its day is open
+    _land(spark, land, 7, [_line("QA-AAB", "2024-03-30", dt.datetime(2024, 3, 30), "1.0")])
+    _land(spark, land, 8, [_line("QA-AAA", "2024-03-01", noon, "9.0")])  # its day is closed
+    stream = table_stream(spark, land, spark.createDataFrame([], LINE_SCHEMA).schema)
+    closing_days.start_closing_daily_means(stream, out, ck)
+    got = {(r.aircraftid, r.lines, r.avg_sensor_val) for r in closing_days.closed_days(spark, out).collect()}
+    assert got == {("QA-AAA", 6, 2.0), ("QA-AAB", 1, 1.0)}
 
 
 def test_daily_means_stream_from_csv_files(spark, scratch_dir):
@@ -61,6 +83,9 @@ def test_daily_means_stream_from_csv_files(spark, scratch_dir):
         "b-QA-AAB.csv": ["date;series;value", "2024-03-01 08:00:00;s1;10", "01/03/2024;s1;5"],
         "c-QA-AAA.CSV": ["date;series;value", "2024-03-01 08:00:00;s1;1000"],
     }
+    os.makedirs(os.path.join(land, "2024-03-02"))
+    files["2024-03-02/d-QA-AAD.csv"] = ["date;series;value", "2024-03-02 08:00:00;s1;5"]
+    files["2024-03-02/e-QA-AAE.csv"] = ["date;series;value"]
     for i, (name, rows) in enumerate(files.items()):
         with open(os.path.join(land, name), "w") as fh:
             fh.write("\n".join(rows) + "\n")
@@ -68,9 +93,11 @@ def test_daily_means_stream_from_csv_files(spark, scratch_dir):
     table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
     daily_means.start_daily_means(sensor_file_stream(spark, land, max_files_per_trigger=1), table, ck)
     streamed = sorted((tuple(r) for r in daily_means.daily_means(spark, table).collect()), key=repr)
-    batch = sorted((tuple(r) for r in daily_sensor_avg(read_sensor_files(spark, land)).collect()), key=repr)
+    batch = sorted((tuple(r) for r in daily_sensor_avg(read_sensor_files(spark, land, recursive=True)).collect()), key=repr)
     assert streamed == batch
-    assert (("QA-AAA", dt.date(2024, 3, 1), 2.0)) in streamed
+    assert ("QA-AAA", dt.date(2024, 3, 1), 2.0) in streamed and ("QA-AAD", dt.date(2024, 3, 2), 5.0) in streamed
+    names = {r.file_path.rsplit("/", 1)[1] for r in find_sensor_files(spark, land).collect()}
+    assert names == {"a-QA-AAA.csv", "b-QA-AAB.csv", "d-QA-AAD.csv", "e-QA-AAE.csv"}
 
 
 def test_training_stream_collapses_copies(spark, scratch_dir):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetwatch.sources.warehouse import INTERRUPTION_TABLE, UTILIZATION_TABLE, JdbcSource
+from fleetwatch.sources.warehouse import JdbcSource
 
 
 def test_plain_read_options():
@@ -30,8 +30,3 @@ def test_partitioned_read_options():
 def test_partition_column_needs_bounds():
     with pytest.raises(ValueError):
         JdbcSource(url="jdbc:postgresql://db.example/dw", partition_column="timeid").options()
-
-
-def test_table_names():
-    assert UTILIZATION_TABLE == "aircraftutilization"
-    assert INTERRUPTION_TABLE == "oldinstance.operationinterruption"

@@ -1,14 +1,53 @@
-"""Where jobs keep their outputs."""
+"""Where jobs keep their outputs and state."""
 
 from __future__ import annotations
 
-from fleetwatch.workspace import checkpoint_root, work_dir
+import os
 
+from fleetwatch import jobs
+from fleetwatch.operators.model import save_model
+from fleetwatch.plans.storage import is_complete
+from fleetwatch.workspace import checkpoint_root, output_dir, state_dir
+from tests.conftest import data_dir
 
-def test_outputs_live_under_the_configured_folder(spark):
+
+def _copy(spark, folder):
+    """The smallest tables, with half of the requests and utilization rows."""
+    for name in ("sensor_readings", "utilization", "interruptions", "scoring_requests"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        if name == "scoring_requests":
+            table = table.where("request_id % 2 = 0")
+        if name == "utilization":
+            table = table.where("timeid < date'2024-07-01'")
+        table.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_outputs_live_under_the_configured_folder(spark, scratch_dir):
     configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert checkpoint_root(spark) == configured
-    a = work_dir(spark, "/data/a", "model")
+    os.makedirs(f"{scratch_dir}/a")
+    a, state = output_dir(spark, f"{scratch_dir}/a", "model"), state_dir(spark, f"{scratch_dir}/a", "set")
     assert a.startswith(configured + "/fleetwatch/") and a.endswith("/model")
-    assert work_dir(spark, "/data/a", "model") == a
-    assert work_dir(spark, "/data/b", "model") != a
+    assert output_dir(spark, f"{scratch_dir}/a", "model") == a
+    with open(f"{scratch_dir}/a/new.parquet", "w") as file:
+        file.write("x")
+    assert output_dir(spark, f"{scratch_dir}/a", "model") != a
+    assert state_dir(spark, f"{scratch_dir}/a", "set") == state
+
+
+def test_jobs_follow_changed_tables(spark, scratch_dir):
+    _copy(spark, scratch_dir)
+    few, rows = jobs.prepare_train_score(spark, scratch_dir).count(), jobs.train_and_validate(spark, scratch_dir).first()
+    for name in ("scoring_requests", "utilization"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.mode("overwrite").parquet(f"{scratch_dir}/{name}.parquet")
+    assert jobs.prepare_train_score(spark, scratch_dir).count() > 1.5 * few
+    assert jobs.train_and_validate(spark, scratch_dir).first().train_rows > rows.train_rows
+
+
+def test_a_model_counts_once_it_is_saved_whole(spark, scratch_dir):
+    half = f"{scratch_dir}/half"
+    os.makedirs(f"{half}/metadata")
+    open(f"{half}/metadata/_SUCCESS", "w").close()
+    assert not is_complete(spark, half)
+    save_model(jobs.saved_model(spark, data_dir("sf0.001")), half)
+    assert is_complete(spark, half)
