@@ -23,7 +23,7 @@ from fleetwatch.llm.tables import documents
 from fleetwatch.llm.word_hashes import word_hashes
 
 K1, B = 1.2, 0.75
-SHARD, BLOCK = 2048, 32
+SHARD, BLOCK = 8192, 32
 FREQUENT_TERMS = 256
 # Queries that are sent to the tasks at once; more take further passes.
 QUERY_BLOCK = 4096
@@ -55,6 +55,11 @@ class Queries:
         frequent = np.argsort(-self.holders, kind="stable")[:FREQUENT_TERMS]
         self.column = np.full(len(self.vocabulary), -1)
         self.column[frequent] = np.arange(len(frequent))
+        # Each query's frequent terms as ones in a row, and its other terms as a list.
+        column, query = self.column[self.terms], np.repeat(np.arange(len(self.ids)), np.diff(self.starts))
+        self.frequent = np.zeros((len(self.ids), FREQUENT_TERMS))
+        self.frequent[query[column >= 0], column[column >= 0]] = 1
+        self.rare = np.split(self.terms[column < 0], np.cumsum(np.bincount(query[column < 0], minlength=len(self.ids)))[:-1])
 
 
 def _read_queries(rows: list) -> Queries:
@@ -97,23 +102,20 @@ class _Shard:
     def search(self, queries: Queries, k: int, best: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Merge this shard's documents into the best ``k`` (scores, ids) of every query."""
         n = len(self.ids)
-        for q in range(len(queries.ids)):
-            terms = queries.terms[queries.starts[q] : queries.starts[q + 1]]
-            columns = queries.column[terms]
-            rare, columns = terms[columns < 0], columns[columns >= 0]
+        bounds = queries.frequent @ self.bounds.T
+        for q, rare in enumerate(queries.rare):
             begins, sizes = self.starts[rare], self.starts[rare + 1] - self.starts[rare]
             begins, sizes = begins[sizes > 0], sizes[sizes > 0]
             total = int(sizes.sum())
             spots = np.arange(total) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
             scores = np.bincount(self.docs[spots], weights=self.weights[spots], minlength=n)
-            bound = self.bounds[:, columns].sum(axis=1)
             known, ids = best[q]
             least = known[-1] if len(known) == k else 0.0
-            some = np.flatnonzero(scores + np.repeat(bound, BLOCK)[:n] >= least - 10.0**-_PLACES)
+            some = np.flatnonzero(scores + np.repeat(bounds[q], BLOCK)[:n] >= least - 10.0**-_PLACES)
             some = some[self.ids[some] != queries.ids[q]]
             if not len(some):
                 continue
-            full = np.round(scores[some] + self.frequent[some][:, columns].sum(axis=1), _PLACES)
+            full = np.round(scores[some] + self.frequent[some] @ queries.frequent[q], _PLACES)
             some, full = some[full > 0], full[full > 0]
             full, found = np.concatenate([known, full]), np.concatenate([ids, self.ids[some]])
             top = np.lexsort((found, -full))[:k]
