@@ -22,7 +22,7 @@ from fleetwatch.functions.keys import split_side
 from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.operators import analytics, channels, features, labels, model, quality, scoring, sketches
 from fleetwatch.operators.ranking import binary_auc
-from fleetwatch.plans import chain, incremental
+from fleetwatch.plans import chain, incremental, retraining
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.plans.prepare import build_training_set as _build
 from fleetwatch.plans.storage import is_complete, write_table
@@ -407,6 +407,34 @@ def tree_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_depth(train)
 
 
+def monthly_retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's tree, fitted on the data known by then and validated on the month that follows."""
+    root = output_dir(spark, data_dir, "retraining")
+    cycle = retraining.monthly_retraining_cycle(_lines(spark, data_dir), _util(spark, data_dir), _intr(spark, data_dir), root)
+    return write_table(cycle, f"{root}/metrics")
+
+
+def interruption_warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days ahead the monthly trees warned of each interruption; fits them if they are not there."""
+    root = output_dir(spark, data_dir, "retraining")
+    if not is_complete(spark, f"{root}/metrics"):
+        monthly_retraining_cycle(spark, data_dir)
+    stored = write_table(aircraft_day_features(spark, data_dir), output_dir(spark, data_dir, "lead_time/features"))
+    return retraining.interruption_warning_lead_time(stored, _intr(spark, data_dir), root)
+
+
+def subsystem_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One interruption tree per aircraft subsystem, with its validation AUCs."""
+    root = output_dir(spark, data_dir, "subsystems")
+    return retraining.subsystem_risk_models(aircraft_day_features(spark, data_dir), _intr(spark, data_dir), root)
+
+
+def channel_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation AUCs with the pooled sensor mean and with separate channel means."""
+    root = output_dir(spark, data_dir, "channel_models")
+    return retraining.channel_model_comparison(_stored_training(spark, data_dir), _lines(spark, data_dir), root)
+
+
 # ---- scoring ---------------------------------------------------------------
 
 

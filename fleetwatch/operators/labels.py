@@ -43,9 +43,10 @@ def qualifying_events(interruptions: DataFrame, rule: LabelRule = LabelRule()) -
     return interruptions.where(is_qualifying(rule)).select(*cols)
 
 
-def horizon_expand(events: DataFrame, days: int = LabelRule.horizon_days) -> DataFrame:
-    """Each event on its own day and on the ``days`` days before it."""
+def horizon_expand(events: DataFrame, days: int = LabelRule.horizon_days, *keep: str) -> DataFrame:
+    """Each event on its own day and on the ``days`` days before it, with the columns ``keep``."""
     return events.select(
+        *keep,
         "aircraftid",
         F.explode(F.sequence(F.date_sub("timeid", days), F.col("timeid"))).alias("timeid"),
     )
