@@ -15,9 +15,10 @@ from fleetwatch.schemas import SENSOR_FILE_SCHEMA
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing in ``path``."""
+    """A stream of the Parquet files landing at any depth under ``path``."""
     return (
         spark.readStream.schema(schema)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
         .parquet(path)

@@ -3,7 +3,9 @@
 Each micro-batch of updated rows is written to its own partition folder
 ``batch=<id>``, replacing anything there, so a micro-batch replayed after a
 restart writes the same folder again. Readers see, for every key, the rows
-of the latest batch that touched it.
+of the latest batch that touched it. From time to time the batches so far are
+merged into one table, ``merged/<id>``, so a reader opens that one and the few
+batches after it.
 """
 
 from __future__ import annotations
@@ -13,21 +15,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatch.plans.storage import folder_names, is_complete
+
+# Micro-batches after which the table is merged.
+COMPACT_EVERY = 50
+
 
 class KeyedTable:
     """Merge-on-read table keyed by ``key``; a key's rows are replaced as a whole."""
 
-    def __init__(self, root: str, key: Sequence[str]):
+    def __init__(self, root: str, key: Sequence[str], compact_every: int = COMPACT_EVERY):
         self.root = root.rstrip("/")
         self.key = list(key)
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store the batch's rows under its id."""
         batch.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
+        if (int(batch_id) + 1) % self.compact_every == 0:
+            # Only what came before is read, so a replayed batch merges the same rows again.
+            rows = self._stored(batch.sparkSession, int(batch_id))
+            latest_per_key(rows, self.key, "batch").write.mode("overwrite").parquet(f"{self.root}/merged/{int(batch_id)}")
+
+    def _stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest merged table and the batches after it, or those that make up the one of batch ``upto``."""
+        merged = [int(n) for n in folder_names(spark, f"{self.root}/merged") if upto is None or int(n) < upto]
+        merged = next((n for n in sorted(merged, reverse=True) if is_complete(spark, f"{self.root}/merged/{n}")), -1)
+        batches = [int(n.removeprefix("batch=")) for n in folder_names(spark, self.root) if n.startswith("batch=")]
+        later = [f"{self.root}/batch={n}" for n in sorted(batches) if n > merged and (upto is None or n <= upto)]
+        rows = spark.read.option("basePath", self.root).parquet(*later) if later else None
+        if merged < 0:
+            return rows if rows is not None else spark.read.parquet(self.root)
+        whole = spark.read.parquet(f"{self.root}/merged/{merged}").withColumn("batch", F.lit(merged))
+        return whole if rows is None else whole.unionByName(rows)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Rows of the latest batch for each key."""
-        return latest_per_key(spark.read.parquet(self.root), self.key, "batch")
+        return latest_per_key(self._stored(spark), self.key, "batch")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:

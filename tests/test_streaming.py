@@ -9,6 +9,7 @@ from fleetwatch.operators.features import daily_sensor_avg
 from fleetwatch.sources.sensors import find_sensor_files, read_sensor_files
 from fleetwatch.sources.streams import sensor_file_stream, table_stream
 from fleetwatch.streaming import closing_days, daily_means
+from fleetwatch.streaming.sinks import KeyedTable
 
 LINE_SCHEMA = "file_path string, landed_at timestamp_ntz, date string, series string, value string"
 
@@ -100,6 +101,21 @@ def test_daily_means_stream_from_csv_files(spark, scratch_dir):
     assert names == {"a-QA-AAA.csv", "b-QA-AAB.csv", "d-QA-AAD.csv", "e-QA-AAE.csv"}
 
 
+def test_keyed_table_merges_its_batches(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "keyed")
+    table = KeyedTable(root, ["k"], compact_every=3)
+    expected = {}
+    for n in range(8):
+        batch = {None if n % 4 == 0 else f"k{n % 4}": n, "all": n}
+        table.write_batch(spark.createDataFrame([*batch.items()], "k string, v int"), n)
+        expected |= batch
+        if n == 5:  # a batch replayed after a stop
+            table.write_batch(spark.createDataFrame([*batch.items()], "k string, v int"), n)
+        assert {r.k: r.v for r in table.current(spark).collect()} == expected
+    read = {os.path.relpath(f.removeprefix("file://"), root).rpartition("/")[0] for f in table.current(spark).inputFiles()}
+    assert read == {"merged/5", "batch=6", "batch=7"}
+
+
 def test_training_stream_collapses_copies(spark, scratch_dir):
     from decimal import Decimal
 
