@@ -1,7 +1,8 @@
 """Finding benchmark items in training text, also with other numbers, names and units.
 
-Texts become templates: numbers, names inside a sentence and units after a
-number turn into typed slots that keep their values aside. Documents and items
+Texts become templates: numbers, names and units after a number turn into typed
+slots that keep their values aside. A capitalised word at the start of a sentence
+may be a name or not, so windows that hold one are compared both ways. Documents and items
 that share windows of the template are matched by an equi-join. A window counts
 only if, along one alignment of document and item, each value of the item
 stands for one value of the document, as it does in a question asked anew with
@@ -25,30 +26,41 @@ BROADCAST_WINDOWS = 1_000_000
 # Words that count as units behind a number.
 UNITS = (
     "mm|cm|m|km|inch|inches|feet|foot|miles|mile|mg|g|kg|tons|pounds|ounces|ml|l|liters|gallons|"
-    "seconds|minutes|hours|days|weeks|months|years|dollars|cents|euros|percent|degrees|watts|volts|kmh|mph"
+    "seconds|minutes|hours|days|weeks|months|years|dollars|cents|euros|percent|degrees|watts|volts|kmh|mph|am|pm"
 )
 
-_NAME = r"(?<=[\p{Ll}\p{Nd},;]\x20)\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_GAP = r"(?:[^\p{L}\p{M}\p{N}⟨⟩.,]|[.,](?![0-9])|(?<![0-9])[.,])++"
-_NUMBER = r"(?<![^\x20])[0-9][0-9.,]*+(?![^\x20])"
-_UNIT = rf"(?<=[0-9]⟩\x20)(?:{UNITS})(?![^\x20])"
+_NAME = r"\p{Lu}(?<=[\p{Ll}\p{Nd},;]\x20\p{Lu})\p{Ll}[\p{L}\p{M}]*+"
+_START = r"\p{Lu}(?<![\p{L}\p{M}\p{N}]\p{Lu})\p{Ll}[\p{L}\p{M}]*+"
+_GAP = r"(?:[^\p{L}\p{M}\p{N}⟨⟩⟪⟫.,]|[.,](?![0-9])|(?<![0-9])[.,])++"
+_NUMBER = r"(?<![^\x20])[0-9][0-9.,]*+(?=[\p{L}\p{M}]*+(?![^\x20]))"
+_UNIT = rf"(?<=[0-9]⟩)\x20?({UNITS})(?![^\x20])"
 _SLOT = r"⟨(.)([^⟩]*)⟩"
-_WINDOW = rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WINDOW - 1}}}))"
+_WINDOW = rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WINDOW - 1}}}))[^\x20]++"
 
 
 def with_slots(text: Column) -> Column:
-    """The text in small letters, one space between words, and slots written ``⟨kind value⟩`` without the space."""
-    plain = F.translate(text, "⟨⟩", "  ")
-    plain = F.regexp_replace(plain, _NAME, "⟨n$0⟩")
+    """The text in small letters, one space between words, and slots written ``⟨kind value⟩`` without the space.
+
+    A capitalised word that may only start a sentence is written ``⟪word⟫``.
+    """
+    plain = F.translate(text, "⟨⟩⟪⟫", "    ")
+    plain = F.regexp_replace(F.regexp_replace(plain, _NAME, "⟨n$0⟩"), _START, "⟪$0⟫")
     plain = F.lower(F.regexp_replace(plain, _GAP, " "))
-    numbered = F.regexp_replace(F.regexp_replace(plain, _NUMBER, "⟨0$0⟩"), _UNIT, "⟨u$0⟩")
+    numbered = F.regexp_replace(F.regexp_replace(plain, _NUMBER, "⟨0$0⟩"), _UNIT, " ⟨u$1⟩")
     return F.when(text.rlike("[0-9]"), numbered).otherwise(plain)
 
 
 def _windows(rows: DataFrame, key: str, at: str, values: str) -> DataFrame:
-    """Every window of a text: its template, its place, and the values of its slots."""
+    """Every window of a text: its template, its place, and the values of its slots.
+
+    A window with sentence starts comes twice: with them as plain words, and as names.
+    """
     marked = rows.select(key, with_slots(F.col("text")).alias("text"))
     found = marked.select(key, F.posexplode(F.regexp_extract_all("text", F.lit(_WINDOW), F.lit(1))).alias(at, "window"))
+    word = F.replace(F.replace("window", F.lit("⟪")), F.lit("⟫"))
+    name = F.replace(F.replace("window", F.lit("⟪"), F.lit("⟨n")), F.lit("⟫"), F.lit("⟩"))
+    either = F.when(F.col("window").contains("⟪"), F.array(word, name)).otherwise(F.array("window"))
+    found = found.select(key, at, F.explode(either).alias("window"))
     slots = F.col("window").contains("⟨")
     return found.select(
         key,

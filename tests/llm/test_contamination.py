@@ -24,6 +24,16 @@ def test_values_may_change_but_consistently(spark):
     assert matches(spark, texts) == {(0, 0): False, (1, 0): True, (5, 0): True, (8, 0): False}
 
 
+def test_names_that_begin_sentences_and_joined_units(spark):
+    """The items are made up for the test."""
+    items = ("Anna has 12 boxes. Anna gives 3 to Omar. How many boxes does Anna have?", "The runs of 5km start at 3pm on each dry day of the year.")
+    anew = (items[0].replace("Anna", "Lena"), items[1].replace("5km", "7 miles").replace("3pm", "9am"))
+    joined = "Since Lena has 12 boxes, and Lena gives 3 to Omar, how many boxes does Lena have?"
+    assert matches(spark, [*items, *anew, "Well. " + anew[0], items[0].replace("How", "how"), joined], items) == {
+        (0, 0): False, (1, 1): False, (2, 0): True, (3, 1): True, (4, 0): True, (5, 0): False,
+    }
+
+
 def test_stored_documents(spark):
     """Against a search for the items' word runs."""
     docs = {r.doc_id: " ".join(re.findall(r"\w+", (r.text or "").lower())) for r in documents(spark, data_dir("sf0.1")).collect()}
