@@ -3,10 +3,10 @@
 Texts become templates: numbers, names and units after a number turn into typed
 slots that keep their values aside. A capitalised word at the start of a sentence
 may be a name or not, so windows that hold one are compared both ways. Documents and items
-that share windows of the template are matched by an equi-join. A window counts
-only if, along one alignment of document and item, each value of the item
-stands for one value of the document, as it does in a question asked anew with
-other values.
+that share windows of the template are matched by an equi-join. Along one
+alignment of document and item, each value of the item stands for one value of
+the document, as it does in a question asked anew with other values. Windows
+with another value there do not count, unless they match word for word.
 
 Everything is made of DataFrame functions.
 """
@@ -74,13 +74,40 @@ def _slot_values(window: Column) -> Column:
     return F.regexp_extract_all(window, F.lit(_SLOT), F.lit(2))
 
 
+def _consistent(windows: Column) -> Column:
+    """The windows of one alignment in which each asked value has the given value most frequent for it.
+
+    Of equally frequent ones the unchanged value is taken. Windows without changed values stay in any case.
+    """
+    pairs = F.flatten(F.transform(windows, lambda w: w["pairs"]))
+
+    def counted(pairs: Column) -> Column:
+        return F.transform(
+            F.array_distinct(pairs),
+            lambda v: F.struct(
+                F.size(F.filter(pairs, lambda p: p == v)).alias("n"), (v["asked"] == v["given"]).alias("same"), v["given"].alias("given"), v["asked"].alias("asked")
+            ),
+        )
+
+    def taken(counts: Column) -> Column:
+        best = F.transform(counts, lambda c: F.array_max(F.filter(counts, lambda o: o["asked"] == c["asked"])))
+        return F.transform(F.array_distinct(best), lambda b: F.struct(b["asked"].alias("asked"), b["given"].alias("given")))
+
+    def held(values: Column) -> Column:
+        return F.filter(windows, lambda w: F.forall(w["pairs"], lambda p: p["asked"] == p["given"]) | (F.size(F.array_except(w["pairs"], values)) == 0))
+
+    # An array of one element gives a value a name, so that it is worked out once and not for each element.
+    once = F.transform(F.transform(F.array(pairs), counted), taken)
+    return F.flatten(F.transform(once, held))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id``, ``item_id``, ``share`` and ``changed``.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored. A pair is returned if the document
     holds at least ``least_share`` of the item's windows; ``changed`` tells
-    whether any value differs. Texts with fewer words than a window, and null
+    whether any value differs in the windows that count. Texts with fewer words than a window, and null
     ones, match nothing. Rows with the same id count as one document or item.
     """
     # Without capitals an item has no names, just as its copies in capitals or small letters.
@@ -94,11 +121,11 @@ def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_S
     pairs = F.arrays_zip(_slot_values(F.col("item_window")).alias("asked"), _slot_values(F.col("doc_window")).alias("given"))
     pairs = F.when(F.col("item_window").isNotNull(), pairs).otherwise(F.array().cast("array<struct<asked:string,given:string>>"))
     along = hits.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
+        F.collect_set(F.struct(F.col("item_at").alias("place"), pairs.alias("pairs"))).alias("windows")
     )
-    one_to_one = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["asked"])))
-    changed = F.exists("values", lambda v: v["asked"] != v["given"])
-    places = along.filter(one_to_one).select("doc_id", "item_id", changed.alias("changed"), F.explode("places").alias("place"))
+    held = along.select("doc_id", "item_id", F.explode(_consistent(F.col("windows"))).alias("window"))
+    changed = F.exists("window.pairs", lambda v: v["asked"] != v["given"])
+    places = held.select("doc_id", "item_id", "window.place", changed.alias("changed"))
     found = places.groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("held"), F.max("changed").alias("changed"))
     share = F.col("held") / F.col("windows")
     return found.join(sizes, "item_id").filter(share >= least_share).select("doc_id", "item_id", share.alias("share"), "changed")

@@ -34,6 +34,18 @@ def test_names_that_begin_sentences_and_joined_units(spark):
     }
 
 
+def test_one_deviating_value_costs_only_its_windows(spark):
+    """The items are made up for the test: one holds 12 twice, in the other two quantities happen to be equal."""
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(50)]
+    words[10] = words[30] = "12"
+    second = [*words[:30], "13", *words[31:]]
+    anew = [*words[:10], "40", *words[11:30], "7", *words[31:]]
+    docs = spark.createDataFrame(list(enumerate(" ".join(w) for w in (words, second, anew))), "doc_id long, text string")
+    items = spark.createDataFrame([(0, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: (round(r.share * 46), r.changed) for r in ct.contaminated(docs, items).collect()}
+    assert found == {0: (46, False), 1: (41, False), 2: (41, True)}
+
+
 def test_stored_documents(spark):
     """Against a search for the items' word runs."""
     docs = {r.doc_id: " ".join(re.findall(r"\w+", (r.text or "").lower())) for r in documents(spark, data_dir("sf0.1")).collect()}
