@@ -20,6 +20,8 @@ from fleetwatch.llm.tables import benchmark, documents
 
 WINDOW = 5
 LEAST_SHARE = 0.8
+# So many windows of an item in a row (20 words) count as a quotation, however long the item is.
+LONG_RUN = 16
 # Items are sent to every task up to this many windows (some 100 MB); beyond it both sides are shuffled.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -106,7 +108,10 @@ def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_S
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored. A pair is returned if the document
-    holds at least ``least_share`` of the item's windows; ``changed`` tells
+    holds at least ``least_share`` of the item's windows. Whatever the share, it
+    is also returned if one place of the document holds ``LONG_RUN`` of them in
+    a row, or at least half and all but the ``WINDOW`` ones that a single other
+    word takes away. ``changed`` tells
     whether any value differs in the windows that count. Texts with fewer words than a window, and null
     ones, match nothing. Rows with the same id count as one document or item.
     """
@@ -123,12 +128,19 @@ def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_S
     along = hits.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct(F.col("item_at").alias("place"), pairs.alias("pairs"))).alias("windows")
     )
-    held = along.select("doc_id", "item_id", F.explode(_consistent(F.col("windows"))).alias("window"))
+    held = along.select("doc_id", "item_id", _consistent(F.col("windows")).alias("windows"))
+    held = held.withColumn("places", F.array_sort(F.array_distinct("windows.place")))
+    ends = F.arrays_zip(F.col("places").alias("first"), F.slice("places", LONG_RUN, F.size("places") + 1).alias("last"))
+    run = F.exists(ends, lambda e: F.coalesce(e["last"] - e["first"] == LONG_RUN - 1, F.lit(False)))
+    each = held.select("doc_id", "item_id", F.size("places").alias("together"), run.alias("run"), F.explode("windows").alias("window"))
     changed = F.exists("window.pairs", lambda v: v["asked"] != v["given"])
-    places = held.select("doc_id", "item_id", "window.place", changed.alias("changed"))
-    found = places.groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("held"), F.max("changed").alias("changed"))
+    found = each.groupBy("doc_id", "item_id").agg(
+        F.countDistinct("window.place").alias("held"), F.max(changed).alias("changed"), F.max("together").alias("together"), F.max("run").alias("run")
+    )
     share = F.col("held") / F.col("windows")
-    return found.join(sizes, "item_id").filter(share >= least_share).select("doc_id", "item_id", share.alias("share"), "changed")
+    one_word = (F.col("together") >= F.col("windows") - WINDOW) & (F.col("together") * 2 >= F.col("windows"))
+    wanted_pairs = found.join(sizes, "item_id").filter((share >= least_share) | F.col("run") | one_word)
+    return wanted_pairs.select("doc_id", "item_id", share.alias("share"), "changed")
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_names_that_begin_sentences_and_joined_units(spark):
     anew = (items[0].replace("Anna", "Lena"), items[1].replace("5km", "7 miles").replace("3pm", "9am"))
     joined = "Since Lena has 12 boxes, and Lena gives 3 to Omar, how many boxes does Lena have?"
     assert matches(spark, [*items, *anew, "Well. " + anew[0], items[0].replace("How", "how"), joined], items) == {
-        (0, 0): False, (1, 1): False, (2, 0): True, (3, 1): True, (4, 0): True, (5, 0): False,
+        (0, 0): False, (1, 1): False, (2, 0): True, (3, 1): True, (4, 0): True, (5, 0): False, (6, 0): True,
     }
 
 
@@ -46,6 +46,13 @@ def test_one_deviating_value_costs_only_its_windows(spark):
     assert found == {0: (46, False), 1: (41, False), 2: (41, True)}
 
 
+def test_one_other_word_and_long_quotations(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    short, long = " ".join(words[:15]), " ".join(words)
+    texts = [short.replace(words[at], "other") for at in (0, 3, 7, 14)] + [" ".join(words[30:50]), " ".join(words[30:49]), short.replace(words[4], "other").replace(words[10], "other")]
+    assert matches(spark, texts, (short, long)) == {(0, 0): False, (1, 0): False, (2, 0): False, (3, 0): False, (4, 1): False}
+
+
 def test_stored_documents(spark):
     """Against a search for the items' word runs."""
     docs = {r.doc_id: " ".join(re.findall(r"\w+", (r.text or "").lower())) for r in documents(spark, data_dir("sf0.1")).collect()}
