@@ -21,8 +21,13 @@ def _columns(docs: DataFrame) -> list:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text the quality classifier rejects."""
+    """Drop documents whose text the quality classifier rejects.
+
+    With too few trusted texts to learn from there is no classifier, and all documents stay.
+    """
     model = quality.fit_quality(docs, labels(spark, data_dir))
+    if not model.fitted:
+        return docs
     scored = quality.score_quality(docs, model, out="__score")
     return scored.filter(F.col("__score") >= quality.GOOD_ENOUGH).select(*_columns(docs))
 

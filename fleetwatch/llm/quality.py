@@ -82,6 +82,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def fitted(self) -> bool:
+        """Whether there was enough text to learn from; if not, every text gets the prior."""
+        return bool(self.weights.any())
+
     def scores(self, features: np.ndarray) -> np.ndarray:
         margin = ((features - self.mean) / self.scale) @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))

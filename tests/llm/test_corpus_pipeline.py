@@ -33,6 +33,13 @@ def test_stages_act_on_what_they_are_given(spark):
     assert {r.doc_id: bpe.decode(r.token_ids) for r in tokens} == texts
 
 
+def test_few_trusted_texts_drop_nothing(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"A plain text with the number {i}.") for i in range(60)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i < 5)) for i in range(40)], "doc_id long, quality int")
+    monkeypatch.setattr(corpus_pipeline, "labels", lambda *_: marks)
+    assert corpus_pipeline.keep_good_text(spark, docs, "").count() == 60
+
+
 def test_odd_documents(spark):
     """Nulls everywhere, repeated rows, extra columns with names used inside, and no rows."""
     schema = "doc_id long, text string, lang string, source string, n_chars long, kept string, score int, content string"
