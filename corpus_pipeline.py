@@ -46,9 +46,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also one with other values in it."""
-    found = contamination.contaminated(docs, benchmark(spark, data_dir))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*_columns(docs))
+    """Drop documents that hold a benchmark item, also one with other values in it.
+
+    Documents without an id are told apart by their text.
+    """
+    by_text = F.concat(F.lit("text "), F.sha2(F.col("text").cast("binary"), 256))
+    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("string"), by_text))
+    found = contamination.contaminated(keyed.select(F.col("__key").alias("doc_id"), "text"), benchmark(spark, data_dir))
+    held = found.select(F.col("doc_id").alias("__key")).distinct()
+    return keyed.join(held, "__key", "left_anti").select(*_columns(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

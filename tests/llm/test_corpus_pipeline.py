@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from fleetwatch.llm import byte_bpe, near_duplicates, secret_ledger
-from fleetwatch.llm.tables import documents, labels
+from fleetwatch.llm.tables import benchmark, documents, labels
 from tests.conftest import data_dir
 
 
@@ -40,6 +40,14 @@ def test_few_trusted_texts_drop_nothing(spark, monkeypatch):
     assert corpus_pipeline.keep_good_text(spark, docs, "").count() == 60
 
 
+def test_benchmark_text_without_an_id(spark):
+    folder = data_dir("sf0.01")
+    item = benchmark(spark, folder).first().text
+    docs = spark.createDataFrame([(None, item), (None, "Nothing of the kind."), (None, None), (1, item), (2, "Nor here.")], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_text(spark, docs, folder).collect()
+    assert sorted(str(r.text) for r in left) == ["None", "Nor here.", "Nothing of the kind."]
+
+
 def test_odd_documents(spark):
     """Nulls everywhere, repeated rows, extra columns with names used inside, and no rows."""
     schema = "doc_id long, text string, lang string, source string, n_chars long, kept string, score int, content string"
