@@ -147,7 +147,7 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _shared(vocabulary: bytes, pattern: str) -> ByteBpe:
+def shared_encoder(vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     """One encoder for all tasks of a Python worker."""
     return ByteBpe(read_ranks(vocabulary.splitlines()), pattern)
 
@@ -178,7 +178,7 @@ def encode(
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _shared(shared.value, pattern)
+        bpe = shared_encoder(shared.value, pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -202,7 +202,7 @@ def decode(
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _shared(shared.value, pattern)
+        bpe = shared_encoder(shared.value, pattern)
         for batch in batches:
             texts = [bpe.decode(i or []) for i in batch.column(kept.index(ids)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept, out])
@@ -215,7 +215,7 @@ def round_trip(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _shared(shared.value, pattern)
+        bpe = shared_encoder(shared.value, pattern)
         decimal = {i: str(i) for i in bpe.bytes_of}
         for batch in batches:
             counts, id_digests, byte_digests = [], [], []
