@@ -20,8 +20,20 @@ from fleetwatch import tables
 from fleetwatch.config import FEATURES, KEY, LabelRule, SplitRule
 from fleetwatch.functions.keys import split_side
 from fleetwatch.functions.parsing import PARSED_LINES_SQL
-from fleetwatch.operators import analytics, channels, features, labels, model, quality, scoring, sketches
-from fleetwatch.operators.ranking import binary_auc
+from fleetwatch.operators import (
+    analytics,
+    as_of,
+    channels,
+    features,
+    flights,
+    labels,
+    model,
+    quality,
+    scoring,
+    sketches,
+    workload,
+)
+from fleetwatch.operators.ranking import auc_of_groups, score_groups
 from fleetwatch.plans import chain, incremental, retraining
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.plans.prepare import build_training_set as _build
@@ -40,6 +52,7 @@ from fleetwatch.workspace import output_dir, state_dir
 
 DEFAULT_AIRCRAFT = "QH-TST"
 DEFAULT_DAY = "2024-06-14"
+SCORING_TABLES = (*tables.TRAINING_TABLES, tables.REQUESTS)
 
 
 def _lines(spark, d):
@@ -59,33 +72,45 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(_lines(spark, data_dir), _util(spark, data_dir), _intr(spark, data_dir))
 
 
-def _model_paths(spark, data_dir) -> chain.ChainPaths:
-    return chain.ChainPaths(output_dir(spark, data_dir, "model"))
+def _outputs(spark, data_dir) -> str:
+    """The folder of everything made from the sensor, utilization and interruption tables as they are now."""
+    return output_dir(spark, data_dir, "")
+
+
+def _model_paths(root: str) -> chain.ChainPaths:
+    return chain.ChainPaths(f"{root}/model")
 
 
-def _stored_training(spark, data_dir) -> DataFrame:
+def _stored_training(spark, data_dir, root: str) -> DataFrame:
     """The labelled set as a stored table (the learner rereads its input).
 
     The prepare job's output when it is complete, as the train step consumes
     what prepare wrote; otherwise the set is built and written once here.
     """
-    prepared = f"{output_dir(spark, data_dir, 'prepare')}/training_set"
+    prepared = f"{root}/prepare/training_set"
     if is_complete(spark, prepared):
         return spark.read.parquet(prepared)
-    paths = _model_paths(spark, data_dir)
+    paths = _model_paths(root)
     if is_complete(spark, paths.training_table):
         return spark.read.parquet(paths.training_table)
     return write_table(training_rows(spark, data_dir), paths.training_table)
 
 
-def saved_model(spark: SparkSession, data_dir: str):
+def saved_model(spark: SparkSession, data_dir: str, root: str | None = None):
     """The model saved by :func:`train_and_validate`, training it first if there is none."""
-    paths = _model_paths(spark, data_dir)
+    root = root or _outputs(spark, data_dir)
+    paths = _model_paths(root)
     if not is_complete(spark, paths.model):
-        train_and_validate(spark, data_dir)
+        _train_saved(spark, data_dir, root)
     return model.load_model(paths.model)
 
 
+def _train_saved(spark, data_dir, root: str) -> DataFrame:
+    paths = _model_paths(root)
+    _, metrics = _train(_stored_training(spark, data_dir, root), paths.model)
+    return write_table(metrics, paths.metrics)
+
+
 # ---- prepare ---------------------------------------------------------------
 
 
@@ -152,7 +177,7 @@ def sensor_scan_for_aircraft(spark: SparkSession, data_dir: str, aircraftid: str
 
 def sensor_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = write_table(
-        quality.sensor_file_inventory(_lines(spark, data_dir)), output_dir(spark, data_dir, "quality/file_inventory")
+        quality.sensor_file_inventory(_lines(spark, data_dir)), output_dir(spark, data_dir, "file_inventory", [tables.SENSOR_LINES])
     )
     quality.require_accepted_inventory(inventory)
     return inventory
@@ -160,7 +185,7 @@ def sensor_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(
-        quality.sensor_line_quarantine(_lines(spark, data_dir)), output_dir(spark, data_dir, "quality/sensor_quarantine")
+        quality.sensor_line_quarantine(_lines(spark, data_dir)), output_dir(spark, data_dir, "sensor_quarantine", [tables.SENSOR_LINES])
     )
 
 
@@ -282,6 +307,14 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.request_coverage(tables.requests(spark, data_dir), _lines(spark, data_dir), _util(spark, data_dir))
 
 
+def sensor_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flights.sensor_flights(_lines(spark, data_dir))
+
+
+def concurrent_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.concurrent_interruptions(_intr(spark, data_dir))
+
+
 # ---- sketches --------------------------------------------------------------
 
 
@@ -326,15 +359,14 @@ def ml_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training side, save the model (replacing it), return validation metrics."""
-    paths = _model_paths(spark, data_dir)
-    _, metrics = _train(_stored_training(spark, data_dir), paths.model)
-    return write_table(metrics, paths.metrics)
+    return _train_saved(spark, data_dir, _outputs(spark, data_dir))
 
 
 def _scored_validation(spark, data_dir):
-    rows = model.model_rows(_stored_training(spark, data_dir))
-    _, validation = model.split_sides(rows)
-    return model.predict(saved_model(spark, data_dir), validation)
+    root = _outputs(spark, data_dir)
+    fitted = saved_model(spark, data_dir, root)
+    _, validation = model.split_sides(model.model_rows(_stored_training(spark, data_dir, root)))
+    return model.predict(fitted, validation)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +379,16 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree fitted on the training side, as a node table."""
-    saved_model(spark, data_dir)
-    return model.tree_nodes(_model_paths(spark, data_dir).model, spark).drop("gain")
+    root = _outputs(spark, data_dir)
+    saved_model(spark, data_dir, root)
+    return model.tree_nodes(_model_paths(root).model, spark).drop("gain")
+
+
+def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the tree anew, save it in place of the earlier one, and return its node table."""
+    root = _outputs(spark, data_dir)
+    _train_saved(spark, data_dir, root)
+    return model.tree_nodes(_model_paths(root).model, spark).drop("gain")
 
 
 def decision_tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,16 +398,18 @@ def decision_tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    saved_model(spark, data_dir)
-    return model.feature_importance(model.tree_nodes(_model_paths(spark, data_dir).model, spark))
+    root = _outputs(spark, data_dir)
+    saved_model(spark, data_dir, root)
+    return model.feature_importance(model.tree_nodes(_model_paths(root).model, spark))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload, and score every complete training row with both models."""
-    rows = model.model_rows(_stored_training(spark, data_dir))
+    root = _outputs(spark, data_dir)
+    rows = model.model_rows(_stored_training(spark, data_dir, root))
     train, _ = model.split_sides(rows)
     fitted = model.fit_tree(train)
-    path = output_dir(spark, data_dir, "save_load/model")
+    path = f"{root}/save_load/model"
     model.save_model(fitted, path)
     loaded = model.load_model(path)
     first = model.predict(fitted, rows).withColumnRenamed("prediction", "prediction_fitted").drop("probability")
@@ -377,50 +419,58 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tree fitted to a noise-free rule, saved, reloaded and scored on every row."""
-    rows = model.model_rows(_stored_training(spark, data_dir))
+    root = _outputs(spark, data_dir)
+    rows = model.model_rows(_stored_training(spark, data_dir, root))
     ruled = rows.withColumn("rule", ((F.col("delays") >= 1) & (F.col("flightcycles") >= 4)).cast("int"))
     fitted = model.fit_tree(ruled, label_col="rule")
-    path = output_dir(spark, data_dir, "rule_tree/model")
+    path = f"{root}/rule_tree/model"
     model.save_model(fitted, path)
     return model.predict(model.load_model(path), ruled).select(*KEY, "rule", "prediction")
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC and PR AUC of each raw feature used alone as a score."""
+    """ROC and PR AUC of each raw feature used alone as a score.
+
+    The feed is read once: what follows works on the stored groups of equal scores.
+    """
     training = training_rows(spark, data_dir)
     pairs = ", ".join(f"'{f}', CAST({f} AS DOUBLE)" for f in FEATURES)
     long = training.select(labels.label_encode().alias("y"), "*").selectExpr(
         "y", f"stack({len(FEATURES)}, {pairs}) AS (feature, score)"
     ).where(F.col("score").isNotNull())
-    counts = long.groupBy("feature").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(binary_auc(long, "score", "y", ["feature"]), "feature", "left")
+    groups = write_table(score_groups(long, "score", "y", ["feature"]), output_dir(spark, data_dir, "feature_scores"))
+    counts = groups.groupBy("feature").agg(F.sum(F.col("pos") + F.col("neg")).cast("long").alias("rows"))
+    return counts.join(auc_of_groups(groups, ["feature"]), "feature", "left")
 
 
 def aircraft_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUCs with aircraft-days held out against whole aircraft held out."""
-    return compare_holdouts(_stored_training(spark, data_dir))
+    return compare_holdouts(_stored_training(spark, data_dir, _outputs(spark, data_dir)))
 
 
 def tree_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model.model_rows(_stored_training(spark, data_dir))
+    rows = model.model_rows(_stored_training(spark, data_dir, _outputs(spark, data_dir)))
     train, _ = model.split_sides(rows)
     return tune_depth(train)
 
 
 def monthly_retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's tree, fitted on the data known by then and validated on the month that follows."""
-    root = output_dir(spark, data_dir, "retraining")
+    return _retrained(spark, data_dir, f"{_outputs(spark, data_dir)}/retraining")
+
+
+def _retrained(spark, data_dir, root: str) -> DataFrame:
     cycle = retraining.monthly_retraining_cycle(_lines(spark, data_dir), _util(spark, data_dir), _intr(spark, data_dir), root)
     return write_table(cycle, f"{root}/metrics")
 
 
 def interruption_warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days ahead the monthly trees warned of each interruption; fits them if they are not there."""
-    root = output_dir(spark, data_dir, "retraining")
-    if not is_complete(spark, f"{root}/metrics"):
-        monthly_retraining_cycle(spark, data_dir)
-    stored = write_table(aircraft_day_features(spark, data_dir), output_dir(spark, data_dir, "lead_time/features"))
-    return retraining.interruption_warning_lead_time(stored, _intr(spark, data_dir), root)
+    root = _outputs(spark, data_dir)
+    if not is_complete(spark, f"{root}/retraining/metrics"):
+        _retrained(spark, data_dir, f"{root}/retraining")
+    stored = write_table(aircraft_day_features(spark, data_dir), f"{root}/lead_time/features")
+    return retraining.interruption_warning_lead_time(stored, _intr(spark, data_dir), f"{root}/retraining")
 
 
 def subsystem_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,8 +481,9 @@ def subsystem_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUCs with the pooled sensor mean and with separate channel means."""
-    root = output_dir(spark, data_dir, "channel_models")
-    return retraining.channel_model_comparison(_stored_training(spark, data_dir), _lines(spark, data_dir), root)
+    root = _outputs(spark, data_dir)
+    training = _stored_training(spark, data_dir, root)
+    return retraining.channel_model_comparison(training, _lines(spark, data_dir), f"{root}/channel_models")
 
 
 # ---- scoring ---------------------------------------------------------------
@@ -446,13 +497,20 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scoring.score_requests(
         saved_model(spark, data_dir), tables.requests(spark, data_dir), _lines(spark, data_dir), _util(spark, data_dir)
     )
-    return write_table(scored, output_dir(spark, data_dir, "scoring/scored_requests"))
+    return write_table(scored, output_dir(spark, data_dir, "scored_requests", SCORING_TABLES))
+
+
+def features_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with the newest features that had arrived when it was made."""
+    root = output_dir(spark, data_dir, "as_of", SCORING_TABLES)
+    return as_of.features_as_of_request(tables.requests(spark, data_dir), _lines(spark, data_dir), _util(spark, data_dir), root)
 
 
 def risk_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features.aircraft_day_features(_lines(spark, data_dir), _util(spark, data_dir))
-    history = scoring.risk_history_backfill(saved_model(spark, data_dir), feats)
-    return write_table(history, output_dir(spark, data_dir, "scoring/risk_history"))
+    root = _outputs(spark, data_dir)
+    history = scoring.risk_history_backfill(saved_model(spark, data_dir, root), feats)
+    return write_table(history, f"{root}/scoring/risk_history")
 
 
 def fleet_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +525,7 @@ def prepare_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
         _util(spark, data_dir),
         _intr(spark, data_dir),
         tables.requests(spark, data_dir),
-        output_dir(spark, data_dir, "chain"),
+        output_dir(spark, data_dir, "chain", SCORING_TABLES),
     )
 
 
@@ -501,27 +559,26 @@ FROM r GROUP BY feature
 
 # ---- incremental -----------------------------------------------------------
 
-# The stored state starts from everything that arrived before this instant;
-# later arrivals are applied one calendar month at a time.
-INCREMENTAL_START = "2024-07-01T00:00:00"
+# The stored state starts from everything that arrived before this day.
+INCREMENTAL_START = dt.date(2024, 7, 1)
 
 
 def refresh_training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge what arrived since the last run; the first run starts from data arrived before July 2024."""
+    """Merge what changed since the last run; the first run starts from data arrived before July 2024."""
     return incremental.refresh_training_set(
         spark,
         state_dir(spark, data_dir, "incremental/training_set"),
         _lines(spark, data_dir),
         _util(spark, data_dir),
         _intr(spark, data_dir),
-        dt.datetime.fromisoformat(INCREMENTAL_START),
+        INCREMENTAL_START,
     )
 
 
 def utilization_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the warehouse loads since the last run, month by month, into one current row per key."""
+    """Merge the warehouse loads since the last run into one current row per key."""
     root = state_dir(spark, data_dir, "incremental/utilization_latest")
-    return incremental.upsert_utilization(spark, root, _util(spark, data_dir), dt.datetime.fromisoformat(INCREMENTAL_START))
+    return incremental.upsert_utilization(spark, root, _util(spark, data_dir), INCREMENTAL_START)
 
 
 # DuckDB statement of the days lost by the feature join, per aircraft.

@@ -170,10 +170,14 @@ def censored_label_days(training: DataFrame, interruptions: DataFrame, horizon:
 
 
 def interruption_episodes(interruptions: DataFrame, gap_days: int = 7, rule: LabelRule = LabelRule()) -> DataFrame:
-    """Chains of qualifying events, each within ``gap_days`` of the one before."""
+    """Chains of qualifying events, each within ``gap_days`` of the one before.
+
+    Events are counted per day first, so the windows hold one row per aircraft-day.
+    """
     events = qualifying_events(interruptions, rule).where(F.col("aircraftid").isNotNull())
+    days = events.groupBy(*KEY).agg(F.count(F.lit(1)).alias("events"))
     by_day = Window.partitionBy("aircraftid").orderBy("timeid")
-    starts = events.withColumn(
+    starts = days.withColumn(
         "new_episode",
         F.coalesce((F.datediff("timeid", F.lag("timeid").over(by_day)) > gap_days).cast("int"), F.lit(1)),
     )
@@ -183,7 +187,7 @@ def interruption_episodes(interruptions: DataFrame, gap_days: int = 7, rule: Lab
     return numbered.groupBy("aircraftid", "episode").agg(
         F.min("timeid").alias("episode_start"),
         F.max("timeid").alias("episode_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("events").alias("events"),
     ).drop("episode")
 
 

@@ -54,9 +54,10 @@ def daily_sensor_avg(lines: DataFrame) -> DataFrame:
     return sensor_projection(lines).groupBy(*KEY).agg(F.avg("value").alias("avg_sensor_val"))
 
 
-def kpi_projection(utilization: DataFrame) -> DataFrame:
-    """The key and the three KPIs, with cycles and delays truncated to int."""
+def kpi_projection(utilization: DataFrame, *extra: str) -> DataFrame:
+    """The key and the three KPIs, with cycles and delays truncated to int, behind ``extra`` columns."""
     return utilization.select(
+        *extra,
         "aircraftid",
         "timeid",
         F.col("flighthours").cast("double").alias("flighthours"),

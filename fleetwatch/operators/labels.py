@@ -26,8 +26,8 @@ def is_qualifying(rule: LabelRule = LabelRule()):
     )
 
 
-def qualifying_events(interruptions: DataFrame, rule: LabelRule = LabelRule()) -> DataFrame:
-    """``interruption_id, aircraftid, timeid, kind`` of the events that drive the label.
+def qualifying_events(interruptions: DataFrame, rule: LabelRule = LabelRule(), *extra: str) -> DataFrame:
+    """``interruption_id, aircraftid, timeid, kind`` of the events that drive the label, behind ``extra`` columns.
 
     The filter is on raw columns, so it reaches the database or the scan.
     The aircraft is the registration as written (it may be null) and the day
@@ -40,7 +40,7 @@ def qualifying_events(interruptions: DataFrame, rule: LabelRule = LabelRule()) -
     ]
     if "interruption_id" in interruptions.columns:
         cols.insert(0, "interruption_id")
-    return interruptions.where(is_qualifying(rule)).select(*cols)
+    return interruptions.where(is_qualifying(rule)).select(*extra, *cols)
 
 
 def horizon_expand(events: DataFrame, days: int = LabelRule.horizon_days, *keep: str) -> DataFrame:

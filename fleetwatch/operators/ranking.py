@@ -3,7 +3,7 @@
 A running total needs a global order. Instead of a window without a
 partition (which moves every row into one task), the order key is cut into
 ranges at fixed boundaries, each range's totals are added up into offsets (one
-row per range: a bounded table that is broadcast), and a window inside each
+row per range and group), and a window inside each
 range finishes the sums. Work and memory stay spread over all tasks, and as a
 row's range follows from its key alone, it is the same however often Spark
 works it out.
@@ -45,31 +45,41 @@ def running_totals(
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in value_cols],
     )
     inside = Window.partitionBy(*group_cols, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = ranged.join(F.broadcast(offsets), [*group_cols, "_part"])
+    # Without groups there is one row per range; with them, Spark decides by size.
+    joined = ranged.join(offsets if group_cols else F.broadcast(offsets), [*group_cols, "_part"])
     return joined.select(
         *[c for c in df.columns],
         *[(F.sum(c).over(inside) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in value_cols],
     )
 
 
+def score_groups(scored: DataFrame, score_col: str, label_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows with equal scores as one: ``_score``, and how many are positive (``pos``) and negative (``neg``)."""
+    return scored.groupBy(*group_cols, F.col(score_col).alias("_score")).agg(
+        F.sum(F.col(label_col).cast("double")).alias("pos"),
+        F.sum((1 - F.col(label_col)).cast("double")).alias("neg"),
+    )
+
+
 def binary_auc(
     scored: DataFrame,
     score_col: str,
     label_col: str,
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """ROC AUC and precision-recall AUC of ``score_col`` against a 0/1 ``label_col``.
+    """:func:`auc_of_groups` of the scores' groups. The scores are worked out more than once; store dear ones first."""
+    return auc_of_groups(score_groups(scored, score_col, label_col, group_cols), group_cols)
 
-    Rows with equal scores form one group. Going from the highest score
+
+def auc_of_groups(grouped: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC and precision-recall AUC of :func:`score_groups`.
+
+    Going from the highest score
     down, ``tp`` and ``fp`` are running sums including the current group;
     ``auc_roc = sum(neg * (tp - pos / 2)) / (P * N)`` and ``auc_pr = sum(pos *
     (precision + previous precision) / 2) / P``, the first group's previous
     precision being its own. Null when ``P`` or ``N`` is zero.
     """
-    grouped = scored.groupBy(*group_cols, F.col(score_col).alias("_score")).agg(
-        F.sum(F.col(label_col).cast("double")).alias("pos"),
-        F.sum((1 - F.col(label_col)).cast("double")).alias("neg"),
-    )
     cum = running_totals(grouped, "_score", ["pos", "neg"], group_cols)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")

@@ -1,23 +1,26 @@
-"""Keeping stored tables current as late data arrives, without rebuilding them.
+"""Keeping stored tables current as data arrives, without rebuilding them.
 
-Both jobs apply inputs in batches selected by arrival time (``landed_at``,
-``loaded_at``, ``reported_at``) and keep their state as append-only Parquet
-tables (see ``BatchLog``): a batch id applied once is never applied again,
-and a stopped batch is redone in place.
+A run counts what each source holds per day of arrival and takes the days whose
+rows are not those it took before. So nothing is lost that arrives late, also
+on a day or at an instant already taken, and rows that were replaced or removed
+are followed. Where nothing changed, a run changes nothing.
+
+Sensor files are told apart by path, landing time and number of lines: they are
+expected not to change once landed. The other tables are compared by all columns used.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import KEY, LabelRule
-from fleetwatch.operators.features import daily_sensor_sums, daily_sensor_sums_by, kpi_projection
+from fleetwatch.operators.features import daily_sensor_sums_by, kpi_projection
 from fleetwatch.operators.labels import horizon_expand, label_assign, qualifying_events
 from fleetwatch.plans.prepare import TRAINING_COLUMNS
-from fleetwatch.plans.storage import BatchLog, month_of
+from fleetwatch.plans.storage import ArrivalLog, Arrivals, arrival_day, arrivals, arrived_on, month_of
 from fleetwatch.streaming.sinks import latest_per_key
 
 UTILIZATION_COLUMNS = (
@@ -31,60 +34,20 @@ UTILIZATION_COLUMNS = (
     "loaded_at",
 )
 
+# The arrival time of each source, and the columns that tell its rows apart.
+ARRIVAL_COLUMNS = {
+    "lines": ("landed_at", ("file_path", "landed_at")),
+    "utilization": ("loaded_at", UTILIZATION_COLUMNS),
+    "interruptions": ("reported_at", ("interruption_id", "aircraftregistration", "subsystem", "starttime", "kind", "reported_at")),
+}
 
-# Increments after which the stored tables are merged into one.
+# Increments, and days taken again, after which the stored tables are merged into one.
 COMPACT_AFTER = 12
+COMPACT_REPLACED = 500
 
-# The interval of arrival times (after, upto] that an increment takes from one source.
-Span = tuple[dt.datetime | None, dt.datetime | None]
-
-
-def arrived(df: DataFrame, column: str, span: Span) -> DataFrame:
-    """Rows that arrived after the first and not after the second time; an open start takes all earlier ones."""
-    after, upto = span
-    if upto is None:
-        return df.where(F.lit(False))
-    cond: Column = F.col(column) <= F.lit(upto).cast("timestamp_ntz")
-    if after is not None:
-        cond = cond & (F.col(column) > F.lit(after).cast("timestamp_ntz"))
-    return df.where(cond)
 
-
-def arrival_increments(
-    marks: dict[str, dt.datetime | None], latest: dict[str, dt.datetime | None], first_end: dt.datetime
-) -> list[dict[str, Span]]:
-    """What has arrived since ``marks``, split at ``first_end`` and then at the end of each month.
-
-    No increment reaches beyond the latest arrival actually seen in a source,
-    so what arrives later, also within the same month, is taken next time. A
-    source is expected to be complete up to its latest arrival.
-    """
-    seen = [t for t in latest.values() if t is not None]
-    if not seen:
-        return []
-    ends, boundary = [], first_end
-    while boundary <= max(seen):
-        ends.append(boundary - dt.timedelta(microseconds=1))
-        boundary = dt.datetime(boundary.year + (boundary.month == 12), boundary.month % 12 + 1, 1)
-    marks, found = dict(marks), []
-    for end in [*ends, max(seen)]:
-        spans = {}
-        for source, last in latest.items():
-            mark = marks.get(source)
-            upto = mark if last is None else min(end, last)
-            spans[source] = (mark, upto if mark is None or upto > mark else mark)
-        if any(after != upto for after, upto in spans.values()):
-            found.append(spans)
-            marks = {source: upto for source, (_, upto) in spans.items()}
-    return found
-
-
-def span_id(spans: dict[str, Span]) -> str:
-    return " ".join(f"{source}:{upto.isoformat() if upto else '-'}" for source, (_, upto) in sorted(spans.items()))
-
-
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """One row per aircraft-day: the latest load, ties broken by the greatest figures (nulls lowest).
+def latest_rows(rows: DataFrame, *extra: str) -> DataFrame:
+    """One row per aircraft-day (and ``extra`` columns): the latest load, ties broken by the greatest figures (nulls lowest).
 
     ``max`` over a struct compares field by field with nulls lowest, so the
     whole choice is one aggregate per key and does not depend on the order
@@ -93,8 +56,9 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     order = F.struct(
         "loaded_at", "flighthours", "flightcycles", "delays", "delayedminutes", "cancellations"
     )
-    best = rows.groupBy(*KEY).agg(F.max(order).alias("_w"))
+    best = rows.groupBy(*extra, *KEY).agg(F.max(order).alias("_w"))
     return best.select(
+        *extra,
         *KEY,
         "_w.flighthours",
         "_w.flightcycles",
@@ -105,31 +69,46 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def increments(log: ArrivalLog, now: dict[str, Arrivals], first_end: dt.date) -> list[dict[str, set[dt.date]]]:
+    """The changed days of each source: those before ``first_end`` as one increment, and later ones as another."""
+    changed = {source: log.changed(source, seen) for source, seen in now.items()}
+    early = {source: {day for day in days if day < first_end} for source, days in changed.items()}
+    late = {source: days - early[source] for source, days in changed.items()}
+    return [days for days in (early, late) if any(days.values())]
+
+
+def _seen(sources: dict[str, DataFrame]) -> dict[str, Arrivals]:
+    return {source: arrivals(df, *ARRIVAL_COLUMNS[source]) for source, df in sources.items()}
+
+
+def _needs_merging(log: ArrivalLog) -> bool:
+    return len(log.state()["increments"]) > COMPACT_AFTER or max(map(len, log.state()["replaced"].values()), default=0) > COMPACT_REPLACED
+
+
 class UtilizationUpsert:
-    """Current utilization rows, one per aircraft-day, merged batch by batch.
+    """Current utilization rows, one per aircraft-day.
 
-    A batch stores only its own best row per key; the current table takes
-    the best row per key over all committed batches. As the choice is a
-    maximum, batches may arrive in any grouping and order, and one applied
-    twice changes nothing.
+    An increment stores its own best row per aircraft-day and day of arrival; the
+    current table takes the best of them all. As the choice is a maximum, loads
+    may be taken in any grouping and order.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root)
+        self.log = ArrivalLog(spark, root)
 
-    def merge(self, batch_id: str, batch: DataFrame, marks: dict[str, dt.datetime | None] | None = None) -> None:
-        if self.log.applied(batch_id):
-            return
+    def apply(self, utilization: DataFrame, days: set[dt.date], now: Arrivals) -> None:
+        """Take the rows that arrived on ``days``, in place of those taken from these days before."""
         number = self.log.next_number()
-        self.log.write("rows", number, latest_rows(batch.select(*UTILIZATION_COLUMNS)))
-        self.log.commit(batch_id, number, marks)
+        rows = arrived_on(utilization, "loaded_at", days, now).select(*UTILIZATION_COLUMNS)
+        self.log.write("utilization", number, latest_rows(rows.withColumn("arrived", arrival_day("loaded_at")), "arrived"))
+        self.log.commit(self.log.after(number, {"utilization": days}, {"utilization": now}))
 
     def compact(self) -> None:
-        """Merge the stored batches into one with the same current rows."""
-        self.log.compact({"rows": lambda rows: latest_rows(rows)})
+        """Merge the stored increments into one with the same current rows."""
+        self.log.compact({"utilization": lambda rows: rows.drop("inc", "month")})
 
     def current(self) -> DataFrame | None:
-        rows = self.log.read("rows")
+        rows = self.log.read("utilization")
         return None if rows is None else latest_rows(rows)
 
 
@@ -137,75 +116,71 @@ class IncrementalTrainingSet:
     """The labelled training set, kept current by rebuilding changed aircraft-days.
 
     Every increment appends its own rows to four tables: per-day sensor
-    sums, KPI rows, qualifying events (all at aircraft-day grain or
-    smaller than the sensor feed) and the rebuilt training rows of the days
-    it changed. An aircraft-day changes when it gets sensor lines, a KPI
-    row, or a new covering event. Its rows are rebuilt from the state of
-    all committed increments and stored under the increment's number; the
-    current training set holds, for each aircraft-day, the rows of the
-    latest increment that rebuilt it. The tables are partitioned by month, and
+    sums, KPI rows and qualifying events (all at aircraft-day grain or
+    smaller than the sensor feed), and the rebuilt training rows of the days
+    it changed. An aircraft-day changes when it gains or loses sensor lines, a KPI
+    row, or a covering event. The current training set holds, for each aircraft-day,
+    the rows of the latest increment that rebuilt it; a day left without any is
+    marked by a row that is not ``kept``. The tables are partitioned by month, and
     an increment reads only the months of the days it changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: LabelRule = LabelRule()):
         self.spark = spark
         self.rule = rule
-        self.log = BatchLog(spark, root)
-
-    def apply(
-        self,
-        batch_id: str,
-        lines: DataFrame | None,
-        utilization: DataFrame,
-        interruptions: DataFrame,
-        sensor_sums: DataFrame | None = None,
-        marks: dict[str, dt.datetime | None] | None = None,
-    ) -> None:
-        """Merge one increment of sensor lines, KPI rows and interruption records.
-
-        ``sensor_sums`` may replace ``lines``: the increment's per-day sums
-        (as ``daily_sensor_sums`` gives them), already computed. ``marks`` are
-        the latest arrivals that the increment takes in, kept with it.
-        """
-        if self.log.applied(batch_id):
-            return
+        self.log = ArrivalLog(spark, root)
+
+    def apply(self, sources: dict[str, DataFrame], days: dict[str, set[dt.date]], now: dict[str, Arrivals]) -> None:
+        """Take what arrived on ``days`` from each source, in place of what was taken from these days before."""
         n = self.log.next_number()
-        delta = sensor_sums if sensor_sums is not None else daily_sensor_sums(lines)
-        delta_sums = self.log.write("sums", n, delta)
-        new_kpis = self.log.write("kpis", n, kpi_projection(utilization))
-        new_events = self.log.write("events", n, qualifying_events(interruptions, self.rule).select(*KEY))
-
-        changed = (
-            delta_sums.select(*KEY)
-            .unionByName(new_kpis.select(*KEY))
-            .unionByName(horizon_expand(new_events, self.rule.horizon_days))
-            .distinct()
-        )
-        changed = self.log.write("changed", n, changed).select(*KEY)
-        months = [r[0] for r in changed.select(month_of("timeid")).distinct().collect()]
-        sums = self.log.read("sums", [n], months).join(changed, list(KEY), "left_semi")
-        daily = sums.groupBy(*KEY).agg(
-            F.sum("values").alias("values"), F.sum("value_sum").alias("value_sum")
-        ).select(*KEY, F.when(F.col("values") > 0, F.col("value_sum") / F.col("values")).alias("avg_sensor_val"))
-        kpis = self.log.read("kpis", [n], months).drop("inc", "month").join(changed, list(KEY), "left_semi")
-        features = kpis.join(daily, list(KEY))
+        state = self.log.after(n, days, now)
+        new = {}
+        for source, df in sources.items():
+            column, _ = ARRIVAL_COLUMNS[source]
+            new[source] = arrived_on(df, column, days[source], now[source]).withColumn("arrived", arrival_day(column))
+        written = {
+            "lines": self.log.write("lines", n, daily_sensor_sums_by(new["lines"], "arrived")),
+            "utilization": self.log.write("utilization", n, kpi_projection(new["utilization"], "arrived")),
+            "interruptions": self.log.write("interruptions", n, qualifying_events(new["interruptions"], self.rule, "arrived")),
+        }
+        touched = []
+        for source, rows in written.items():
+            again = {day for day in days[source] if day.isoformat() in self.log.state()["taken"].get(source, {})}
+            before = self.log.read(source) if again else None
+            for part in (rows, before.where(F.col("arrived").isin(again)) if before is not None else None):
+                if part is not None:
+                    touched.append(horizon_expand(part, self.rule.horizon_days) if source == "interruptions" else part.select(*KEY))
+        changed = touched[0]
+        for keys in touched[1:]:
+            changed = changed.unionByName(keys)
+        changed = self.log.write("changed", n, changed.where(F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull()).distinct())
+        self.log.write("training", n, self._rebuilt(changed, state))
+        self.log.commit(state)
+
+    def _rebuilt(self, changed: DataFrame, state: dict) -> DataFrame:
+        """The training rows of the changed aircraft-days, and a row that is not ``kept`` for those without any."""
         covering = F.explode(F.sequence("timeid", F.date_add("timeid", self.rule.horizon_days))).alias("day")
-        event_months = changed.select("timeid").distinct().select(covering).select(month_of("day")).distinct()
-        events = self.log.read("events", [n], [r[0] for r in event_months.collect()]).select(*KEY)
-        covered = horizon_expand(events, self.rule.horizon_days)
-        horizon = covered.join(changed, list(KEY), "left_semi").distinct()
-        self.log.write("training", n, label_assign(features, horizon).select(*TRAINING_COLUMNS))
-        self.log.commit(batch_id, n, marks)
+        month = month_of("timeid")
+        event_months = changed.select("timeid").distinct().select(month, covering).select("month", month_of("day").alias("event_month")).distinct().collect()
+        months = sorted({r.month for r in event_months})
+        sums = self.log.read("lines", state, months).join(changed, list(KEY), "left_semi")
+        daily = sums.groupBy(*KEY).agg(F.sum("values").alias("values"), F.sum("value_sum").alias("value_sum"))
+        daily = daily.select(*KEY, F.when(F.col("values") > 0, F.col("value_sum") / F.col("values")).alias("avg_sensor_val"))
+        kpis = self.log.read("utilization", state, months).drop("inc", "month", "arrived").join(changed, list(KEY), "left_semi")
+        events = self.log.read("interruptions", state, sorted({r.event_month for r in event_months})).select(*KEY)
+        horizon = horizon_expand(events, self.rule.horizon_days).join(changed, list(KEY), "left_semi").distinct()
+        rows = label_assign(kpis.join(daily, list(KEY)), horizon).select(*TRAINING_COLUMNS, F.lit(True).alias("kept"))
+        return changed.join(rows, list(KEY), "left")
 
     def compact(self) -> None:
         """Merge the stored increments into one with the same training set."""
-        total = [F.sum("values").alias("values"), F.sum("value_sum").alias("value_sum")]
+        sums = [F.sum(c).alias(c) for c in ("lines", "values", "value_sum")]
         self.log.compact(
             {
-                "sums": lambda rows: rows.groupBy(*KEY).agg(*total),
-                "kpis": lambda rows: rows.drop("inc", "month"),
-                "events": lambda rows: rows.select(*KEY).distinct(),
-                "training": lambda rows: latest_per_key(rows, KEY, "inc").select(*TRAINING_COLUMNS),
+                "lines": lambda rows: rows.groupBy("arrived", *KEY).agg(*sums),
+                "utilization": lambda rows: rows.drop("inc", "month"),
+                "interruptions": lambda rows: rows.drop("inc", "month"),
+                "training": lambda rows: latest_per_key(rows.drop("month"), KEY, "inc").where("kept"),
             }
         )
 
@@ -213,7 +188,7 @@ class IncrementalTrainingSet:
         rows = self.log.read("training")
         if rows is None:
             return None
-        return latest_per_key(rows, KEY, "inc").select(*TRAINING_COLUMNS)
+        return latest_per_key(rows, KEY, "inc").where("kept").select(*TRAINING_COLUMNS)
 
 
 def refresh_training_set(
@@ -222,64 +197,36 @@ def refresh_training_set(
     lines: DataFrame,
     utilization: DataFrame,
     interruptions: DataFrame,
-    first_end: dt.datetime,
+    first_end: dt.date,
     rule: LabelRule = LabelRule(),
-) -> DataFrame:
-    """Apply everything that arrived since the last run and return the stored training set.
+) -> DataFrame | None:
+    """Take everything that changed since the last run and return the stored training set.
 
-    The first run takes arrivals before ``first_end`` as its start. When
-    several increments are due at once, the per-day sensor sums of all of them
-    come from one pass over the lines, stored under ``root``; each increment
-    then reads its own sums. A single increment reads only its own lines.
+    What arrived before ``first_end`` is one increment and the rest another, so a
+    first run starts from the state at that day. The result is null as long as no
+    source has had a row.
     """
     store = IncrementalTrainingSet(spark, root, rule)
-    latest = {
-        "lines": last_arrival(lines, "landed_at"),
-        "utilization": last_arrival(utilization, "loaded_at"),
-        "interruptions": last_arrival(interruptions, "reported_at"),
-    }
-    pending = arrival_increments(store.log.marks(), latest, first_end)
-    sums_path = f"{root}/replay_sums"
-    if len(pending) > 1:
-        number = F.lit(None).cast("int")
-        for i, spans in reversed([*enumerate(pending)]):
-            if spans["lines"][1] is not None:
-                number = F.when(F.col("landed_at") <= F.lit(spans["lines"][1]).cast("timestamp_ntz"), i).otherwise(number)
-        new = arrived(lines, "landed_at", (pending[0]["lines"][0], pending[-1]["lines"][1]))
-        by_increment = daily_sensor_sums_by(new.withColumn("_increment", number), "_increment")
-        by_increment.write.mode("overwrite").partitionBy("_increment").parquet(sums_path)
-        sums = spark.read.schema(by_increment.schema).parquet(sums_path)
-    for i, spans in enumerate(pending):
-        store.apply(
-            span_id(spans),
-            arrived(lines, "landed_at", spans["lines"]),
-            arrived(utilization, "loaded_at", spans["utilization"]),
-            arrived(interruptions, "reported_at", spans["interruptions"]),
-            sensor_sums=sums.where(F.col("_increment") == i).drop("_increment") if len(pending) > 1 else None,
-            marks={source: upto for source, (_, upto) in spans.items()},
-        )
-    if len(store.log.committed()) > COMPACT_AFTER:
+    sources = {"lines": lines, "utilization": utilization, "interruptions": interruptions}
+    now = _seen(sources)
+    for days in increments(store.log, now, first_end):
+        store.apply(sources, days, now)
+    if _needs_merging(store.log):
         store.compact()
     return store.current()
 
 
-def upsert_utilization(spark: SparkSession, root: str, utilization: DataFrame, first_end: dt.datetime) -> DataFrame:
-    """Merge the utilization rows that arrived since the last run into the current-row table."""
+def upsert_utilization(spark: SparkSession, root: str, utilization: DataFrame, first_end: dt.date) -> DataFrame | None:
+    """Merge the utilization rows that changed since the last run into the current-row table."""
     store = UtilizationUpsert(spark, root)
-    latest = {"utilization": last_arrival(utilization, "loaded_at")}
-    for spans in arrival_increments(store.log.marks(), latest, first_end):
-        after, upto = spans["utilization"]
-        store.merge(span_id(spans), arrived(utilization, "loaded_at", (after, upto)), {"utilization": upto})
-    if len(store.log.committed()) > COMPACT_AFTER:
+    now = _seen({"utilization": utilization})
+    for days in increments(store.log, now, first_end):
+        store.apply(utilization, days["utilization"], now["utilization"])
+    if _needs_merging(store.log):
         store.compact()
     return store.current()
 
 
-def last_arrival(df: DataFrame, column: str) -> dt.datetime | None:
-    """The latest arrival time, null for no rows (one small aggregate)."""
-    return df.select(F.max(column)).first()[0]
-
-
 # DuckDB statement of the current-row table.
 UTILIZATION_UPSERT_LATEST_SQL = """
 SELECT aircraftid, timeid, flighthours, flightcycles, delays, delayedminutes, cancellations, loaded_at

@@ -13,6 +13,8 @@ SENSOR_LINES = "sensor_readings"
 UTILIZATION = "utilization"
 INTERRUPTIONS = "interruptions"
 REQUESTS = "scoring_requests"
+# What the labelled training set, and so every model, is made from.
+TRAINING_TABLES = (SENSOR_LINES, UTILIZATION, INTERRUPTIONS)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -11,10 +11,15 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-STATE_VERSION = 2
+from fleetwatch.tables import TRAINING_TABLES, table_path
+
+STATE_VERSION = 3
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+@cache
 def code_tag() -> str:
     """The library version plus a digest of its source files."""
     from fleetwatch import __version__
@@ -69,21 +75,23 @@ def state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{_base(spark)}/state-{STATE_VERSION}/{tag}/{name}"
 
 
-def tables_tag(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the names, sizes and modification times of all files of a data set."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, files = [], fs.listFiles(path, True)
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+def tables_tag(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """A digest of the paths, sizes and modification times of some tables' files.
+
+    Spark lists the files and its tasks add them up; none is opened.
+    """
+    paths = [table_path(data_dir, name) for name in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    each = F.xxhash64("path", "length", "modificationTime")
+    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(each)).first()
+    return f"{count}-{(digest or 0) % 2**64:016x}"
 
 
-def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A folder for outputs made from the tables as they are now.
+def output_dir(spark: SparkSession, data_dir: str, name: str, tables: Sequence[str] = TRAINING_TABLES) -> str:
+    """A folder for outputs made from these tables as they are now.
 
-    When a table changes, so does the folder, and no job takes an output of the
-    old tables for a current one. The same holds for a change of the code.
+    When one of them changes, so does the folder, and no job takes an output of the
+    old tables for a current one. The same holds for a change of the code. A job
+    asks once and keeps all of its outputs below that folder.
     """
-    return f"{_base(spark)}/outputs/{code_tag()}/{tables_tag(spark, data_dir)}/{name}"
+    return f"{_base(spark)}/outputs/{code_tag()}/{'-'.join(tables)}/{tables_tag(spark, data_dir, tables)}/{name}".rstrip("/")

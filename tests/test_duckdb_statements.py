@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 
 from fleetwatch import jobs
-from fleetwatch.operators import analytics, channels, features, labels, model, quality, scoring
+from fleetwatch.operators import analytics, as_of, channels, features, flights, labels, model, quality, scoring, workload
 from fleetwatch.plans import incremental, prepare
 from fleetwatch.sources import sensors
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 
 CASES = {
+    "features_as_of_request": (jobs.features_as_of_request, as_of.FEATURES_AS_OF_REQUEST_SQL),
+    "sensor_flights": (jobs.sensor_flights, flights.SENSOR_FLIGHTS_SQL),
+    "concurrent_interruptions": (jobs.concurrent_interruptions, workload.CONCURRENT_INTERRUPTIONS_SQL),
     "sensor_channel_features": (jobs.sensor_channel_features, channels.SENSOR_CHANNEL_FEATURES_SQL),
     "channel_drift_before_interruption": (jobs.channel_drift_before_interruption, channels.CHANNEL_DRIFT_BEFORE_INTERRUPTION_SQL),
     "interruption_survival_curve": (jobs.interruption_survival_curve, channels.INTERRUPTION_SURVIVAL_CURVE_SQL),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 
 from fleetwatch import jobs
 from fleetwatch.operators.model import save_model
 from fleetwatch.plans.storage import is_complete
-from fleetwatch.workspace import checkpoint_root, output_dir, state_dir
+from fleetwatch.workspace import checkpoint_root, output_dir, state_dir, tables_tag
 from tests.conftest import data_dir
 
 
@@ -25,14 +26,37 @@ def _copy(spark, folder):
 def test_outputs_live_under_the_configured_folder(spark, scratch_dir):
     configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert checkpoint_root(spark) == configured
-    os.makedirs(f"{scratch_dir}/a")
-    a, state = output_dir(spark, f"{scratch_dir}/a", "model"), state_dir(spark, f"{scratch_dir}/a", "set")
+    for name in ("sensor_readings", "scoring_requests"):
+        spark.range(5).write.parquet(f"{scratch_dir}/{name}.parquet")
+    lines, both = ["sensor_readings"], ["sensor_readings", "scoring_requests"]
+    a, state = output_dir(spark, scratch_dir, "model", lines), state_dir(spark, scratch_dir, "set")
     assert a.startswith(configured + "/fleetwatch/") and a.endswith("/model")
-    assert output_dir(spark, f"{scratch_dir}/a", "model") == a
-    with open(f"{scratch_dir}/a/new.parquet", "w") as file:
-        file.write("x")
-    assert output_dir(spark, f"{scratch_dir}/a", "model") != a
-    assert state_dir(spark, f"{scratch_dir}/a", "set") == state
+    assert output_dir(spark, scratch_dir, "model", lines) == a
+    before = output_dir(spark, scratch_dir, "model", both)
+    spark.range(5).write.mode("append").parquet(f"{scratch_dir}/scoring_requests.parquet")
+    assert output_dir(spark, scratch_dir, "model", both) != before
+    assert output_dir(spark, scratch_dir, "model", lines) == a
+    assert state_dir(spark, scratch_dir, "set") == state
+
+
+def test_many_files_are_listed_quickly(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/sensor_readings.parquet")
+    for i in range(5_000):
+        with open(f"{scratch_dir}/sensor_readings.parquet/part-{i}", "w") as file:
+            file.write("x")
+    tables_tag(spark, scratch_dir, ["sensor_readings"])
+    start = time.perf_counter()
+    assert tables_tag(spark, scratch_dir, ["sensor_readings"]).startswith("5000-")
+    assert time.perf_counter() - start < 5
+
+
+def test_every_training_run_saves_its_model(spark, scratch_dir):
+    _copy(spark, scratch_dir)
+    nodes = jobs.model_save(spark, scratch_dir).collect()
+    marker = f"{jobs._model_paths(jobs._outputs(spark, scratch_dir)).model}/_COMPLETE"
+    saved = os.stat(marker).st_mtime_ns
+    assert jobs.model_save(spark, scratch_dir).collect() == nodes
+    assert os.stat(marker).st_mtime_ns > saved
 
 
 def test_jobs_follow_changed_tables(spark, scratch_dir):
