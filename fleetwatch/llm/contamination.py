@@ -22,6 +22,10 @@ WINDOW = 5
 LEAST_SHARE = 0.8
 # So many windows of an item in a row (20 words) count as a quotation, however long the item is.
 LONG_RUN = 16
+# A window matches with other values only if it has so many words besides them: any numbers look like any others.
+OWN_WORDS = 2
+# An item with one other word is found by so many windows in a row at least (10 words).
+ONE_WORD_LEAST = 6
 # Items are sent to every task up to this many windows (some 100 MB); beyond it both sides are shuffled.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -33,11 +37,13 @@ UNITS = (
 
 _NAME = r"\p{Lu}(?<=[\p{Ll}\p{Nd},;]\x20\p{Lu})\p{Ll}[\p{L}\p{M}]*+"
 _START = r"\p{Lu}(?<![\p{L}\p{M}\p{N}]\p{Lu})\p{Ll}[\p{L}\p{M}]*+"
-_GAP = r"(?:[^\p{L}\p{M}\p{N}⟨⟩⟪⟫.,]|[.,](?![0-9])|(?<![0-9])[.,])++"
+# What lies between two words, in texts without digits and in those with.
+_GAP = r"[^\p{L}\p{M}\p{N}⟨⟩⟪⟫]++"
+_GAP_OR_POINT = r"(?:[^\p{L}\p{M}\p{N}⟨⟩⟪⟫.,]|[.,](?![0-9])|(?<![0-9])[.,])++"
 _NUMBER = r"(?<![^\x20])[0-9][0-9.,]*+(?=[\p{L}\p{M}]*+(?![^\x20]))"
+_WINDOW = rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WINDOW - 1}}}))[^\x20]++"
 _UNIT = rf"(?<=[0-9]⟩)\x20?({UNITS})(?![^\x20])"
 _SLOT = r"⟨(.)([^⟩]*)⟩"
-_WINDOW = rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WINDOW - 1}}}))[^\x20]++"
 
 
 def with_slots(text: Column) -> Column:
@@ -47,18 +53,17 @@ def with_slots(text: Column) -> Column:
     """
     plain = F.translate(text, "⟨⟩⟪⟫", "    ")
     plain = F.regexp_replace(F.regexp_replace(plain, _NAME, "⟨n$0⟩"), _START, "⟪$0⟫")
-    plain = F.lower(F.regexp_replace(plain, _GAP, " "))
-    numbered = F.regexp_replace(F.regexp_replace(plain, _NUMBER, "⟨0$0⟩"), _UNIT, " ⟨u$1⟩")
-    return F.when(text.rlike("[0-9]"), numbered).otherwise(plain)
+    numbered = F.regexp_replace(F.lower(F.regexp_replace(plain, _GAP_OR_POINT, " ")), _NUMBER, "⟨0$0⟩")
+    numbered = F.regexp_replace(numbered, _UNIT, " ⟨u$1⟩")
+    return F.when(text.rlike("[0-9]"), numbered).otherwise(F.lower(F.regexp_replace(plain, _GAP, " ")))
 
 
 def _windows(rows: DataFrame, key: str, at: str, values: str) -> DataFrame:
-    """Every window of a text: its template, its place, and the values of its slots.
+    """Every window of a text with slots: its template, its place, and the values of its slots.
 
     A window with sentence starts comes twice: with them as plain words, and as names.
     """
-    marked = rows.select(key, with_slots(F.col("text")).alias("text"))
-    found = marked.select(key, F.posexplode(F.regexp_extract_all("text", F.lit(_WINDOW), F.lit(1))).alias(at, "window"))
+    found = rows.select(key, F.posexplode(F.regexp_extract_all("text", F.lit(_WINDOW), F.lit(1))).alias(at, "window"))
     word = F.replace(F.replace("window", F.lit("⟪")), F.lit("⟫"))
     name = F.replace(F.replace("window", F.lit("⟪"), F.lit("⟨n")), F.lit("⟫"), F.lit("⟩"))
     either = F.when(F.col("window").contains("⟪"), F.array(word, name)).otherwise(F.array("window"))
@@ -72,6 +77,15 @@ def _windows(rows: DataFrame, key: str, at: str, values: str) -> DataFrame:
     )
 
 
+def _without_unsure_names(text: Column) -> Column:
+    """An item's text with slots, in which a word that starts a sentence may be a name only if it is one elsewhere."""
+    starts = F.array_distinct(F.regexp_extract_all(text, F.lit("⟪([^⟫]*)⟫"), F.lit(1)))
+    names = F.regexp_extract_all(text, F.lit("⟨n([^⟩]*)⟩"), F.lit(1))
+    return F.aggregate(
+        F.array_except(starts, names), text, lambda t, w: F.replace(t, F.concat(F.lit("⟪"), w, F.lit("⟫")), w)
+    )
+
+
 def _slot_values(window: Column) -> Column:
     return F.regexp_extract_all(window, F.lit(_SLOT), F.lit(2))
 
@@ -79,7 +93,8 @@ def _slot_values(window: Column) -> Column:
 def _consistent(windows: Column) -> Column:
     """The windows of one alignment in which each asked value has the given value most frequent for it.
 
-    Of equally frequent ones the unchanged value is taken. Windows without changed values stay in any case.
+    Of equally frequent ones the unchanged value is taken. Windows without changed values stay in any case, and
+    those with fewer than ``OWN_WORDS`` words besides their values only then.
     """
     pairs = F.flatten(F.transform(windows, lambda w: w["pairs"]))
 
@@ -96,7 +111,11 @@ def _consistent(windows: Column) -> Column:
         return F.transform(F.array_distinct(best), lambda b: F.struct(b["asked"].alias("asked"), b["given"].alias("given")))
 
     def held(values: Column) -> Column:
-        return F.filter(windows, lambda w: F.forall(w["pairs"], lambda p: p["asked"] == p["given"]) | (F.size(F.array_except(w["pairs"], values)) == 0))
+        def fits(w: Column) -> Column:
+            worded = F.size(w["pairs"]) <= WINDOW - OWN_WORDS
+            return F.forall(w["pairs"], lambda p: p["asked"] == p["given"]) | (worded & (F.size(F.array_except(w["pairs"], values)) == 0))
+
+        return F.filter(windows, fits)
 
     # An array of one element gives a value a name, so that it is worked out once and not for each element.
     once = F.transform(F.transform(F.array(pairs), counted), taken)
@@ -110,37 +129,41 @@ def contaminated(docs: DataFrame, items: DataFrame, least_share: float = LEAST_S
     ``text``; other columns are ignored. A pair is returned if the document
     holds at least ``least_share`` of the item's windows. Whatever the share, it
     is also returned if one place of the document holds ``LONG_RUN`` of them in
-    a row, or at least half and all but the ``WINDOW`` ones that a single other
-    word takes away. ``changed`` tells
+    a row. So it is if a single other word takes away the windows that are missing there:
+    up to ``WINDOW``, and no more than half. The item then has to go on to its end
+    behind that word, and ``ONE_WORD_LEAST`` windows have to be there. ``changed`` tells
     whether any value differs in the windows that count. Texts with fewer words than a window, and null
     ones, match nothing. Rows with the same id count as one document or item.
     """
     # Without capitals an item has no names, just as its copies in capitals or small letters.
     items = items.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+    items = items.select("item_id", _without_unsure_names(with_slots(F.col("text"))).alias("text"))
     wanted = _windows(items, "item_id", "item_at", "item_window").distinct()
     sizes = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    hits = _windows(docs.select("doc_id", "text"), "doc_id", "doc_at", "doc_window").join(wanted, "template")
+    marked = docs.select("doc_id", with_slots(F.col("text")).alias("text"))
+    hits = _windows(marked, "doc_id", "doc_at", "doc_window").join(wanted, "template")
 
     pairs = F.arrays_zip(_slot_values(F.col("item_window")).alias("asked"), _slot_values(F.col("doc_window")).alias("given"))
     pairs = F.when(F.col("item_window").isNotNull(), pairs).otherwise(F.array().cast("array<struct<asked:string,given:string>>"))
     along = hits.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct(F.col("item_at").alias("place"), pairs.alias("pairs"))).alias("windows")
     )
-    held = along.select("doc_id", "item_id", _consistent(F.col("windows")).alias("windows"))
-    held = held.withColumn("places", F.array_sort(F.array_distinct("windows.place")))
+    held = along.select("doc_id", "item_id", _consistent(F.col("windows")).alias("held"))
+    held = held.withColumn("places", F.array_sort(F.array_distinct("held.place"))).join(sizes, "item_id")
     ends = F.arrays_zip(F.col("places").alias("first"), F.slice("places", LONG_RUN, F.size("places") + 1).alias("last"))
     run = F.exists(ends, lambda e: F.coalesce(e["last"] - e["first"] == LONG_RUN - 1, F.lit(False)))
-    each = held.select("doc_id", "item_id", F.size("places").alias("together"), run.alias("run"), F.explode("windows").alias("window"))
+    together, missing = F.size("places"), F.col("windows") - F.size("places")
+    goes_on = F.array_max("places") == F.col("windows") - 1
+    one_word = goes_on & (missing <= WINDOW) & (missing <= together) & (together >= ONE_WORD_LEAST)
+    each = held.select("doc_id", "item_id", "windows", (run | one_word).alias("long"), F.explode("held").alias("window"))
     changed = F.exists("window.pairs", lambda v: v["asked"] != v["given"])
-    found = each.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("window.place").alias("held"), F.max(changed).alias("changed"), F.max("together").alias("together"), F.max("run").alias("run")
+    found = each.groupBy("doc_id", "item_id", "windows").agg(
+        F.countDistinct("window.place").alias("held"), F.max(changed).alias("changed"), F.max("long").alias("long")
     )
     share = F.col("held") / F.col("windows")
-    one_word = (F.col("together") >= F.col("windows") - WINDOW) & (F.col("together") * 2 >= F.col("windows"))
-    wanted_pairs = found.join(sizes, "item_id").filter((share >= least_share) | F.col("run") | one_word)
-    return wanted_pairs.select("doc_id", "item_id", share.alias("share"), "changed")
+    return found.where((share >= least_share) | F.col("long")).select("doc_id", "item_id", share.alias("share"), "changed")
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,15 @@ def test_one_other_word_and_long_quotations(spark):
     assert matches(spark, texts, (short, long)) == {(0, 0): False, (1, 0): False, (2, 0): False, (3, 0): False, (4, 1): False}
 
 
+def test_ordinary_sentences_match_nothing(spark):
+    """Items and sentences are made up for the test: they share common words, or numbers and nothing else."""
+    items = ("The first eight primes are 2 3 5 7 11 13 17 19.", "What is the capital of France?", "Which of these is a prime number?")
+    clean = ["Monthly sales were 812 640 777 901 455 318 220 119 units", "He asked what is the capital of a firm worth", "Which of these is a prime reason for concern", "Paris is the capital of France", "2 3 5 8 13 21 34 55 89"]
+    assert matches(spark, clean, items) == {}
+    anew = ["What is the capital of Norway?", "So: the first eight primes are 2 3 5 7 11 13 17 19", items[2].lower()]
+    assert matches(spark, anew, items) == {(0, 1): True, (1, 0): False, (2, 2): False}
+
+
 def test_stored_documents(spark):
     """Against a search for the items' word runs."""
     docs = {r.doc_id: " ".join(re.findall(r"\w+", (r.text or "").lower())) for r in documents(spark, data_dir("sf0.1")).collect()}
