@@ -23,7 +23,9 @@ from fleetwatch.functions.parsing import PARSED_LINES_SQL
 from fleetwatch.operators import (
     analytics,
     as_of,
+    change_points,
     channels,
+    drift,
     features,
     flights,
     labels,
@@ -311,6 +313,15 @@ def sensor_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.sensor_flights(_lines(spark, data_dir))
 
 
+def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_points.sensor_change_points(_lines(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's features moved away from those before July 2024."""
+    return drift.feature_drift(aircraft_day_features(spark, data_dir), output_dir(spark, data_dir, "drift"))
+
+
 def concurrent_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.concurrent_interruptions(_intr(spark, data_dir))
 

@@ -43,7 +43,7 @@ LAZY_JOBS = [
     not in {
         "train_and_validate", "model_save_load", "rule_label_tree", "tree_depth_tuning", "decision_tree_fit",
         "feature_importance", "prepare_train_score", "refresh_training_set_incremental", "utilization_upsert_latest",
-        "saved_model", "model_save", "features_as_of_request", "single_feature_auc", "build_training_set", "sensor_file_inventory", "sensor_line_quarantine", "training_set_csv_roundtrip",
+        "saved_model", "model_save", "features_as_of_request", "single_feature_auc", "feature_drift", "build_training_set", "sensor_file_inventory", "sensor_line_quarantine", "training_set_csv_roundtrip",
         "score_requests", "risk_history_backfill", "validation_report", "monthly_backtest", "decision_tree_predict",
         "predict_aircraft_day", "fleet_risk_snapshot",
     }
