@@ -125,10 +125,6 @@ def predict(model: PipelineModel, rows: DataFrame, keep_raw: bool = False) -> Da
     return scored.drop("features_vec", "rawPrediction")
 
 
-def tree_stage(model: PipelineModel):
-    return model.stages[-1]
-
-
 def tree_nodes(model_path: str, spark, features: Sequence[str] = FEATURES) -> DataFrame:
     """The saved tree as a table, one row per node.
 
