@@ -28,14 +28,17 @@ from fleetwatch.operators import (
     drift,
     features,
     flights,
+    hazard,
+    intervals,
     labels,
     model,
     quality,
     scoring,
+    sequences,
     sketches,
     workload,
 )
-from fleetwatch.operators.ranking import auc_of_groups, score_groups
+from fleetwatch.operators.ranking import auc_of_groups, binary_auc, score_groups
 from fleetwatch.plans import chain, incremental, retraining
 from fleetwatch.plans.prepare import TRAINING_SET_SQL
 from fleetwatch.plans.prepare import build_training_set as _build
@@ -326,6 +329,14 @@ def concurrent_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.concurrent_interruptions(_intr(spark, data_dir))
 
 
+def interruption_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of subsystem codes that precede at least one in twenty qualifying interruptions."""
+    histories = sequences.fault_histories(_intr(spark, data_dir))
+    return sequences.frequent_sequences(
+        write_table(histories, output_dir(spark, data_dir, "fault_histories", [tables.INTERRUPTIONS]))
+    )
+
+
 # ---- sketches --------------------------------------------------------------
 
 
@@ -454,6 +465,35 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(auc_of_groups(groups, ["feature"]), "feature", "left")
 
 
+def auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation AUCs of the saved tree with 95% intervals over reweighted aircraft."""
+    return intervals.auc_intervals(_scored_validation(spark, data_dir), output_dir(spark, data_dir, "auc_draws"))
+
+
+def interruption_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the daily hazard model, and compare it with the saved tree on the validation side."""
+    root = _outputs(spark, data_dir)
+    tree = saved_model(spark, data_dir, root)
+    rows = hazard.follow(model.model_rows(_stored_training(spark, data_dir, root)), _intr(spark, data_dir))
+    train, validation = model.split_sides(write_table(rows, f"{root}/hazard/rows"))
+    model.save_model(hazard.fit_hazard(train), f"{root}/hazard/model")
+    hazards = hazard.daily_hazards(model.load_model(f"{root}/hazard/model"))
+
+    seen = train.where(F.col("last_day") >= 0).agg(
+        F.coalesce(F.sum(F.col("last_day") + 1), F.lit(0)).alias("days"),
+        F.count_if("had_event").alias("events"),
+        F.coalesce(F.sum(hazard.expected_events(hazards)), F.lit(0.0)).alias("expected"),
+    ).first()
+    scored = model.predict(tree, validation.where("whole")).withColumn("hazard", hazard.chance_within_horizon(hazards))
+    scored = write_table(scored.select("num_label", "hazard", "probability"), f"{root}/hazard/scored")
+    aucs = [binary_auc(scored, score, model.LABEL_COL).first()["auc_roc"] for score in ("hazard", "probability")]
+    return spark.createDataFrame(
+        [(seen["days"], seen["events"], seen["expected"], scored.count(), *aucs)],
+        "train_days bigint, train_events bigint, expected_events double, validation_rows bigint,"
+        " hazard_auc_roc double, tree_auc_roc double",
+    )
+
+
 def aircraft_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUCs with aircraft-days held out against whole aircraft held out."""
     return compare_holdouts(_stored_training(spark, data_dir, _outputs(spark, data_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetwatch import jobs
-from fleetwatch.operators import analytics, as_of, channels, drift, features, flights, labels, model, quality, scoring, workload
+from fleetwatch.operators import analytics, as_of, channels, drift, features, flights, labels, model, quality, scoring, sequences, workload
 from fleetwatch.plans import incremental, prepare
 from fleetwatch.sources import sensors
 from tests.conftest import data_dir
@@ -15,6 +15,7 @@ CASES = {
     "features_as_of_request": (jobs.features_as_of_request, as_of.FEATURES_AS_OF_REQUEST_SQL),
     "sensor_flights": (jobs.sensor_flights, flights.SENSOR_FLIGHTS_SQL),
     "feature_drift": (jobs.feature_drift, drift.FEATURE_DRIFT_SQL),
+    "interruption_sequences": (jobs.interruption_sequences, sequences.INTERRUPTION_SEQUENCES_SQL),
     "concurrent_interruptions": (jobs.concurrent_interruptions, workload.CONCURRENT_INTERRUPTIONS_SQL),
     "sensor_channel_features": (jobs.sensor_channel_features, channels.SENSOR_CHANNEL_FEATURES_SQL),
     "channel_drift_before_interruption": (jobs.channel_drift_before_interruption, channels.CHANNEL_DRIFT_BEFORE_INTERRUPTION_SQL),
