@@ -2,7 +2,7 @@
 
 Each response record of a WARC file gives a ``metadata`` and a ``conversion``
 record. Both name the response they refer to and keep its target, date and
-payload digest; the metadata record also keeps the server's headers.
+payload digest; the metadata record also keeps the server's headers, in its text too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import hashlib
 import html
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,14 +24,22 @@ RECORD_SCHEMA = (
     "source_digest string, source_headers map<string,string>, block_digest string, block string"
 )
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[^>]*>")
+# A comment's start, or a tag with its name. Searched only up to the last ">" of a page, where each start has an end.
+_TAG = re.compile(r"<(?:(!--|/?[a-z][a-z0-9]*)|[!?/])[^>]*>", re.I)
+_HIDDEN = ("script", "style", "noscript", "template", "head")
+_CLOSE = {"!--": re.compile("-->"), **{name: re.compile(rf"</{name}\s*>", re.I) for name in _HIDDEN}}
+# Elements that stand on lines of their own, and table cells, which stand apart on one line.
+_BLOCKS = frozenset(
+    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol optgroup option p pre section select summary table tbody textarea "
+    "tfoot thead title tr ul".split()
+)
+_CELLS = frozenset(("td", "th"))
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([A-Za-z-]+)", re.I)
+_LINK = re.compile(r"\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def digest(data: bytes) -> str:
@@ -58,23 +66,55 @@ def split_message(block: str) -> tuple[dict[str, str], str]:
     return headers, body
 
 
+def tags(page: str, hidden: Collection[str]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and name of each tag, in one pass over the page.
+
+    A comment, or a ``hidden`` element with all that it holds, counts as one tag. One that is never
+    closed hides nothing. Closing tags have a name that begins with a slash.
+    """
+    at, last, never_closed = 0, page.rfind(">") + 1, set()
+    while found := _TAG.search(page, at, last):
+        name, at = (found[1] or "").lower(), found.end()
+        if (name == "!--" or name in hidden) and name not in never_closed:
+            close = _CLOSE[name].search(page, found.end(1))
+            if close:
+                at = close.end()
+            else:
+                never_closed.add(name)
+        yield found.start(), at, name
+
+
 def plain_text(page: str) -> str:
-    """What a reader sees of a page, one line per block."""
-    text = _BREAK.sub("\n", _UNSEEN.sub(" ", page))
-    text = html.unescape(_TAG.sub("", text))
+    """What a reader sees of a page: one line per block, table cells apart."""
+    parts, at = [], 0
+    for start, end, name in tags(page, _HIDDEN):
+        element = name.removeprefix("/")
+        parts += (page[at:start], "\n" if element in _BLOCKS else " " if element in _CELLS or element in _CLOSE else "")
+        at = end
+    text = html.unescape("".join(parts) + page[at:])
     return _LINES.sub("\n", _BLANKS.sub(" ", text)).strip()
 
 
-def page_metadata(page: str, headers: dict[str, str]) -> str:
-    """Title, language, type and outgoing links as ``name: value`` lines."""
-    title, language = _TITLE.search(page), _LANGUAGE.search(page)
+def page_metadata(page: str, headers: dict[str, str], payload_digest: str) -> str:
+    """Title, language, links, and the response's digest and headers, as ``name: value`` lines."""
+    title = language = None
+    links = {}
+    for start, end, name in tags(page, ("script", "style", "template")):
+        if name == "title" and title is None:
+            close = _TITLE_END.search(page, end)
+            title = " ".join(html.unescape(page[end : close.start()]).split()) if close else ""
+        elif name == "html" and language is None:
+            language = _LANGUAGE.search(page, start, end)
+        elif name == "a" and (link := _LINK.search(page, start, end)):
+            links[" ".join(html.unescape(link[1] or link[2] or link[3] or "").split())] = True
     fields = [("content-type", headers.get("content-type", ""))]
     if title:
-        fields.append(("title", " ".join(html.unescape(title[1]).split())))
+        fields.append(("title", title))
     if language:
         fields.append(("language", language[1].lower()))
-    links = (html.unescape("".join(m)) for m in _LINK.findall(page))
-    fields += [("outlink", " ".join(link.split())) for link in dict.fromkeys(links)]
+    fields += [("outlink", link) for link in links]
+    fields.append(("source-digest", payload_digest))
+    fields += [("source-header", " ".join(f"{name}: {value}".split())) for name, value in headers.items()]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
@@ -97,7 +137,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
                     headers, body = split_message(source["block"] or "")
                     given = source["payload_digest"] or digest(body.encode())
                     for kind, content_type, block in (
-                        ("metadata", "application/warc-fields", page_metadata(body, headers)),
+                        ("metadata", "application/warc-fields", page_metadata(body, headers, given)),
                         ("conversion", "text/plain", plain_text(body)),
                     ):
                         out.append(
