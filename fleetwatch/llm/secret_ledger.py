@@ -53,7 +53,8 @@ BASIC = (ASSIGN, ACCESS, HEX)
 RULES = (
     *BASIC,
     SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]+", least=60),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=40),
+    # It begins a run of its characters, so a long run is read once, not from every place in it.
+    SecretRule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=40, version=2),
     SecretRule("bot_token", r"\b(?:ghp|gho|ghs|xoxb|xoxp)[_-][A-Za-z0-9-]+", least=24),
 )
 
