@@ -9,7 +9,9 @@ around the level above, as narrow as the groups on that level are alike.
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,8 +39,8 @@ RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
-# Endings under which anyone can register a name although they have two parts.
-TWO_PART_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
+# Names under a country's ending below which anyone can register a name, as in co.uk and com.cn.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
 
 # A host stays if its share of good pages exceeds LEAST_GOOD with about 95 per cent certainty.
 LEAST_GOOD = 0.5
@@ -69,12 +71,14 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
     return F.coalesce(*(fit(r) for r in longest_first), F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def _levels(host: Column) -> dict[str, Column]:
-    """The suffix and the registered domain of a host."""
-    two_part = F.substring_index(host, ".", -2).isin(*TWO_PART_SUFFIXES)
+def _levels(host: Column, second_level: Collection[str]) -> dict[str, Column]:
+    """The suffix and the registered domain of a host, whatever its port. A numeric address is a domain of its own."""
+    name = F.regexp_replace(F.regexp_replace(host, "^.*@", ""), ":[0-9]*$", "")
+    is_address = name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*)$")
+    two_part = F.substring_index(name, ".", -2).rlike(rf"^({'|'.join(map(re.escape, second_level))})\.[a-z][a-z]$") & F.lit(bool(second_level))
     return {
-        "suffix": F.when(two_part, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1)),
-        "domain": F.when(two_part, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2)),
+        "suffix": F.when(is_address, "address").when(two_part, F.substring_index(name, ".", -2)).otherwise(F.substring_index(name, ".", -1)),
+        "domain": F.when(is_address, name).when(two_part, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2)),
     }
 
 
@@ -92,7 +96,7 @@ def _strength(groups: DataFrame) -> float:
     return min(max(chance / between - 1, 1.0), 1000.0)
 
 
-def host_reputations(outcomes: DataFrame) -> tuple[DataFrame, float]:
+def host_reputations(outcomes: DataFrame, second_level: Collection[str] = SECOND_LEVEL) -> tuple[DataFrame, float]:
     """Estimates for every host with known outcomes, and the share of good pages overall.
 
     ``outcomes`` has ``host`` and ``good`` (0 or 1), one row per page. Returned
@@ -101,7 +105,7 @@ def host_reputations(outcomes: DataFrame) -> tuple[DataFrame, float]:
     ``domain`` too for a suffix's unknown domains.
     """
     hosts = outcomes.groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
-    hosts = hosts.withColumns(_levels(F.col("host")))
+    hosts = hosts.withColumns(_levels(F.col("host"), second_level))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     good, n = suffixes.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -128,7 +132,9 @@ def host_reputations(outcomes: DataFrame) -> tuple[DataFrame, float]:
     return levels[0].union(levels[1]).union(levels[2]), overall
 
 
-def judge_pages(pages_: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
+def judge_pages(
+    pages_: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...] = RULES, second_level: Collection[str] = SECOND_LEVEL
+) -> DataFrame:
     """A verdict for every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``least_good``.
 
     The longest fitting rule decides. Without one, a page is allowed if the
@@ -142,14 +148,14 @@ def judge_pages(pages_: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ..
     urls = pages_.select("page_id", host.alias("host"), path.alias("path"))
     known = outcomes.select("page_id", F.col("good").cast("int").alias("good")).filter("good is not null")
     known = urls.select("page_id", "host").join(known.dropDuplicates(["page_id"]), "page_id").select("host", "good")
-    reputations, overall = host_reputations(known)
+    reputations, overall = host_reputations(known, second_level)
 
     estimate = F.struct("alpha", "beta")
     by_host = reputations.filter("host is not null").select("host", estimate.alias("of_host"))
     by_domain = reputations.filter("host is null and domain is not null").select("domain", estimate.alias("of_domain"))
     by_suffix = reputations.filter("domain is null").select("suffix", estimate.alias("of_suffix"))
     # Reputations are joined to the distinct hosts first; the pages then need one join.
-    hosts = urls.select("host").distinct().withColumns(_levels(F.col("host")))
+    hosts = urls.select("host").distinct().withColumns(_levels(F.col("host"), second_level))
     hosts = hosts.join(by_host, "host", "left").join(by_domain, "domain", "left").join(by_suffix, "suffix", "left")
     whole = F.struct(F.lit(10 * overall).alias("alpha"), F.lit(10 * (1 - overall)).alias("beta"))
     hosts = hosts.select("host", F.coalesce("of_host", "of_domain", "of_suffix", whole).alias("e"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from fleetwatch.llm import host_reputation as hr
 from fleetwatch.llm.tables import pages
 from tests.conftest import data_dir
@@ -64,3 +66,16 @@ def test_rare_hosts_follow_their_domain(spark):
     assert {r.host: r.verdict for r in judged.filter("path = '/new'").collect()} == asked
     estimates, _ = hr.host_reputations(judged.limit(0).selectExpr("host", "1 as good"))
     assert estimates.count() == 0
+
+
+def test_addresses_ports_and_country_endings(spark):
+    hosts = {
+        "a.b.example.org": ("org", "example.org"), "a.example.org:8080": ("org", "example.org"), "me@a.example.org": ("org", "example.org"),
+        "8.8.0.1": ("address", "8.8.0.1"), "10.20.0.1:80": ("address", "10.20.0.1"), "[::1]:80": ("address", "[::1]"),
+        "a.shop.com.cn": ("com.cn", "shop.com.cn"), "tax.gov.uk": ("gov.uk", "tax.gov.uk"), "com.example": ("example", "com.example"), "": ("", ""),
+    }
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    levels = rows.withColumns(hr._levels(F.col("host"), hr.SECOND_LEVEL)).collect()
+    assert {r.host: (r.suffix, r.domain) for r in levels} == hosts
+    (plain,) = rows.where("host = 'tax.gov.uk'").withColumns(hr._levels(F.col("host"), ())).collect()
+    assert (plain.suffix, plain.domain) == ("uk", "gov.uk")
