@@ -68,6 +68,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     n_words = np.maximum(np.diff(begins), 1)
     again = np.concatenate([[0], np.cumsum(words[1:] == words[:-1]), [0]]) if len(words) else np.zeros(2)
     repeated = again[np.maximum(begins[1:] - 1, 0)] - again[np.minimum(begins[:-1], max(len(words) - 1, 0))]
+    repeated = np.maximum(repeated, 0)  # without words, the pair around the text's place would count as -1
     distinct = [len(np.unique(words[a:b])) for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())]
     rest = np.column_stack([repeated / n_words, np.array(distinct).reshape(n) / n_words, np.log1p(sizes) / 10])
     return np.hstack([np.sqrt(counts / np.maximum(sizes, 1)[:, None]), rest]).astype(np.float32)
@@ -122,6 +123,24 @@ def fit_trusted_and_unlabelled(
     return QualityModel(mean, scale, weights[:-1], float(weights[-1]))
 
 
+def estimated_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from trusted texts alone.
+
+    One half of both samples teaches a ranking. In the other half, the unlabelled texts above a score hold at
+    least the prior times the trusted share above it, and little more where bad texts are rare. So the lowest
+    ratio of the two shares, each taken with its sampling error, tells the prior.
+    """
+    if min(len(trusted), len(unlabelled)) < 2 * FEWEST:
+        return 0.5
+    ranking = fit_trusted_and_unlabelled(trusted[::2], unlabelled[::2], 0.5)
+    good, any_ = np.sort(ranking.scores(trusted[1::2])), np.sort(ranking.scores(unlabelled[1::2]))
+    share_good = 1 - np.arange(len(good)) / len(good)
+    share_any = 1 - np.searchsorted(any_, good) / len(any_)
+    error = np.sqrt(np.log(20) / 2) * (len(good) ** -0.5 + len(any_) ** -0.5)
+    best = np.argmin((share_any + error) / share_good)
+    return float(np.clip(share_any[best] / share_good[best], 0.01, 0.99))
+
+
 def _features_of(docs: DataFrame, ids: DataFrame, limit: int) -> np.ndarray:
     """Features of the documents with at most ``limit`` given ids, collected."""
     some = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct()
@@ -146,7 +165,8 @@ def fit_quality(
     """Learn from documents outside the held-out fold.
 
     ``marks`` (``doc_id``, ``quality``) tells which documents are trusted and,
-    by its share of good ones, the class prior. At most ``trusted_limit``
+    by its share of good ones, the class prior. Where it names good documents only,
+    the prior is estimated (see :func:`estimated_prior`). At most ``trusted_limit``
     trusted and ``unlabelled_limit`` other documents are used, chosen by a hash
     of their ids. Without marks or documents the model gives every text the
     same score.
@@ -157,6 +177,8 @@ def fit_quality(
     prior = (good + 1) / (n + 2)
     trusted = _features_of(docs, marks.filter("quality = 1").select("doc_id"), trusted_limit)
     unlabelled = _features_of(docs, docs.select("doc_id"), unlabelled_limit)
+    if good and good == n:
+        prior = estimated_prior(trusted, unlabelled)
     return fit_trusted_and_unlabelled(trusted, unlabelled, prior)
 
 

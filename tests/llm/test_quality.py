@@ -30,6 +30,20 @@ def test_features_do_not_depend_on_neighbours_or_blocks():
     assert np.isfinite(together).all()
 
 
+def test_an_empty_text_scores_alike_everywhere():
+    between = quality.text_features(pa.array(["a b", "", "b c"]))[1]
+    assert (between == quality.text_features(pa.array([""]))[0]).all()
+
+
+def test_the_prior_is_estimated_from_trusted_and_unlabelled_texts():
+    rng = np.random.default_rng(2)
+    for prior in (0.2, 0.5, 0.8):
+        trusted = rng.normal(1.5, 1, (4000, 5))
+        unlabelled = np.where(rng.random((8000, 1)) < prior, rng.normal(1.5, 1, (8000, 5)), rng.normal(-1.5, 1, (8000, 5)))
+        assert abs(quality.estimated_prior(trusted, unlabelled) - prior) < 0.08
+    assert quality.estimated_prior(trusted[:3], unlabelled) == 0.5
+
+
 def test_odd_tables(spark):
     """Null texts, null and repeated ids, a column named like the result, no labels and no rows."""
     schema = "doc_id long, text string, score string"
