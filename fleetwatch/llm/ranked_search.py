@@ -2,11 +2,10 @@
 
 Collection-wide statistics are counted first, so every shard scores alike and
 the best of all shards are the best of all documents. A shard is a run of
-documents indexed in memory. It is searched in the manner of block-max WAND:
-frequent terms add little to a score, so for them only the greatest weight in
-each block of documents is looked up at first. A document's full score is
-worked out only if its rare terms and its block's bound together reach the
-k-th best score found so far.
+documents indexed in memory. Many queries are scored against it at once:
+frequent terms by one product of two dense matrices in single precision, rare
+ones through their postings. Only documents whose rough score may reach the
+k-th best found so far are then scored exactly.
 """
 
 from __future__ import annotations
@@ -23,11 +22,15 @@ from fleetwatch.llm.tables import documents
 from fleetwatch.llm.word_hashes import word_hashes
 
 K1, B = 1.2, 0.75
-SHARD, BLOCK = 2048, 32
-FREQUENT_TERMS = 256
+SHARD = 2048
+FREQUENT_TERMS = 512
 # Queries that are sent to the tasks at once; more take further passes.
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 16384
+# Queries, and terms of theirs, that are scored together.
+GROUP, GROUP_TERMS = 256, 1 << 17
 _PLACES = 6
+# Rough scores sum up to FREQUENT_TERMS positive numbers in single precision, which errs by less than this share.
+_ROUGH = 1e-4
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -38,6 +41,11 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         yield terms, times, end - begin
 
 
+def _runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all runs that start at ``begins``, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+
+
 @dataclass
 class Queries:
     """A block of queries over a common vocabulary, with the collection's statistics."""
@@ -56,68 +64,93 @@ class Queries:
         self.column = np.full(len(self.vocabulary), -1)
         self.column[frequent] = np.arange(len(frequent))
 
+    def groups(self) -> Iterator[tuple[int, int]]:
+        """First and last query, the latter excluded, of those scored together."""
+        begin = 0
+        while begin < len(self.ids):
+            fit = int(np.searchsorted(self.starts, self.starts[begin] + GROUP_TERMS, side="right")) - 1
+            end = min(max(fit, begin + 1), begin + GROUP, len(self.ids))
+            yield begin, end
+            begin = end
+
 
 def _read_queries(rows: list) -> Queries:
     sets = [np.frombuffer(r.terms, dtype=np.uint64) for r in rows]
     vocabulary, at = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_inverse=True)
-    return Queries(np.array([r.doc_id for r in rows]), vocabulary, np.cumsum([0, *map(len, sets)]), at)
+    return Queries(np.array([r.doc_id for r in rows]), vocabulary, np.cumsum([0, *map(len, sets)]), at.astype(np.int32))
 
 
-def _known(vocabulary: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in the vocabulary of the terms that it has, and which those are."""
+def _postings(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Texts and terms of the vocabulary that they hold, by text, how often they do, and all texts' lengths in words."""
+    found, times, lengths = zip(*_terms(texts))
+    docs, terms, times = np.repeat(np.arange(len(found)), [*map(len, found)]), np.concatenate(found), np.concatenate(times)
     at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
     there = vocabulary[at] == terms
-    return at[there], there
+    return docs[there], at[there], times[there], np.array(lengths)
+
+
+class _Best:
+    """The best ``k`` documents of every query so far, best first; a score of 0 marks a free place."""
+
+    def __init__(self, queries: int, k: int):
+        self.scores, self.ids = np.zeros((queries, k)), np.zeros((queries, k), dtype=np.int64)
+
+    def merge(self, begin: int, end: int, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Add documents found for the queries from ``begin`` to ``end``, which ``query`` counts from 0."""
+        known = np.nonzero(self.scores[begin:end])
+        query = np.concatenate([known[0], query])
+        scores = np.concatenate([self.scores[begin:end][known], scores])
+        ids = np.concatenate([self.ids[begin:end][known], ids])
+        order = np.lexsort((ids, -scores, query))
+        query = query[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        top = place < self.scores.shape[1]
+        query, place, order = query[top] + begin, place[top], order[top]
+        self.scores[query, place], self.ids[query, place] = scores[order], ids[order]
 
 
 class _Shard:
     """An inverted index of some documents for the terms of a block of queries."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, queries: Queries):
-        self.ids, n = ids, len(ids)
-        docs, terms, weights = [], [], []
-        for doc, (found, times, length) in enumerate(_terms(texts)):
-            at, there = _known(queries.vocabulary, found)
-            tf = times[there]
-            norm = K1 * (1 - B + B * length / queries.mean_length)
-            docs.append(np.full(len(at), doc))
-            terms.append(at)
-            weights.append(queries.weights[at] * tf * (K1 + 1) / (tf + norm))
-        docs, terms, weights = (np.concatenate(x) for x in (docs, terms, weights))
+        self.ids = ids
+        docs, terms, tf, lengths = _postings(queries.vocabulary, texts)
+        norm = K1 * (1 - B + B * lengths / queries.mean_length)
+        weights = queries.weights[terms] * tf * (K1 + 1) / (tf + norm[docs])
         column = queries.column[terms]
         often = column >= 0
-        self.frequent = np.zeros((n, FREQUENT_TERMS))
+        self.frequent = np.zeros((len(ids), min(FREQUENT_TERMS, len(queries.vocabulary))))
         self.frequent[docs[often], column[often]] = weights[often]
-        edges = np.arange(0, n, BLOCK)
-        self.bounds = np.maximum.reduceat(self.frequent, edges, axis=0)
+        self.rough = self.frequent.T.astype(np.float32)
         order = np.argsort(terms[~often], kind="stable")
         self.docs, self.weights = docs[~often][order], weights[~often][order]
         self.starts = np.searchsorted(terms[~often][order], np.arange(len(queries.vocabulary) + 1))
 
-    def search(self, queries: Queries, k: int, best: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Merge this shard's documents into the best ``k`` (scores, ids) of every query."""
-        n = len(self.ids)
-        for q in range(len(queries.ids)):
-            terms = queries.terms[queries.starts[q] : queries.starts[q + 1]]
-            columns = queries.column[terms]
-            rare, columns = terms[columns < 0], columns[columns >= 0]
-            begins, sizes = self.starts[rare], self.starts[rare + 1] - self.starts[rare]
-            begins, sizes = begins[sizes > 0], sizes[sizes > 0]
-            total = int(sizes.sum())
-            spots = np.arange(total) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
-            scores = np.bincount(self.docs[spots], weights=self.weights[spots], minlength=n)
-            bound = self.bounds[:, columns].sum(axis=1)
-            known, ids = best[q]
-            least = known[-1] if len(known) == k else 0.0
-            some = np.flatnonzero(scores + np.repeat(bound, BLOCK)[:n] >= least - 10.0**-_PLACES)
-            some = some[self.ids[some] != queries.ids[q]]
-            if not len(some):
-                continue
-            full = np.round(scores[some] + self.frequent[some][:, columns].sum(axis=1), _PLACES)
-            some, full = some[full > 0], full[full > 0]
-            full, found = np.concatenate([known, full]), np.concatenate([ids, self.ids[some]])
-            top = np.lexsort((found, -full))[:k]
-            best[q] = full[top], found[top]
+    def search(self, queries: Queries, best: _Best) -> None:
+        """Merge this shard's documents into the best ones of every query."""
+        n, k = len(self.ids), best.scores.shape[1]
+        for begin, end in queries.groups():
+            terms = queries.terms[queries.starts[begin] : queries.starts[end]]
+            query = np.repeat(np.arange(end - begin), np.diff(queries.starts[begin : end + 1]))
+            column = queries.column[terms]
+            often = column >= 0
+            asked = np.zeros((end - begin, len(self.rough)), dtype=np.float32)
+            asked[query[often], column[often]] = 1
+            held = self.starts[terms + 1] - self.starts[terms]
+            spots = _runs(self.starts[terms], held)
+            cells = np.repeat(query, held) * n + self.docs[spots]
+            rare = np.bincount(cells, weights=self.weights[spots], minlength=(end - begin) * n).reshape(-1, n)
+            rough = asked @ self.rough + rare.astype(np.float32)
+            rough[queries.ids[begin:end, None] == self.ids] = 0
+            least = best.scores[begin:end, -1]
+            if n > k and not least.all():
+                least = np.maximum(least, np.partition(rough, n - k, axis=1)[:, n - k] * (1 - _ROUGH))
+            query, doc = np.nonzero((rough > 0) & (rough >= (least * (1 - _ROUGH) - 10.0**-_PLACES)[:, None]))
+            for at in range(0, len(query), SHARD):
+                q, d = query[at : at + SHARD], doc[at : at + SHARD]
+                full = np.round(rare[q, d] + np.einsum("ij,ij->i", self.frequent[d], asked[q]), _PLACES)
+                some = full > 0
+                best.merge(begin, end, q[some], full[some], self.ids[d[some]])
 
 
 def _count_holders(docs: DataFrame, queries: Queries) -> int:
@@ -129,9 +162,9 @@ def _count_holders(docs: DataFrame, queries: Queries) -> int:
         holders, n, words = np.zeros(len(vocabulary), dtype=np.int64), 0, 0
         for batch in batches:
             for at in range(0, batch.num_rows, SHARD):
-                for terms, _, length in _terms(batch.column(1).slice(at, SHARD)):
-                    holders[_known(vocabulary, terms)[0]] += 1
-                    n, words = n + 1, words + length
+                _, terms, _, lengths = _postings(vocabulary, batch.column(1).slice(at, SHARD))
+                holders += np.bincount(terms, minlength=len(vocabulary))
+                n, words = n + len(lengths), words + int(lengths.sum())
         held = np.flatnonzero(holders)
         yield pa.RecordBatch.from_arrays(
             [pa.array([-2, -1, *held.tolist()], pa.int64()), pa.array([n, words, *holders[held].tolist()], pa.int64())],
@@ -153,18 +186,14 @@ def _search(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value
-        best = [(np.zeros(0), np.zeros(0, dtype=np.int64))] * len(asked.ids)
+        best = _Best(len(asked.ids), k)
         for batch in batches:
             for at in range(0, batch.num_rows, SHARD):
                 part = batch.slice(at, SHARD)
-                _Shard(part.column(0).to_numpy(), part.column(1), asked).search(asked, k, best)
-        found = [len(ids) for _, ids in best]
+                _Shard(part.column(0).to_numpy(), part.column(1), asked).search(asked, best)
+        query, place = np.nonzero(best.scores)
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.repeat(asked.ids, found), pa.int64()),
-                pa.array(np.concatenate([ids for _, ids in best]), pa.int64()),
-                pa.array(np.concatenate([scores for scores, _ in best]), pa.float64()),
-            ],
+            [pa.array(asked.ids[query]), pa.array(best.ids[query, place]), pa.array(best.scores[query, place])],
             names=["query_id", "doc_id", "score"],
         )
 

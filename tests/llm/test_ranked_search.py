@@ -6,6 +6,9 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fleetwatch.llm import ranked_search as rs
@@ -58,3 +61,28 @@ def test_odd_tables(spark):
     got = [(r.query_id, r["rank"], r.doc_id) for r in rs.top_documents(docs, F.col("doc_id") != 3, k=2).collect()]
     assert sorted(got) == [(1, 1, 2), (1, 2, 3), (2, 1, 3), (2, 2, 1)]
     assert rs.top_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_are_scored_together(spark, monkeypatch):
+    """Groups of queries, frequent terms and shards of any size give the results of single ones, also with many ties."""
+    words = "ash bay cod dew elm fig gum hop ivy jay".split()
+    rows = [(i, " ".join(words[(i * j + i // 7) % 10] for j in range(1 + i % 6))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    asked = {i for i, _ in rows if i % 3 == 0}
+    for group, terms, frequent, shard in ((256, 1 << 17, 512, 2048), (7, 5, 3, 11), (1, 1, 1, 64)):
+        for name, value in {"GROUP": group, "GROUP_TERMS": terms, "FREQUENT_TERMS": frequent, "SHARD": shard}.items():
+            monkeypatch.setattr(rs, name, value)
+        check(rs.top_documents(docs, F.col("doc_id") % 3 == 0), rows, asked)
+
+
+def test_a_shard_is_searched_for_all_queries_at_once(monkeypatch):
+    """The number of steps for a shard grows with the groups of queries, not with the queries."""
+    texts = pa.array([f"w{i % 50} w{i % 7} x" for i in range(400)])
+    sets = [terms.tobytes() for terms, _, _ in rs._terms(texts)]
+    queries = rs._read_queries([Row(doc_id=i, terms=t) for i, t in enumerate(sets)])
+    queries.holders = np.ones(len(queries.vocabulary))
+    queries.weigh(400)
+    steps, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a, **b: steps.append(1) or bincount(*a, **b))
+    rs._Shard(np.arange(400), texts, queries).search(queries, rs._Best(400, 10))
+    assert len(steps) == 2
