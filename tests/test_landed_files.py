@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from fleetwatch.sources.sensors import find_sensor_files
+from fleetwatch.sources.sensors import find_sensor_files, read_sensor_files
 
 
 def land(root):
@@ -32,3 +32,13 @@ def test_tasks_find_the_files(spark, scratch_dir):
     assert names == sorted(here + [f"x/y/{name}" for name in here])
     assert found.inputFiles() == []  # the driver keeps no list of them
     assert find_sensor_files(spark, scratch_dir, "{a,b}-*").count() == 4
+
+
+def test_tasks_read_the_files_as_a_scan_does(spark, scratch_dir):
+    land(scratch_dir)
+    columns = ["landed_at", "date", "series", "value"]
+    read = read_sensor_files(spark, scratch_dir, recursive=True)
+    scanned = read_sensor_files(spark, scratch_dir)
+    assert read.columns == scanned.columns
+    assert sorted(map(repr, read.select(columns).collect())) == sorted(map(repr, scanned.select(columns).collect()))
+    assert read.count() == 6 and read.inputFiles() == []
