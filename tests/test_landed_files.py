@@ -42,3 +42,9 @@ def test_tasks_read_the_files_as_a_scan_does(spark, scratch_dir):
     assert read.columns == scanned.columns
     assert sorted(map(repr, read.select(columns).collect())) == sorted(map(repr, scanned.select(columns).collect()))
     assert read.count() == 6 and read.inputFiles() == []
+
+
+def test_small_files_are_read_by_many_tasks(spark, scratch_dir):
+    land(scratch_dir)
+    tasks = read_sensor_files(spark, scratch_dir, recursive=True).rdd.getNumPartitions()
+    assert tasks >= 2 * spark.sparkContext.defaultParallelism
