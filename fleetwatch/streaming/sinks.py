@@ -10,9 +10,9 @@ batches after it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.plans.storage import folder_names, is_complete
@@ -35,7 +35,7 @@ class KeyedTable:
         if (int(batch_id) + 1) % self.compact_every == 0:
             # Only what came before is read, so a replayed batch merges the same rows again.
             rows = self._stored(batch.sparkSession, int(batch_id))
-            latest_per_key(rows, self.key, "batch").write.mode("overwrite").parquet(f"{self.root}/merged/{int(batch_id)}")
+            self._merged(rows).write.mode("overwrite").parquet(f"{self.root}/merged/{int(batch_id)}")
 
     def _stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The newest merged table and the batches after it, or those that make up the one of batch ``upto``."""
@@ -51,7 +51,29 @@ class KeyedTable:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Rows of the latest batch for each key."""
-        return latest_per_key(self._stored(spark), self.key, "batch")
+        return self._merged(self._stored(spark))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, "batch")
+
+
+class SummedTable(KeyedTable):
+    """Table of partial aggregates by ``key``: each micro-batch adds its own, and readers put them together.
+
+    The stream itself keeps no state, so its work and memory follow what is new.
+    ``combine`` holds one aggregate for each column besides the key.
+    """
+
+    def __init__(self, root: str, key: Sequence[str], combine: Sequence[Column], compact_every: int = COMPACT_EVERY):
+        super().__init__(root, key, compact_every)
+        self.combine = list(combine)
+
+    def adding(self, aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        """``foreachBatch`` handler: aggregate the batch's input rows and store the result."""
+        return lambda batch, batch_id: self.write_batch(aggregate(batch), batch_id)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*self.combine)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:

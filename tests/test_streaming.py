@@ -9,6 +9,7 @@ from fleetwatch.operators.features import daily_sensor_avg
 from fleetwatch.sources.sensors import find_sensor_files, read_sensor_files
 from fleetwatch.sources.streams import sensor_file_stream, table_stream
 from fleetwatch.streaming import closing_days, daily_means
+from fleetwatch.streaming.flights import current_flights, start_flights
 from fleetwatch.streaming.sinks import KeyedTable
 
 LINE_SCHEMA = "file_path string, landed_at timestamp_ntz, date string, series string, value string"
@@ -116,6 +117,17 @@ def test_keyed_table_merges_its_batches(spark, scratch_dir):
     assert read == {"merged/5", "batch=6", "batch=7"}
 
 
+def test_flights_stream_keeps_no_state(spark, scratch_dir):
+    land, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    noon = dt.datetime(2024, 3, 1, 12)
+    for i, value in enumerate(("1.0", "n/a", "3.0")):
+        _land(spark, land, i, [_line("QA-AAA", "2024-03-01", noon, value)])
+        start_flights(table_stream(spark, land, spark.createDataFrame([], LINE_SCHEMA).schema), out, ck)
+    at = dt.datetime(2024, 3, 1, 10)
+    assert [tuple(r) for r in current_flights(spark, out).collect()] == [("QA-AAA", at, at, 3, 2.0)]
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_training_stream_collapses_copies(spark, scratch_dir):
     from decimal import Decimal
 
