@@ -1,15 +1,15 @@
 """The labelled training set maintained from three streams.
 
 Sensor lines, utilization loads and interruption records are reshaped to
-one common row per contribution and unioned into a single stream. One
-stateful aggregation keeps, per aircraft-day, the line count, readable-value
+one common row per contribution and unioned into a single stream. Each
+micro-batch is summed to, per aircraft-day, the line count, readable-value
 count and sum and the number of covering qualifying events (the group with
 no KPI values), and per aircraft-day and distinct KPI values the number of
-copies of that KPI row. Exact copies therefore share one small state row,
-however many arrive. Each micro-batch writes the groups it changed to a
-keyed table; the training set is read from it by joining each day's sensor
-group with its KPI groups and repeating each KPI row by its copy count. The
-state is keyed by aircraft-day, so a hot aircraft spreads over all tasks.
+copies of that KPI row. Exact copies therefore share one small row of a
+batch, however many arrive. The sums are added to a table; the training set
+is read from it by joining each day's sensor group with its KPI groups and
+repeating each KPI row by its copy count. The table is keyed by
+aircraft-day, so a hot aircraft spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from fleetwatch.config import KEY, NEGATIVE_LABEL, POSITIVE_LABEL, LabelRule
 from fleetwatch.operators.features import kpi_projection, sensor_projection
 from fleetwatch.operators.labels import horizon_expand, qualifying_events
 from fleetwatch.plans.prepare import TRAINING_COLUMNS
-from fleetwatch.streaming.sinks import KeyedTable, run_until_done
+from fleetwatch.streaming.sinks import SummedTable, run_until_done
 
 _KPI = "struct<flighthours:double,flightcycles:int,delays:int>"
 
@@ -44,21 +44,22 @@ def _contributions(lines: DataFrame, utilization: DataFrame, interruptions: Data
     return sensor.unionByName(kpis).unionByName(covered)
 
 
-def day_state(lines: DataFrame, utilization: DataFrame, interruptions: DataFrame, rule: LabelRule = LabelRule()) -> DataFrame:
+def day_sums(contributions: DataFrame) -> DataFrame:
     """Groups keyed by aircraft-day and KPI values (null for the sensor and event group)."""
-    return (
-        _contributions(lines, utilization, interruptions, rule)
-        .groupBy(*KEY, "kpi")
-        .agg(
-            F.sum("line").alias("lines"),
-            F.count("value").alias("values"),
-            F.sum("value").alias("value_sum"),
-            F.sum("covered").alias("covered"),
-            F.count("kpi").alias("copies"),
-        )
+    return contributions.groupBy(*KEY, "kpi").agg(
+        F.sum("line").alias("lines"),
+        F.count("value").alias("values"),
+        F.sum("value").alias("value_sum"),
+        F.sum("covered").alias("covered"),
+        F.count("kpi").alias("copies"),
     )
 
 
+def _groups(table_root: str) -> SummedTable:
+    sums = [F.sum(c).alias(c) for c in ("lines", "values", "value_sum", "covered", "copies")]
+    return SummedTable(table_root, [*KEY, "kpi"], sums)
+
+
 def training_rows_of(groups: DataFrame) -> DataFrame:
     """Training rows from the current groups: one per KPI copy of a day with sensor lines."""
     keyed = groups.where(F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull())
@@ -84,14 +85,12 @@ def start_training_set(
     rule: LabelRule = LabelRule(),
     trigger: dict | None = None,
 ):
-    """Run the unified stateful aggregation and write the changed groups to a keyed table."""
-    sink = KeyedTable(table_root, [*KEY, "kpi"])
-    writer = day_state(lines_stream, utilization_stream, interruptions_stream, rule).writeStream.outputMode(
-        "update"
-    ).foreachBatch(sink.write_batch)
+    """Run the unified stream and add each micro-batch's sums to the table."""
+    contributions = _contributions(lines_stream, utilization_stream, interruptions_stream, rule)
+    writer = contributions.writeStream.foreachBatch(_groups(table_root).adding(day_sums))
     return run_until_done(writer, checkpoint, trigger)
 
 
 def current_training_set(spark: SparkSession, table_root: str) -> DataFrame:
     """The training set as of the groups written so far."""
-    return training_rows_of(KeyedTable(table_root, [*KEY, "kpi"]).current(spark))
+    return training_rows_of(_groups(table_root).current(spark))
