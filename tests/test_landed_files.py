@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from fleetwatch.sources.sensors import find_sensor_files, read_sensor_files
+from fleetwatch.sources.sensors import find_sensor_files, read_sensor_files, require_accepted_files
 
 
 def land(root):
@@ -48,3 +48,13 @@ def test_small_files_are_read_by_many_tasks(spark, scratch_dir):
     land(scratch_dir)
     tasks = read_sensor_files(spark, scratch_dir, recursive=True).rdd.getNumPartitions()
     assert tasks >= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_looking_for_an_accepted_file_opens_one_split(spark):
+    group = "looking-for-files"
+    spark.sparkContext.setJobGroup(group, group)
+    require_accepted_files(spark.range(0, 1000, 1, 50).selectExpr("concat('made-up-', id, '.csv') AS file_path"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    assert sum(stage.numTasks for stage in stages) == 1
