@@ -7,18 +7,21 @@ The trees are saved under the folder given, so they can score later.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from multiprocessing.pool import ThreadPool
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from fleetwatch.config import FEATURES, KEY, NEGATIVE_LABEL, POSITIVE_LABEL, LabelRule
 from fleetwatch.operators.channels import CHANNELS, sensor_channel_features
+from fleetwatch.operators.features import daily_means_of, daily_sensor_sums_by, feature_join, kpi_projection
 from fleetwatch.operators.labels import horizon_expand, qualifying_events
 from fleetwatch.operators.model import (
     LABEL_COL,
     complete_features,
-    evaluate,
     load_model,
     model_rows,
     predict,
@@ -26,12 +29,16 @@ from fleetwatch.operators.model import (
     split_sides,
     tree_pipeline,
 )
-from fleetwatch.plans.prepare import build_training_set
+from fleetwatch.operators.ranking import auc_of_groups, score_groups
+from fleetwatch.plans.prepare import label_features
 from fleetwatch.plans.storage import is_complete, write_table
 
 # The days on which the monthly cycle fits a new tree.
 RETRAINING_DATES = tuple(dt.date(2024, month, 1) for month in range(7, 13))
 
+# Trees that are fitted at the same time.
+FITS_AT_ONCE = 4
+
 # Stands for the mean of a channel without readings that day; far below any reading, so a split can tell it apart.
 NO_READING = -1e9
 
@@ -52,7 +59,15 @@ def fit_and_validate(train: DataFrame, validation: DataFrame, path: str, feature
         return (*sizes, None, None)
     tree = tree_pipeline(features=features).fit(train)
     save_model(tree, path)
-    return (*sizes, *evaluate(predict(tree, validation)).first())
+    # A tree gives few different scores, so once they are counted, the AUCs need no further pass over the rows.
+    scores = write_table(score_groups(predict(tree, validation), "probability", LABEL_COL), f"{path}_scores")
+    return (*sizes, *auc_of_groups(scores).first())
+
+
+def _side_by_side(spark: SparkSession, fit: Callable[[Any], tuple], items: Iterable) -> list[tuple]:
+    """The results of ``fit`` for each item, a few at a time, as one tree alone leaves most of a cluster idle."""
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(inheritable_thread_target(spark)(fit), items, chunksize=1)
 
 
 def _tree_path(folder: str, date: dt.date) -> str:
@@ -70,19 +85,35 @@ def monthly_retraining_cycle(
 
     Each date prepares its training set afresh from the rows that arrived before
     its midnight, so later arrivals never change it. The validation rows come
-    from the whole tables, as the outcome of a month is known only afterwards.
+    from the whole tables, as the outcome of a month is known only afterwards;
+    they are stored as ``whole`` in the folder.
+
+    The sensor lines, by far the largest table, are read once: their sums per
+    aircraft-day are kept apart by the first of the ``dates`` (in order) that knew them.
     """
-    whole = write_table(build_training_set(lines, utilization, interruptions), f"{folder}/whole")
-    results = []
-    for date in dates:
-        known = build_training_set(
-            lines.where(F.col("landed_at") < F.lit(date)),
+    known_from = F.lit(len(dates))
+    for number, date in reversed(list(enumerate(dates))):
+        known_from = F.when(F.col("landed_at") < F.lit(date), number).otherwise(known_from)
+    sums = daily_sensor_sums_by(lines.withColumn("known_from", known_from), "known_from")
+    sums = write_table(sums, f"{folder}/sensor_sums")
+
+    def training_set(sums: DataFrame, utilization: DataFrame, interruptions: DataFrame) -> DataFrame:
+        return label_features(feature_join(kpi_projection(utilization), daily_means_of(sums)), interruptions)
+
+    whole = write_table(training_set(sums, utilization, interruptions), f"{folder}/whole")
+
+    def retrain(number: int) -> tuple:
+        date = dates[number]
+        known = training_set(
+            sums.where(F.col("known_from") <= number),
             utilization.where(F.col("loaded_at") < F.lit(date)),
             interruptions.where(F.col("reported_at") < F.lit(date)),
         )
         train = write_table(known, f"{folder}/{date}/training_set")
         month = whole.where((F.col("timeid") >= F.lit(date)) & (F.col("timeid") < F.add_months(F.lit(date), 1)))
-        results.append((date, *fit_and_validate(model_rows(train), model_rows(month), _tree_path(folder, date))))
+        return date, *fit_and_validate(model_rows(train), model_rows(month), _tree_path(folder, date))
+
+    results = _side_by_side(lines.sparkSession, retrain, range(len(dates)))
     return lines.sparkSession.createDataFrame(results, f"as_of date, {_COUNTS}, {_AUCS}")
 
 

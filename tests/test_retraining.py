@@ -6,8 +6,9 @@ import datetime as dt
 
 import duckdb
 
-from fleetwatch import jobs
+from fleetwatch import jobs, tables
 from fleetwatch.operators.model import ML_FRAME_SQL
+from fleetwatch.plans import retraining
 from fleetwatch.plans.retraining import RETRAINING_DATES
 from tests.conftest import data_dir
 from tests.frames import duckdb_rows
@@ -70,3 +71,17 @@ def test_subsystems_and_channels_see_the_rows_of_the_default_tree(spark):
         assert (row["train_rows"], row["validation_rows"]) == (default["train_rows"], default["validation_rows"])
     for row in (subsystems["3453"], feature_sets["pooled"]):
         assert abs(row["auc_roc"] - default["auc_roc"]) < 1e-9
+
+
+def test_the_monthly_trees_read_the_sensor_lines_once(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    lines, seen = tables.sensor_lines(spark, folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    read = lines.mapInArrow(counted, lines.schema)
+    retraining.monthly_retraining_cycle(read, tables.utilization(spark, folder), tables.interruptions(spark, folder), scratch_dir)
+    assert seen.value == lines.count()
