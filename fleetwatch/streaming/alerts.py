@@ -71,10 +71,11 @@ def _update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState)
     if now[2] >= 0:
         # A timer goes off once the watermark has passed it, so it is set just before the day.
         state.setTimeoutTimestamp((now[0] + QUIET_TO_CLEAR) * DAY_MS - 1)
-    yield pd.DataFrame(
-        [(key[0], _date(raised), _date(cleared), days) for raised, cleared, days in alerts],
-        columns=["aircraftid", "raised_on", "cleared_on", "risky_days"],
-    )
+    if alerts:
+        yield pd.DataFrame(
+            [(key[0], _date(raised), _date(cleared), days) for raised, cleared, days in alerts],
+            columns=["aircraftid", "raised_on", "cleared_on", "risky_days"],
+        )
 
 
 def start_risk_alerts(history_stream: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None):
@@ -87,7 +88,10 @@ def start_risk_alerts(history_stream: DataFrame, table_root: str, checkpoint: st
     days = history_stream.select(
         "aircraftid", day.alias("day"), (F.col("prediction") != 0).alias("risky"), F.timestamp_seconds((day + 1) * 86_400).alias("day_end")
     ).withWatermark("day_end", "1 day")
-    alerts = days.groupBy("aircraftid").applyInPandasWithState(
+    # Quiet days only move the watermark, which clears alerts. The second condition never holds: as it names the
+    # watermark's column, Spark applies the filter after the watermark has seen all rows.
+    risky = days.where(F.col("risky") | (F.col("day_end") < F.lit("0001-01-01").cast("timestamp")))
+    alerts = risky.groupBy("aircraftid").applyInPandasWithState(
         _update, ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     sink = KeyedTable(table_root, ALERT_KEY)

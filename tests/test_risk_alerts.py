@@ -57,13 +57,15 @@ def test_stream_equals_the_walk_and_clears_silent_aircraft(spark, scratch_dir):
         "QD-DDD": {end - 9, end - 8, end - 7},
     }
     rows = [(a, d, 1.0) for a, days in risky.items() for d in days for _ in range(2)]
-    rows += [("QC-CCC", d, 0.0) for d in range(end + 1)]
+    rows += [(a, d, 0.0) for a in ("QC-CCC", "QE-EEE") for d in range(end + 1)]
     table, checkpoint, landing = f"{scratch_dir}/table", f"{scratch_dir}/checkpoint", f"{scratch_dir}/landing"
     for part, (low, high) in enumerate([(0, 22), (23, 70), (71, 71), (72, end)]):
         some = [(a, FIRST + dt.timedelta(days=d), p) for a, d, p in rows if low <= d <= high]
         frame = spark.createDataFrame(some, SCHEMA)
         frame.write.parquet(f"{landing}/part{part}")
-        start_risk_alerts(table_stream(spark, landing, frame.schema, 1000), table, checkpoint)
+        query = start_risk_alerts(table_stream(spark, landing, frame.schema, 1000), table, checkpoint)
     found = sorted((r.aircraftid, (r.raised_on - FIRST).days, r.cleared_on and (r.cleared_on - FIRST).days, r.risky_days) for r in risk_alerts(spark, table).collect())
     assert found == sorted((a, *alert) for a, days in risky.items() for alert in plain_alerts(days, end))
     assert ("QA-AAA", 22, 31, 2) in found and ("QB-BBB", end, None, 1) in found and ("QD-DDD", end - 7, end, 1) in found
+    # QE-EEE has only quiet days, which need no state.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == len(risky)
