@@ -161,8 +161,8 @@ def subsystem_risk_models(
     """One tree per aircraft subsystem, to see which interruptions the features can predict.
 
     Subsystems are four-digit codes, so there are at most ten thousand. The
-    codes covering each aircraft-day are joined to the features once; every
-    tree then reads its labels from that table.
+    codes covering each aircraft-day are joined to the features once, and the
+    two sides of the split are stored; every tree then reads its labels from them.
     """
     known = F.col("starttime").isNotNull() & F.col("kind").isin(list(rule.kinds)) & F.col("subsystem").rlike(r"\A[0-9]{4}\z")
     events = interruptions.where(known).select(
@@ -170,11 +170,16 @@ def subsystem_risk_models(
     )
     covered = horizon_expand(events, rule.horizon_days, "subsystem").groupBy(*KEY).agg(F.collect_set("subsystem").alias("covered"))
     marked = write_table(features.join(covered, list(KEY), "left"), f"{folder}/features")
-    results = []
-    for code, n in events.groupBy("subsystem").count().orderBy("subsystem").collect():
+    sides = [write_table(side, f"{folder}/{name}") for name, side in zip(("train", "validation"), split_sides(marked))]
+
+    def fit(subsystem: tuple[str, int]) -> tuple:
+        code, n = subsystem
         label = F.when(F.array_contains("covered", code), POSITIVE_LABEL).otherwise(NEGATIVE_LABEL)
-        train, validation = split_sides(model_rows(marked.withColumn("label", label)))
-        results.append((code, n, *fit_and_validate(train, validation, f"{folder}/{code}/model")))
+        train, validation = (model_rows(side.withColumn("label", label)) for side in sides)
+        return code, n, *fit_and_validate(train, validation, f"{folder}/{code}/model")
+
+    codes = events.groupBy("subsystem").count().orderBy("subsystem").collect()
+    results = _side_by_side(features.sparkSession, fit, codes)
     return features.sparkSession.createDataFrame(results, f"subsystem string, events bigint, {_COUNTS}, {_AUCS}")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import duckdb
 
@@ -85,3 +86,15 @@ def test_the_monthly_trees_read_the_sensor_lines_once(spark, scratch_dir):
     read = lines.mapInArrow(counted, lines.schema)
     retraining.monthly_retraining_cycle(read, tables.utilization(spark, folder), tables.interruptions(spark, folder), scratch_dir)
     assert seen.value == lines.count()
+
+
+def test_trees_are_fitted_side_by_side(spark):
+    # Each of the first trees waits for the others, which never come when trees are fitted one after the other.
+    together = threading.Barrier(retraining.FITS_AT_ONCE, timeout=30)
+
+    def fit(code: str) -> tuple:
+        together.wait()
+        return code, spark.range(3).count()
+
+    codes = [str(n) for n in range(retraining.FITS_AT_ONCE)]
+    assert retraining._side_by_side(spark, fit, codes) == [(code, 3) for code in codes]
